@@ -1,24 +1,24 @@
-"""Reference SQL for the jobs, one DuckDB query per file in ``sql/``.
+"""Reference SQL for the jobs, gathered from the ``*_sql`` modules.
 
-Each file is named after the job it restates and reads the input tables as
-views named after them (``catch_ledger``, ``species_register``, ...).  The
-tests run each file in DuckDB and compare its rows with the Spark job.
+Each job with a fixed answer is restated as one DuckDB query over the input
+tables registered as views named after them (``catch_ledger``,
+``species_register``, ...).  The tests run each query in DuckDB and compare
+its rows with the Spark job.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from catchrank.plans import audit_sql, extract_sql, ledger_checks_sql, measure_sql, rank_sql, sensitivity_sql
 
-SQL_DIR = Path(__file__).with_name("sql")
+_MODULES = (ledger_checks_sql, extract_sql, measure_sql, audit_sql, rank_sql, sensitivity_sql)
 
 
-def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+def all_sql() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for module in _MODULES:
+        out.update(module.REFERENCE)
+    return out
 
 
 def load(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def all_sql() -> dict[str, str]:
-    return {name: load(name) for name in names()}
+    return all_sql()[name]

@@ -96,7 +96,8 @@ def partitioned_sink(df: DataFrame, path: str, keys: list[str] | tuple[str, ...]
 
 
 def csv_sink(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True) -> None:
-    """Overwrite a headed CSV: fields quoted as needed, missing values ``NA``.
+    """Overwrite a headed CSV: fields quoted as needed, missing values ``NA``,
+    blanks around text kept.
 
     ``single_file`` gathers the rows into one task; use it for report tables
     only (one row per stock), never for ledger-sized data.
@@ -110,6 +111,8 @@ def csv_sink(df: DataFrame, path: str, order_by: list[str] | None = None, single
        .option("nullValue", "NA")
        .option("escape", '"')
        .option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -121,6 +124,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     reader = (spark.read.option("header", True)
               .option("nullValue", "NA")
               .option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     frame = reader.csv(path)
