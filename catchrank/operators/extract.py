@@ -3,8 +3,8 @@
 The catch table has one row per distinct record description (every ledger
 column except the record's id, posting time and weight) with the summed
 weight.  Plan: the year and area filters go into the Parquet scan, the
-allow-list (one row per listed area and species code, a bounded table) is a
-broadcast semi join, the latest-version step shuffles narrow rows on
+allow-list (one row per listed area and species code) is a semi join that
+Spark broadcasts because its measured size is under the broadcast threshold, the latest-version step shuffles narrow rows on
 ``record_id``, and the roll-up aggregates map-side before its shuffle, so a
 hot species is pre-summed in every task.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from catchrank import config
 from catchrank.functions import strict_max, strict_sum
 from catchrank.operators.ledger import current_versions
-from catchrank.operators.relational import bounded_broadcast, exclude_combination, filter_period_area
+from catchrank.operators.relational import exclude_combination, filter_period_area
 
 
 def allowlist_pairs(register: DataFrame) -> DataFrame:
@@ -28,8 +28,7 @@ def allowlist_pairs(register: DataFrame) -> DataFrame:
 def allowlist_semi_join(ledger: DataFrame, register: DataFrame) -> DataFrame:
     """Ledger rows whose area and code are listed; plain equality, so a NULL
     never matches, and a pair listed twice does not repeat a row."""
-    pairs = bounded_broadcast(allowlist_pairs(register).where(
-        F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull()))
+    pairs = allowlist_pairs(register).where(F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull())
     return ledger.join(pairs, ["fmp_area", "agency_species_code"], "left_semi").select(*ledger.columns)
 
 
@@ -63,10 +62,9 @@ def peak_catch(ledger: DataFrame, register: DataFrame, within_group: bool,
     Catch is summed per year, area, name and group, so two groups of one
     species and year are never added together.  NULL if any kept sum is.
     """
-    codes = bounded_broadcast(
-        register.where((F.col("fmp_area") == area) & (F.col("stock") == unit)
-                       & F.col("agency_species_code").isNotNull())
-        .select("agency_species_code").distinct())
+    codes = (register.where((F.col("fmp_area") == area) & (F.col("stock") == unit)
+                            & F.col("agency_species_code").isNotNull())
+             .select("agency_species_code").distinct())
     needed = ["record_id", "posted_at", "year", "fmp_area", "agency_species_code", "species_name",
               "species_group_code", "weight_posted"]
     scoped = filter_period_area(ledger.select(*needed), years[0], years[1], area).join(

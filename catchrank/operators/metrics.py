@@ -26,6 +26,7 @@ from catchrank.functions import (
 )
 from catchrank.operators.extract import catch_exclusion
 from catchrank.operators.relational import null_safe_join
+from catchrank.sources.files import cut_lineage
 
 K3 = list(config.STOCK)
 K4 = list(config.STOCK_CODE)
@@ -217,6 +218,29 @@ def coverage_by_area_year(catch: DataFrame) -> DataFrame:
 REGISTER_ATTRIBUTES = ("cycle_yrs", "psa_new", *config.FLAGS)
 
 
+def code_year_table(cells: DataFrame) -> DataFrame:
+    """Per stock code and year: catch rows, catch, discarded and retained catch."""
+    return cells.groupBy(*K4, "year").agg(
+        F.sum("_n").alias("n_trip"),
+        cell_total().alias("c_mt"),
+        cell_total(_disposition_is(config.DISCARDED)).alias("d"),
+        cell_total(_disposition_is(config.RETAINED)).alias("r"),
+    )
+
+
+def code_stats(yearly: DataFrame) -> DataFrame:
+    """Discard-rate and record-count statistics per stock code in one pass."""
+    rate = discard_rate(F.col("d"), F.col("r"))
+    return yearly.groupBy(*K4).agg(
+        F.avg(rate).alias("mean_drate"),
+        coefficient_of_variation(rate).alias("cv_drate"),
+        F.avg("n_trip").alias("mean_ntrip"),
+        coefficient_of_variation("n_trip").alias("cv_ntrip"),
+        F.max("n_trip").cast("bigint").alias("max_ntrip"),
+        F.min("n_trip").cast("bigint").alias("min_ntrip"),
+    )
+
+
 def summary_metrics(catch: DataFrame, limits: DataFrame, register: DataFrame) -> DataFrame:
     """One row per stock code: discard, record-count, limit and monitoring
     indicators, full-joined with the register attributes.
@@ -225,10 +249,15 @@ def summary_metrics(catch: DataFrame, limits: DataFrame, register: DataFrame) ->
     are copied to every code of the stock.  A code only in the register has
     missing indicators, one only in the catch has missing attributes.
     """
-    cells = stock_year_cells(catch_exclusion(catch))
-    measures = null_safe_join(discard_rate_stats(cells), record_count_stats(cells), K4, "left")
+    # Every indicator reads the cells; they are stock-sized, so they are
+    # written once to the shared folder instead of letting each branch
+    # re-derive them from the catch table.
+    cells = cut_lineage(stock_year_cells(catch_exclusion(catch)))
+    yearly = code_year_table(cells)
+    annual = yearly.select(*K4, "year", "c_mt")
+    measures = code_stats(yearly)
     measures = null_safe_join(measures, limit_share(limits), K3, "left")
-    measures = null_safe_join(measures, limit_utilization(limits, annual_stock_catch(cells)), K3, "left")
+    measures = null_safe_join(measures, limit_utilization(limits, annual), K3, "left")
     measures = null_safe_join(measures, observed_share_stats(cells), K3, "left")
     attributes = register.select(*K4, *REGISTER_ATTRIBUTES).distinct()
     out = null_safe_join(measures, attributes, K4, "full")

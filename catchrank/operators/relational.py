@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 from catchrank import config
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = config.SMALL_TABLE_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small.
-
-    Counts at most ``max_rows + 1`` rows; beyond the bound the table is left
-    to the planner, which shuffles both sides instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def collect_bounded(df: DataFrame, max_rows: int = config.SMALL_TABLE_ROWS) -> list:
     """Collect a configuration-sized table, refusing anything larger."""
     rows = df.limit(max_rows + 1).collect()

@@ -2,7 +2,8 @@
 
 Everything here is stock-sized: one row per stock code and metric, times a
 handful of scenarios.  The weight table is configuration (one row per
-metric), so it is checked on the driver and broadcast; metric names it
+metric), so it is checked on the driver, and Spark broadcasts it to the
+stock-sized side by its measured size; metric names it
 carries must be known, because a weight for a metric without values would
 otherwise silently corrupt every score.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from catchrank import config
 from catchrank.functions import encode_flag, fill_missing, ratio, stock_label, strict_sum
 from catchrank.functions.expressions import scale_by_constant
-from catchrank.operators.relational import bounded_broadcast, collect_bounded, null_safe_join
+from catchrank.operators.relational import collect_bounded, null_safe_join
 
 K3 = list(config.STOCK)
 K4 = list(config.STOCK_CODE)
@@ -132,7 +133,7 @@ def qualitative_metrics_long(summary: DataFrame) -> DataFrame:
 def encoded_flags(summary: DataFrame, weights: DataFrame) -> DataFrame:
     """Active attributes as numbers: ``yes_value`` for exactly ``yes``, 0 for
     other text, NULL for NULL."""
-    active = bounded_broadcast(active_weights(weights, config.QUALITATIVE).select("metric", "yes_value"))
+    active = active_weights(weights, config.QUALITATIVE).select("metric", "yes_value")
     return (qualitative_metrics_long(summary).join(active, "metric")
             .select(*K3, "agency_species_code", "metric",
                     encode_flag("flag_value", "yes_value").alias("value")))
@@ -145,7 +146,7 @@ def weighted_metric_values(summary: DataFrame, weights: DataFrame) -> DataFrame:
     quantitative = scaled_quantitative_metrics(summary)
     qualitative = encoded_flags(summary, weights)
     values = quantitative.unionByName(qualitative)
-    long = bounded_broadcast(weights_long(weights).select("metric", "scenario", "weighting"))
+    long = weights_long(weights).select("metric", "scenario", "weighting")
     return (values.join(long, "metric")
             .select(*K3, "agency_species_code", "metric", "scenario", "value", "weighting",
                     (F.col("value") * F.col("weighting")).alias("weighted")))

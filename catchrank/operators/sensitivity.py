@@ -2,7 +2,8 @@
 
 Every sweep scenario is a weight vector over the active metrics.  All
 scenarios are scored in one join of the per-stock base values with the sweep
-table in long form (configuration-sized, broadcast) and one aggregation, so
+table in long form (configuration-sized; Spark broadcasts it by its measured
+size) and one aggregation, so
 the plan does not grow with the number of scenarios.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catchrank import config
 from catchrank.functions import stock_label, strict_avg, strict_sum
-from catchrank.operators.relational import bounded_broadcast, collect_bounded
+from catchrank.operators.relational import collect_bounded
 
 
 def baseline_values(weighted: DataFrame, scenario: str = config.ACTIVE_SCENARIO) -> DataFrame:
@@ -37,7 +38,7 @@ def sweep_scores(baseline: DataFrame, sweep: DataFrame) -> DataFrame:
     (fewer matched terms than the vector has metrics).
     """
     n_metrics = len([c for c in sweep.columns if c != "scenario"])
-    long = bounded_broadcast(sweep_long(sweep))
+    long = sweep_long(sweep)
     terms = baseline.join(long, "metric").withColumn("_term", F.col("base_val") * F.col("weighting"))
     return (terms.groupBy("name", "scenario")
             .agg(strict_sum("_term").alias("_sum"), F.count(F.lit(1)).alias("_matched"))
@@ -58,7 +59,7 @@ def rank_shift(ranks: DataFrame, lookup: DataFrame, base: str = config.BASE_SCEN
     """Each label's rank change against its rank under the base vector, with
     the varied metric and its weight; base rows are dropped."""
     base_ranks = ranks.where(F.col("scenario") == base).select("name", F.col("rank").alias("base_rank"))
-    lookup = bounded_broadcast(lookup.select("scenario", "varied_metric", "xval").distinct())
+    lookup = lookup.select("scenario", "varied_metric", "xval").distinct()
     shifted = (ranks.where(F.col("scenario") != base)
                .join(base_ranks, "name", "left")
                .join(lookup, "scenario", "left"))

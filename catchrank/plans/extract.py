@@ -45,7 +45,7 @@ DEFAULT_CUTOFF = "2023-01-01 00:00:00"
 def catch_incremental_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF,
                             out_dir: str | None = None) -> DataFrame:
     """Build the catch table from rows posted up to ``cutoff``, then merge the
-    rows posted after it (twice, the second time changing nothing).
+    rows posted after it.
 
     The result equals the catch table of the whole ledger.  Each call keeps
     its table in a folder of its own.
@@ -57,5 +57,4 @@ def catch_incremental_merge(spark: SparkSession, tables_dir: str, cutoff: str =
     table.merge(t.ledger().where(F.col("posted_at") <= at))
     later = t.ledger().where(F.col("posted_at") > at)
     table.merge(later)
-    table.merge(later)
     return table.read().select(*schemas.CATCH.names)

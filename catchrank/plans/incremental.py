@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from catchrank import config, schemas
 from catchrank.operators.extract import allowlist_pairs, catch_rollup
 from catchrank.operators.ledger import current_versions
-from catchrank.operators.relational import bounded_broadcast, null_safe_join
+from catchrank.operators.relational import null_safe_join
 from catchrank.sources.files import VersionedTable, cut_lineage
 
 K13 = list(config.RECORD_DESCRIPTION)
@@ -58,10 +58,9 @@ class IncrementalCatch:
         return state
 
     def _with_scope(self, rows: DataFrame) -> DataFrame:
-        listed = bounded_broadcast(
-            allowlist_pairs(self.register)
-            .where(F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull())
-            .withColumn("_listed", F.lit(True)))
+        listed = (allowlist_pairs(self.register)
+                  .where(F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull())
+                  .withColumn("_listed", F.lit(True)))
         flagged = rows.join(listed, ["fmp_area", "agency_species_code"], "left")
         in_scope = (F.col("year").between(*self.years) & F.col("fmp_area").isin(*self.areas)
                     & F.coalesce(F.col("_listed"), F.lit(False)))

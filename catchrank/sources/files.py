@@ -55,9 +55,16 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize to the shared checkpoint folder and forget the plan behind it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize as a Parquet table in the shared folder and continue from it.
+
+    One job writes the rows (a reliable ``checkpoint()`` would compute them
+    twice), later stages read committed files, so a lost executor never
+    replays the plan behind them, and the planner sees their real size.
+    """
+    spark = df.sparkSession
+    path = f"{output_root(spark)}/_work/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return read_table(spark, path, df.schema)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
