@@ -7,10 +7,13 @@ whole ledger, so it is done in two narrow passes:
 
 1. ``max(posted_at)`` per ``record_id`` over the whole ledger, reading two
    columns and aggregating map-side before the shuffle;
-2. a join of the (already filtered) wide rows back to it on ``record_id``,
-   keeping rows at the latest time, then ``distinct()`` to drop copies.
-   The join leaves the rows hash-partitioned by ``record_id``, which already
-   satisfies the ``distinct``, so it adds no shuffle.
+2. a join of the (already filtered) wide rows back to it on ``record_id``
+   alone, keeping rows at the latest time, then ``distinct()`` to drop
+   copies.  The aggregate is already partitioned by ``record_id``, so only
+   the filtered rows move, and the join's partitioning also satisfies the
+   ``distinct``.  (The time test is written ``posted_at >= latest``, which is
+   the same as equality because the latest time is the maximum, so that the
+   optimizer keeps ``record_id`` as the only join key.)
 
 Filtering before step 2 is exact: a record survives only if its latest row
 passes the filter, so a revision that moves a record out of scope removes it.
@@ -37,22 +40,26 @@ def current_versions(ledger: DataFrame, candidates: DataFrame | None = None) ->
     """
     rows = ledger if candidates is None else candidates
     return (rows.join(latest_posting(ledger), "record_id")
-                .where(F.col("posted_at") == F.col("_latest_at"))
+                .where(F.col("posted_at") >= F.col("_latest_at"))
                 .drop("_latest_at")
                 .distinct())
 
 
+def distinct_versions(ledger: DataFrame, cols: list[str]) -> DataFrame:
+    """Each version of each record once (copies dropped), hash-partitioned by
+    ``record_id`` so that every later per-record step runs without another
+    shuffle."""
+    return ledger.select("record_id", "posted_at", *cols).repartition("record_id").distinct()
+
+
 def ledger_latest_versions(ledger: DataFrame) -> DataFrame:
     """One row per record: its latest posting, weight and disposition, and
     the number of distinct versions (copies once)."""
-    versions = ledger.groupBy("record_id").agg(
-        F.count_distinct("posted_at").alias("n_versions"),
-        F.max("posted_at").alias("_latest_at"),
-    )
-    latest = (ledger.select("record_id", "posted_at", "weight_posted", "retained_or_discarded")
-              .join(versions, "record_id")
-              .where(F.col("posted_at") == F.col("_latest_at"))
-              .distinct())
+    versions = distinct_versions(ledger, ["weight_posted", "retained_or_discarded"])
+    span = versions.groupBy("record_id").agg(F.count(F.lit(1)).alias("n_versions"),
+                                             F.max("posted_at").alias("_latest_at"))
+    latest = (versions.join(span, "record_id")
+              .where(F.col("posted_at") >= F.col("_latest_at")))
     return latest.select("record_id", "posted_at", F.col("n_versions").cast("bigint"),
                          "weight_posted", "retained_or_discarded")
 
@@ -138,16 +145,15 @@ def revision_impact(ledger: DataFrame) -> DataFrame:
     A revised record has two or more distinct versions; each of its two
     versions counts under its own year, stock and weight.
     """
-    span = (ledger.groupBy("record_id")
+    versions = distinct_versions(ledger, ["weight_posted", "year", *config.STOCK_CODE])
+    span = (versions.groupBy("record_id")
             .agg(F.min("posted_at").alias("_first_at"), F.max("posted_at").alias("_last_at"),
-                 F.count_distinct("posted_at").alias("_n"))
+                 F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= 2))
-    cols = ["record_id", "posted_at", "weight_posted", "year", *config.STOCK_CODE]
-    ends = (ledger.select(*cols).join(span, "record_id")
+    ends = (versions.join(span, "record_id")
             .where((F.col("posted_at") == F.col("_first_at")) | (F.col("posted_at") == F.col("_last_at")))
             .withColumn("_is_first", F.col("posted_at") == F.col("_first_at"))
-            .drop("_first_at", "_last_at", "_n")
-            .distinct())
+            .drop("_first_at", "_last_at", "_n"))
     keys = [*config.STOCK_CODE, "year"]
     return ends.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("_is_first"), F.col("weight_posted"))), F.lit(0.0)).alias("first_mt"),
