@@ -70,6 +70,13 @@ class IncrementalCatch:
         """Merge ledger rows; returns the new version, or None if nothing changed."""
         needed = ["record_id", "posted_at", *K13, "weight_posted"]
         incoming = self._with_scope(current_versions(rows.select(*needed)))
+        if self.table.latest_version() is None:
+            # First merge: every incoming version is new, nothing to replace.
+            records = cut_lineage(incoming)
+            if records.isEmpty():
+                return None
+            groups = catch_rollup(records.where("in_scope"))
+            return self._commit(records, groups)
         state = self._state()
         records = state.where(F.col("kind") == "record").select(*RECORD_COLUMNS)
         groups = state.where(F.col("kind") == "group").select(*K13, "catch_mt")
@@ -93,8 +100,11 @@ class IncrementalCatch:
         new_groups = null_safe_join(groups, touched, K13, "left_anti").select(*K13, "catch_mt") \
             .unionByName(regrouped)
 
-        out = (new_records.select(F.lit("record").alias("kind"), *RECORD_COLUMNS)
-               .unionByName(new_groups.select(F.lit("group").alias("kind"), *K13, "catch_mt"),
+        return self._commit(new_records, new_groups)
+
+    def _commit(self, records: DataFrame, groups: DataFrame) -> int:
+        out = (records.select(F.lit("record").alias("kind"), *RECORD_COLUMNS)
+               .unionByName(groups.select(F.lit("group").alias("kind"), *K13, "catch_mt"),
                             allowMissingColumns=True))
         return self.table.commit(out.select(*STATE_SCHEMA.names))
 
