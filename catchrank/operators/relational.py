@@ -1,4 +1,4 @@
-"""Generic relational steps: filters, null-safe joins, bounded broadcasts,
+"""Generic relational steps: naming, projections, filters, null-safe joins,
 reshaping and appends.
 
 Stock keys may hold NULL (a ledger row with no group), and NULL keys must
@@ -8,14 +8,40 @@ plans these as equi-joins (hash or sort-merge on the key columns).
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchrank import config
 
 
+def clean_names(df: DataFrame) -> DataFrame:
+    """Column names in unique lower snake_case (``Metric`` -> ``metric``,
+    ``T6 HCR-data`` -> ``t6_hcr_data``); a repeated name gets ``_2``, ``_3``."""
+    seen: dict[str, int] = {}
+    names = []
+    for name in df.columns:
+        snake = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
+        snake = re.sub(r"[^0-9a-zA-Z]+", "_", snake).strip("_").lower() or "x"
+        seen[snake] = seen.get(snake, 0) + 1
+        names.append(snake if seen[snake] == 1 else f"{snake}_{seen[snake]}")
+    return df.toDF(*names)
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
+                    rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep, then drop, then rename columns."""
+    if keep is not None:
+        df = df.select(*keep)
+    if drop:
+        df = df.drop(*drop)
+    if rename:
+        df = df.withColumnsRenamed(rename)
+    return df
+
+
 def collect_bounded(df: DataFrame, max_rows: int = config.SMALL_TABLE_ROWS) -> list:
     """Collect a configuration-sized table, refusing anything larger."""
     rows = df.limit(max_rows + 1).collect()
@@ -52,10 +78,6 @@ def exclude_combination(df: DataFrame, group: str = config.EXCLUDED_GROUP, code:
     return df.where(~F.coalesce(hit, F.lit(False)))
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str, ...],
                    how: str = "left") -> DataFrame:
     """Join on shared key columns where NULL equals NULL.

@@ -109,16 +109,36 @@ def check_sweep(weights: DataFrame, sweep: DataFrame, lookup: DataFrame | None =
 # Metric values -------------------------------------------------------------
 
 
+def scale_by_max(df: DataFrame, column: str) -> DataFrame:
+    """Divide ``column`` by its largest non-missing value over all rows.
+
+    The maximum is read through a scalar subquery (no cross join, no global
+    window); missing values stay missing.
+    """
+    largest = df.agg(F.max(column)).scalar()
+    return df.withColumn(column, ratio(F.col(column), largest))
+
+
+def scenario_right_join(values: DataFrame, weights_long_table: DataFrame) -> DataFrame:
+    """Plain right join of metric values with weights on ``metric``.
+
+    Repeats each value once per scenario and drops metrics without a weight.
+    A weight whose metric has no values survives as one row with missing
+    stock keys, which is why the scoring jobs check the weight table first
+    and then use an inner join.
+    """
+    return values.join(weights_long_table, "metric", "right")
+
+
 def scaled_quantitative_metrics(summary: DataFrame) -> DataFrame:
     """The quantitative metrics in long form, scaled for scoring, NULL and
     NaN as 0.  ``mean_cp_ofl`` is divided by its largest value over all
     stocks, read through a scalar subquery (no cross join, no global window).
     """
-    largest = summary.agg(F.max(config.MAX_SCALED_METRIC)).scalar()
+    summary = scale_by_max(summary, config.MAX_SCALED_METRIC)
     scaled = {m: F.col(m).cast("double") for m in config.QUANTITATIVE_METRICS}
     for metric, divisor in config.METRIC_DIVISORS.items():
         scaled[metric] = scale_by_constant(metric, divisor)
-    scaled[config.MAX_SCALED_METRIC] = ratio(F.col(config.MAX_SCALED_METRIC), largest)
     wide = summary.select(*K3, "agency_species_code",
                           *[fill_missing(expr).alias(m) for m, expr in scaled.items()])
     return wide.unpivot([*K3, "agency_species_code"], list(config.QUANTITATIVE_METRICS), "metric", "value")

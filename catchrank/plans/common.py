@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catchrank.operators import extract, metrics
-from catchrank.operators.ledger import current_versions
 from catchrank.sources.files import job_dir
 from catchrank.sources.tables import Tables
 
@@ -19,11 +18,6 @@ def catch_of(t: Tables) -> DataFrame:
     return extract.extract_catch(t.ledger(), t.register())
 
 
-def current_ledger(t: Tables) -> DataFrame:
-    """Every ledger record once, through its latest version."""
-    return current_versions(t.ledger())
-
-
 def summary_of(t: Tables) -> DataFrame:
     """The per-stock summary table, computed from the inputs."""
     return metrics.summary_metrics(catch_of(t), t.limits(), t.register())

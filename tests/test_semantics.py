@@ -233,3 +233,29 @@ def test_published_scoring_example(spark):
     assert math.isclose(ranks[("GOA", "shortbelly", "wt_1")]["tot_score"], 0.4714285714285715, rel_tol=1e-12)
     # The tie goes to the later stock key: GOA ranks above BSAI.
     assert ranks[("GOA", "octopus", "wt_1")]["final_ranks"] < ranks[("BSAI", "octopus", "wt_1")]["final_ranks"]
+
+
+def test_clean_names_makes_unique_snake_case(spark):
+    from catchrank.operators.relational import clean_names
+    frame = spark.createDataFrame([(1, 2, 3, 4)], "`Metric` int, `metric` int, `T6 HCR-data` int, `meancpOFL` int")
+    assert clean_names(frame).columns == ["metric", "metric_2", "t6_hcr_data", "meancp_ofl"]
+
+
+def test_project_columns(spark):
+    from catchrank.operators.relational import project_columns
+    frame = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert project_columns(frame, keep=["a", "b"], drop=["b"], rename={"a": "z"}).columns == ["z"]
+
+
+def test_scale_by_max_keeps_missing(spark):
+    frame = spark.createDataFrame([(0.2,), (0.4,), (None,)], "v double")
+    assert [r[0] for r in scoring.scale_by_max(frame, "v").collect()] == [0.5, 1.0, None]
+
+
+def test_right_join_invents_a_null_keyed_row_for_an_unknown_metric(spark):
+    values = spark.createDataFrame([("GOA", "m1", 2.0)], "fmp_area string, metric string, value double")
+    weights = spark.createDataFrame([("m1", "wt_1", 1.0), ("unknown", "wt_1", 1.0)],
+                                    "metric string, scenario string, weighting double")
+    rows = {r["metric"]: r for r in scoring.scenario_right_join(values, weights).collect()}
+    assert rows["m1"]["fmp_area"] == "GOA"
+    assert rows["unknown"]["fmp_area"] is None and rows["unknown"]["value"] is None
