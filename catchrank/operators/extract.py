@@ -4,9 +4,10 @@ The catch table has one row per distinct record description (every ledger
 column except the record's id, posting time and weight) with the summed
 weight.  Plan: the year and area filters go into the Parquet scan, the
 allow-list (one row per listed area and species code) is a semi join that
-Spark broadcasts because its measured size is under the broadcast threshold, the latest-version step shuffles narrow rows on
-``record_id``, and the roll-up aggregates map-side before its shuffle, so a
-hot species is pre-summed in every task.
+Spark broadcasts because its measured size is under the broadcast threshold,
+the latest-version step drops copies map-side and joins on the record and
+its posting time (see ``ledger``), and the roll-up aggregates map-side before
+its shuffle, so a hot species is pre-summed in every task.
 """
 
 from __future__ import annotations

@@ -3,17 +3,18 @@
 The ledger holds re-delivered copies (identical rows) and revisions (same
 ``record_id``, later ``posted_at``).  A record counts once, through its
 latest version.  Finding that version is the only step that has to see the
-whole ledger, so it is done in two narrow passes:
+whole ledger.  It is written so that no single key, neither a record with
+very many versions nor a row delivered very many times, ever sends its rows
+to one task:
 
 1. ``max(posted_at)`` per ``record_id`` over the whole ledger, reading two
-   columns and aggregating map-side before the shuffle;
-2. a join of the (already filtered) wide rows back to it on ``record_id``
-   alone, keeping rows at the latest time, then ``distinct()`` to drop
-   copies.  The aggregate is already partitioned by ``record_id``, so only
-   the filtered rows move, and the join's partitioning also satisfies the
-   ``distinct``.  (The time test is written ``posted_at >= latest``, which is
-   the same as equality because the latest time is the maximum, so that the
-   optimizer keeps ``record_id`` as the only join key.)
+   columns and aggregating map-side before the shuffle (a hot record is
+   reduced to one partial maximum per task);
+2. ``distinct()`` of the (already filtered) wide rows, also map-side first,
+   so copies collapse inside every task before anything moves;
+3. a semi join of those rows to step 1 on ``(record_id, posted_at)``: the
+   versions of one record hash to different partitions, and only one
+   distinct row per version is left to move.
 
 Filtering before step 2 is exact: a record survives only if its latest row
 passes the filter, so a revision that moves a record out of scope removes it.
@@ -28,8 +29,15 @@ from catchrank import config
 
 
 def latest_posting(ledger: DataFrame) -> DataFrame:
-    """``record_id`` with the time of its latest version."""
-    return ledger.groupBy("record_id").agg(F.max("posted_at").alias("_latest_at"))
+    """``record_id`` with the time of its latest version (as ``_rid``,
+    ``_latest_at``, so it can be joined back to rows of the same ledger)."""
+    return ledger.groupBy(F.col("record_id").alias("_rid")).agg(F.max("posted_at").alias("_latest_at"))
+
+
+def _at_latest(rows: DataFrame, latest: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``(record_id, posted_at)`` is a record's latest version."""
+    cond = (F.col("record_id") == F.col("_rid")) & (F.col("posted_at") == F.col("_latest_at"))
+    return rows.join(latest, cond, how)
 
 
 def current_versions(ledger: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
@@ -38,28 +46,23 @@ def current_versions(ledger: DataFrame, candidates: DataFrame | None = None) ->
     ``candidates`` are ledger rows already narrowed by row-level filters; only
     those that are their record's latest version are returned.
     """
-    rows = ledger if candidates is None else candidates
-    return (rows.join(latest_posting(ledger), "record_id")
-                .where(F.col("posted_at") >= F.col("_latest_at"))
-                .drop("_latest_at")
-                .distinct())
+    rows = (ledger if candidates is None else candidates).distinct()
+    return _at_latest(rows, latest_posting(ledger))
 
 
 def distinct_versions(ledger: DataFrame, cols: list[str]) -> DataFrame:
-    """Each version of each record once (copies dropped), hash-partitioned by
-    ``record_id`` so that every later per-record step runs without another
-    shuffle."""
-    return ledger.select("record_id", "posted_at", *cols).repartition("record_id").distinct()
+    """Each version of each record once (copies dropped map-side, before the
+    shuffle)."""
+    return ledger.select("record_id", "posted_at", *cols).distinct()
 
 
 def ledger_latest_versions(ledger: DataFrame) -> DataFrame:
     """One row per record: its latest posting, weight and disposition, and
     the number of distinct versions (copies once)."""
     versions = distinct_versions(ledger, ["weight_posted", "retained_or_discarded"])
-    span = versions.groupBy("record_id").agg(F.count(F.lit(1)).alias("n_versions"),
-                                             F.max("posted_at").alias("_latest_at"))
-    latest = (versions.join(span, "record_id")
-              .where(F.col("posted_at") >= F.col("_latest_at")))
+    span = versions.groupBy(F.col("record_id").alias("_rid")).agg(F.count(F.lit(1)).alias("n_versions"),
+                                                                   F.max("posted_at").alias("_latest_at"))
+    latest = _at_latest(versions, span, "inner")
     return latest.select("record_id", "posted_at", F.col("n_versions").cast("bigint"),
                          "weight_posted", "retained_or_discarded")
 
@@ -146,14 +149,20 @@ def revision_impact(ledger: DataFrame) -> DataFrame:
     versions counts under its own year, stock and weight.
     """
     versions = distinct_versions(ledger, ["weight_posted", "year", *config.STOCK_CODE])
-    span = (versions.groupBy("record_id")
+    span = (versions.groupBy(F.col("record_id").alias("_rid"))
             .agg(F.min("posted_at").alias("_first_at"), F.max("posted_at").alias("_last_at"),
                  F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= 2))
-    ends = (versions.join(span, "record_id")
-            .where((F.col("posted_at") == F.col("_first_at")) | (F.col("posted_at") == F.col("_last_at")))
-            .withColumn("_is_first", F.col("posted_at") == F.col("_first_at"))
-            .drop("_first_at", "_last_at", "_n"))
+    # Two equi-joins on (record_id, posting time), so the versions of a
+    # heavily revised record spread over partitions.  When the first and last
+    # times coincide, the rows count as first only.
+    rid = F.col("record_id") == F.col("_rid")
+    first = (versions.join(span, rid & (F.col("posted_at") == F.col("_first_at")), "left_semi")
+             .withColumn("_is_first", F.lit(True)))
+    last = (versions.join(span.where(F.col("_last_at") > F.col("_first_at")),
+                          rid & (F.col("posted_at") == F.col("_last_at")), "left_semi")
+            .withColumn("_is_first", F.lit(False)))
+    ends = first.unionByName(last)
     keys = [*config.STOCK_CODE, "year"]
     return ends.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("_is_first"), F.col("weight_posted"))), F.lit(0.0)).alias("first_mt"),

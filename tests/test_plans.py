@@ -4,7 +4,9 @@ the number of scenarios."""
 
 from __future__ import annotations
 
-from catchrank.operators import extract, scoring, sensitivity
+import re
+
+from catchrank.operators import extract, ledger, scoring, sensitivity
 from catchrank.plans.common import tables
 
 
@@ -21,6 +23,34 @@ def test_extract_pushes_filters_and_prunes_columns(spark, small):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_latest_version_drops_copies_before_moving_rows(spark, small):
+    """With nothing broadcast (the shape for a very large ledger), copies are
+    collapsed map-side before the wide rows are shuffled, and the join to the
+    latest posting is keyed on the record and its posting time, so neither a
+    hot record nor a hot group of copies lands in one task."""
+    t = tables(spark, small)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(extract.extract_catch(t.ledger(), t.register()))
+        versions = _plan(ledger.ledger_latest_versions(t.ledger()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert re.search(r"SortMergeJoin \[record_id#\d+L, posted_at#\d+\], \[_rid#\d+L, _latest_at#\d+\], LeftSemi", plan)
+    shuffled = re.search(r"Exchange hashpartitioning\(record_id#\d+L, posted_at#\d+, \d+\).*\n[\s:|]*\+- \*\(\d+\) "
+                         r"HashAggregate\(keys=\[[^\]]*\], functions=\[\]", plan)
+    assert shuffled, plan
+    assert re.search(r"SortMergeJoin \[record_id#\d+L, posted_at#\d+\], \[_rid#\d+L, _latest_at#\d+\], Inner", versions)
+    lines = versions.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            # Every shuffle moves aggregated rows: distinct versions, or one
+            # partial count and maximum per record and task.
+            assert "HashAggregate" in lines[i + 1] or "Filter isnotnull(_latest_at" in lines[i + 1], versions
+
+
 def test_peak_catch_reads_only_needed_columns(spark, small):
     t = tables(spark, small)
     plan = _plan(extract.peak_catch(t.ledger(), t.register(), within_group=True))
