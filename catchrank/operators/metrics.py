@@ -213,6 +213,30 @@ def coverage_by_area_year(catch: DataFrame) -> DataFrame:
     return catch.groupBy("fmp_area", "year").agg(observed_share(observed, unobserved).alias("pobs_c"))
 
 
+
+def catch_trend(annual_catch: DataFrame) -> DataFrame:
+    """Least-squares trend of yearly catch per stock code.
+
+    Only years with catch enter (a year without catch rows is absent, not
+    0); a year whose total is unknown is left out of the fit.  The slope is
+    in tonnes per year, ``rel_slope`` divides it by the mean yearly catch,
+    so stocks of different size compare.  Both are NULL with fewer than two
+    fitted years; ``rel_slope`` also when the mean is 0.
+    """
+    year = F.col("year").cast("double")
+    fitted = annual_catch.where(F.col("c_mt").isNotNull())
+    trend = fitted.groupBy(*K4).agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg("c_mt").alias("mean_c_mt"),
+        F.regr_slope("c_mt", year).alias("slope_mt_per_year"),
+    )
+    rel = F.when(F.col("mean_c_mt") != 0, F.col("slope_mt_per_year") / F.col("mean_c_mt"))
+    return trend.select(*K4, F.col("n_years").cast("bigint"), F.col("first_year").cast("bigint"),
+                        F.col("last_year").cast("bigint"), "mean_c_mt", "slope_mt_per_year",
+                        rel.alias("rel_slope"))
+
 # The summary table ---------------------------------------------------------
 
 REGISTER_ATTRIBUTES = ("cycle_yrs", "psa_new", *config.FLAGS)

@@ -24,6 +24,13 @@ def annual_stock_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.annual_stock_catch(_cells(spark, tables_dir, excluded=False)).select(*K4, "year", "c_mt")
 
 
+def catch_trend_per_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly catch trend per stock code over the extract years, on the same
+    catch the summary indicators use (excluded combination removed): a
+    data-limited indicator of whether removals are rising or falling."""
+    return metrics.catch_trend(metrics.annual_stock_catch(_cells(spark, tables_dir, excluded=True)))
+
+
 def pivot_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly discarded and retained catch per stock code side by side."""
     return metrics.pivot_disposition(_cells(spark, tables_dir, excluded=False)).select(*K4, "year", "d", "r")

@@ -17,6 +17,14 @@ from catchrank.plans.common_sql import (
 
 ANNUAL_STOCK_CATCH_SQL = f"WITH {CATCH}, y AS ({yearly('catch')}) SELECT {K4}, year, c_mt FROM y"
 
+CATCH_TREND_SQL = f"""
+WITH {CATCH}, y AS ({yearly('catch_x')}), fit AS (SELECT * FROM y WHERE c_mt IS NOT NULL)
+SELECT {K4}, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year, avg(c_mt) AS mean_c_mt,
+       regr_slope(c_mt, year) AS slope_mt_per_year,
+       CASE WHEN avg(c_mt) <> 0 THEN regr_slope(c_mt, year) / avg(c_mt) END AS rel_slope
+FROM fit GROUP BY {K4}
+"""
+
 PIVOT_DISPOSITION_SQL = f"WITH {CATCH}, y AS ({yearly('catch')}) SELECT {K4}, year, d, r FROM y"
 
 ANNUAL_DISCARD_RATE_SQL = (f"WITH {CATCH}, y AS ({yearly('catch')}) "
@@ -113,6 +121,7 @@ FROM a
 
 REFERENCE = {
     "annual_stock_catch": ANNUAL_STOCK_CATCH_SQL,
+    "catch_trend_per_stock": CATCH_TREND_SQL,
     "pivot_disposition": PIVOT_DISPOSITION_SQL,
     "annual_discard_rate": ANNUAL_DISCARD_RATE_SQL,
     "discard_rate_stats": DISCARD_RATE_STATS_SQL,

@@ -81,6 +81,27 @@ def test_record_counts_count_rows_and_skip_absent_years(spark):
     assert (got["max_ntrip"], got["min_ntrip"], got["mean_ntrip"]) == (3, 2, 2.5)
 
 
+def test_catch_trend_matches_a_direct_fit(spark):
+    # Stock 100: catch in four years, one of them unknown and left out of the fit.
+    rows = [{"year": 2014, "catch_mt": 2.0}, {"year": 2016, "catch_mt": 5.0}, {"year": 2016, "catch_mt": 1.0},
+            {"year": 2019, "catch_mt": 3.0}, {"year": 2020, "catch_mt": None}]
+    # Stock 101: a single year, so no slope.  Stock 102: catch that averages to 0.
+    rows += [{"agency_species_code": 101, "year": 2015, "catch_mt": 4.0}]
+    rows += [{"agency_species_code": 102, "year": y, "catch_mt": c} for y, c in [(2014, -1.0), (2015, 1.0)]]
+    annual = metrics.annual_stock_catch(metrics.stock_year_cells(builders.catch(spark, rows)))
+    got = _by(metrics.catch_trend(annual).collect(), "agency_species_code")
+    xs, ys = [2014.0, 2016.0, 2019.0], [2.0, 6.0, 3.0]
+    mx, my = sum(xs) / 3, sum(ys) / 3
+    slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+    first = got[(100,)]
+    assert (first["n_years"], first["first_year"], first["last_year"]) == (3, 2014, 2019)
+    assert math.isclose(first["slope_mt_per_year"], slope) and math.isclose(first["rel_slope"], slope / my)
+    single = got[(101,)]
+    assert single["n_years"] == 1 and single["slope_mt_per_year"] is None and single["rel_slope"] is None
+    flat = got[(102,)]
+    assert math.isclose(flat["slope_mt_per_year"], 2.0) and flat["rel_slope"] is None
+
+
 def test_observed_share_ignores_other_statuses(spark):
     rows = [{"monitoring_status": "AT_SEA", "catch_mt": 2.0},
             {"monitoring_status": "NO_MONITORING", "catch_mt": 6.0},
