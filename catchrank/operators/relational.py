@@ -109,6 +109,25 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str] | tup
     return null_safe_join(left, right, keys, "full")
 
 
+def _shared(left: DataFrame, right: DataFrame, on: list[str] | tuple[str, ...] | None) -> list[str]:
+    keys = [c for c in left.columns if c in right.columns] if on is None else list(on)
+    if not keys:
+        raise ValueError("the two tables share no column to join on")
+    return keys
+
+
+def natural_left_join(left: DataFrame, right: DataFrame, on: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Left join on the given columns, or on every column the two tables
+    share; missing keys match each other."""
+    return null_safe_join(left, right, _shared(left, right, on), "left")
+
+
+def natural_full_join(left: DataFrame, right: DataFrame, on: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Full join on the given or shared columns, keeping rows of either side
+    without a partner; missing keys match each other."""
+    return null_safe_full_join(left, right, _shared(left, right, on))
+
+
 def distinct_keys(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
     """Distinct key tuples; NULL is a value of its own."""
     return df.select(*cols).distinct()

@@ -10,8 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catchrank import schemas
+from catchrank.sources.files import csv_scan
 
 LEDGER = "catch_ledger"
 REGISTER = "species_register"
@@ -33,6 +36,28 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def lookup_scan(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None) -> DataFrame:
+    """Read a small hand-kept side table exported as Parquet, CSV or JSON.
+
+    The format comes from ``fmt`` or the path's extension (Parquet when there
+    is none).  The file's own columns are read, every column of ``schema``
+    must be among them, and each is cast by name to its declared type; other
+    columns are left out.  A missing column is an error naming it, rather
+    than a silently missing metric later on.
+    """
+    kind = (fmt or path.rstrip("/").rsplit(".", 1)[-1]).lower()
+    if kind == "csv":
+        frame = csv_scan(spark, path)
+    elif kind == "json":
+        frame = spark.read.json(path)
+    else:
+        frame = spark.read.parquet(path)
+    missing = [f.name for f in schema.fields if f.name not in frame.columns]
+    if missing:
+        raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
+    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class Tables:
     """The input tables of one folder, read lazily with declared schemas."""

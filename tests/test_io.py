@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
+from catchrank import schemas
 from catchrank.sources.files import csv_scan, csv_sink, partitioned_sink, read_table
+from catchrank.sources.tables import lookup_scan
 
 
 def test_csv_round_trip_keeps_nulls_commas_quotes_blanks_and_doubles(spark, scratch):
@@ -36,3 +40,26 @@ def test_partitioned_sink_one_folder_per_key(spark, scratch):
     assert len(visible(f"{path}/fmp_area=GOA")) == 2
     back = read_table(spark, path, frame.schema).select(*frame.columns).collect()
     assert sorted(map(tuple, back)) == sorted(rows)
+
+
+def test_lookup_scan_reads_csv_and_parquet_exports_by_name(spark, scratch):
+    # Columns in another order than the schema, an extra column, and NA.
+    rows = [("yes", "yes", None, 2.8, "GOA", "octopus", 100, "OCTO", "x"),
+            ("no", None, 4.0, None, "BSAI", "sole, rock", 101, "FLAT", "y")]
+    flags = ("teleost", "dominance")
+    frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in flags)
+                                  + ", cycle_yrs double, psa_new double, fmp_area string, species_name string, "
+                                  "agency_species_code bigint, species_group_code string, note string")
+    base = f"{scratch}/lookup-{uuid.uuid4().hex}"
+    csv_sink(frame, f"{base}/register.csv")
+    frame.write.parquet(f"{base}/register.parquet")
+    wanted = schemas.REGISTER
+    present = [f for f in wanted.fields if f.name in frame.columns]
+    want = sorted(tuple(r[f.name] for f in present) for r in frame.collect())
+    for path in (f"{base}/register.csv", f"{base}/register.parquet"):
+        narrowed = type(wanted)(present)
+        got = lookup_scan(spark, path, narrowed)
+        assert got.schema == narrowed
+        assert sorted(map(tuple, got.collect())) == want
+    with pytest.raises(ValueError, match="lacks required columns"):
+        lookup_scan(spark, f"{base}/register.parquet", wanted)

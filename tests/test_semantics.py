@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchrank import schemas
-from catchrank.operators import extract, metrics, scoring, sensitivity
+from catchrank.operators import extract, metrics, relational, scoring, sensitivity
 from tests import builders
 
 
@@ -280,3 +280,22 @@ def test_right_join_invents_a_null_keyed_row_for_an_unknown_metric(spark):
     rows = {r["metric"]: r for r in scoring.scenario_right_join(values, weights).collect()}
     assert rows["m1"]["fmp_area"] == "GOA"
     assert rows["unknown"]["fmp_area"] is None and rows["unknown"]["value"] is None
+
+
+def test_natural_joins_use_shared_columns_and_match_missing_keys(spark):
+    left = spark.createDataFrame([("GOA", None, 1.0), ("BSAI", "sole", 2.0), ("GOA", "skate", 3.0)],
+                                 "area string, name string, x double")
+    right = spark.createDataFrame([("GOA", None, 10.0), ("BSAI", "sole", 20.0), ("AI", "cod", 30.0)],
+                                  "area string, name string, y double")
+    got = relational.natural_left_join(left, right)
+    assert got.columns == ["area", "name", "x", "y"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("GOA", None, 1.0, 10.0), ("BSAI", "sole", 2.0, 20.0), ("GOA", "skate", 3.0, None)], key=str)
+    full = relational.natural_full_join(left, right)
+    assert sorted(map(tuple, full.collect()), key=str) == sorted(
+        [("GOA", None, 1.0, 10.0), ("BSAI", "sole", 2.0, 20.0), ("GOA", "skate", 3.0, None),
+         ("AI", "cod", None, 30.0)], key=str)
+    on_area = relational.natural_left_join(left.drop("name"), right.drop("name"), on=["area"])
+    assert on_area.where("area = 'GOA'").count() == 2
+    with pytest.raises(ValueError):
+        relational.natural_left_join(left.select("x"), right.select("y"))
