@@ -25,7 +25,7 @@ from catchrank.functions import (
     strict_sum,
 )
 from catchrank.operators.extract import catch_exclusion
-from catchrank.operators.relational import null_safe_join
+from catchrank.operators.relational import natural_full_join, natural_left_join, null_safe_join
 from catchrank.sources.files import cut_lineage
 
 K3 = list(config.STOCK)
@@ -280,11 +280,11 @@ def summary_metrics(catch: DataFrame, limits: DataFrame, register: DataFrame) ->
     yearly = code_year_table(cells)
     annual = yearly.select(*K4, "year", "c_mt")
     measures = code_stats(yearly)
-    measures = null_safe_join(measures, limit_share(limits), K3, "left")
-    measures = null_safe_join(measures, limit_utilization(limits, annual), K3, "left")
-    measures = null_safe_join(measures, observed_share_stats(cells), K3, "left")
+    measures = natural_left_join(measures, limit_share(limits), K3)
+    measures = natural_left_join(measures, limit_utilization(limits, annual), K3)
+    measures = natural_left_join(measures, observed_share_stats(cells), K3)
     attributes = register.select(*K4, *REGISTER_ATTRIBUTES).distinct()
-    out = null_safe_join(measures, attributes, K4, "full")
+    out = natural_full_join(measures, attributes, K4)
     return out.select(
         *K4, "mean_drate", "cv_drate", "mean_ntrip", "cv_ntrip", "max_ntrip", "min_ntrip",
         "mean_p_ofl", "mean_cp_ofl", "mean_pobs_c", "cv_pobs_c",
