@@ -1,20 +1,22 @@
 """Ledger versions and ledger-level checks.
 
-The ledger holds re-delivered copies (identical rows) and revisions (same
-``record_id``, later ``posted_at``).  A record counts once, through its
-latest version.  Finding that version is the only step that has to see the
-whole ledger.  It is written so that no single key, neither a record with
-very many versions nor a row delivered very many times, ever sends its rows
-to one task:
+The ledger holds re-delivered copies and revisions (same ``record_id``,
+later ``posted_at``).  Rows that share ``record_id`` and ``posted_at`` are
+copies of one version: the ledger's own rule, which the steps below build
+on.  A record counts once, through its latest version.  Finding that version
+is the only step that has to see the whole ledger.  It is written so that no
+single key, neither a record with very many versions nor a version delivered
+very many times, ever sends its rows to one task:
 
 1. ``max(posted_at)`` per ``record_id`` over the whole ledger, reading two
    columns and aggregating map-side before the shuffle (a hot record is
    reduced to one partial maximum per task);
-2. ``distinct()`` of the (already filtered) wide rows, also map-side first,
-   so copies collapse inside every task before anything moves;
-3. a semi join of those rows to step 1 on ``(record_id, posted_at)``: the
-   versions of one record hash to different partitions, and only one
-   distinct row per version is left to move.
+2. one row per version: the (already filtered) wide rows are grouped on
+   ``(record_id, posted_at)`` with a map-side partial aggregate, so copies
+   collapse inside every task before anything moves, and the versions of one
+   record hash to different partitions;
+3. a semi join of those rows to step 1 on the same two columns, which reuses
+   the partitioning of step 2, so the wide rows are shuffled once.
 
 Filtering before step 2 is exact: a record survives only if its latest row
 passes the filter, so a revision that moves a record out of scope removes it.
@@ -28,6 +30,9 @@ from pyspark.sql import functions as F
 from catchrank import config
 
 
+VERSION_KEY = ("record_id", "posted_at")
+
+
 def latest_posting(ledger: DataFrame) -> DataFrame:
     """``record_id`` with the time of its latest version (as ``_rid``,
     ``_latest_at``, so it can be joined back to rows of the same ledger)."""
@@ -40,20 +45,26 @@ def _at_latest(rows: DataFrame, latest: DataFrame, how: str = "left_semi") -> Da
     return rows.join(latest, cond, how)
 
 
+def one_row_per_version(rows: DataFrame) -> DataFrame:
+    """Each version once, copies dropped by a map-side partial aggregate on
+    ``(record_id, posted_at)``; output hash-partitioned on those columns."""
+    others = [c for c in rows.columns if c not in VERSION_KEY]
+    return rows.groupBy(*VERSION_KEY).agg(*[F.first(c).alias(c) for c in others]).select(*rows.columns)
+
+
 def current_versions(ledger: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """The latest version of every record, each once.
 
     ``candidates`` are ledger rows already narrowed by row-level filters; only
     those that are their record's latest version are returned.
     """
-    rows = (ledger if candidates is None else candidates).distinct()
-    return _at_latest(rows, latest_posting(ledger))
+    rows = ledger if candidates is None else candidates
+    return _at_latest(one_row_per_version(rows), latest_posting(ledger))
 
 
 def distinct_versions(ledger: DataFrame, cols: list[str]) -> DataFrame:
-    """Each version of each record once (copies dropped map-side, before the
-    shuffle)."""
-    return ledger.select("record_id", "posted_at", *cols).distinct()
+    """Each version of each record once, with the given columns."""
+    return one_row_per_version(ledger.select(*VERSION_KEY, *cols))
 
 
 def ledger_latest_versions(ledger: DataFrame) -> DataFrame:

@@ -24,31 +24,44 @@ def test_extract_pushes_filters_and_prunes_columns(spark, small):
 
 
 def test_latest_version_drops_copies_before_moving_rows(spark, small):
-    """With nothing broadcast (the shape for a very large ledger), copies are
-    collapsed map-side before the wide rows are shuffled, and the join to the
-    latest posting is keyed on the record and its posting time, so neither a
-    hot record nor a hot group of copies lands in one task."""
+    """With the per-record table too large to broadcast (the shape for a very
+    large ledger; the allow-list is still broadcast by its size), copies are
+    collapsed map-side before the wide rows are shuffled, the rows move once,
+    on the record and its posting time, and the join to the latest posting
+    reuses that partitioning.  Neither a hot record nor a hot group of copies
+    lands in one task."""
     t = tables(spark, small)
+
+    def size(frame):
+        return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+    threshold = 2 * size(extract.allowlist_pairs(t.register()))
+    assert size(ledger.latest_posting(t.ledger())) > threshold
     before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(threshold))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(extract.extract_catch(t.ledger(), t.register()))
-        versions = _plan(ledger.ledger_latest_versions(t.ledger()))
+        plans = [_plan(extract.extract_catch(t.ledger(), t.register())),
+                 _plan(ledger.ledger_latest_versions(t.ledger()))]
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert re.search(r"SortMergeJoin \[record_id#\d+L, posted_at#\d+\], \[_rid#\d+L, _latest_at#\d+\], LeftSemi", plan)
-    shuffled = re.search(r"Exchange hashpartitioning\(record_id#\d+L, posted_at#\d+, \d+\).*\n[\s:|]*\+- \*\(\d+\) "
-                         r"HashAggregate\(keys=\[[^\]]*\], functions=\[\]", plan)
-    assert shuffled, plan
-    assert re.search(r"SortMergeJoin \[record_id#\d+L, posted_at#\d+\], \[_rid#\d+L, _latest_at#\d+\], Inner", versions)
-    lines = versions.splitlines()
-    for i, line in enumerate(lines):
-        if "Exchange hashpartitioning" in line:
-            # Every shuffle moves aggregated rows: distinct versions, or one
-            # partial count and maximum per record and task.
-            assert "HashAggregate" in lines[i + 1] or "Filter isnotnull(_latest_at" in lines[i + 1], versions
+    version_key = r"record_id#\d+L, posted_at#\d+"
+    for plan in plans:
+        assert re.search(rf"SortMergeJoin \[{version_key}\], \[_rid#\d+L, _latest_at#\d+\], (LeftSemi|Inner)", plan)
+        lines = plan.splitlines()
+        on_version = [i for i, line in enumerate(lines)
+                      if re.search(rf"Exchange hashpartitioning\({version_key}, \d+\)", line)]
+        # The wide rows move once, as one partial row per version and task
+        # (a second, two-column exchange may count the versions).
+        wide = [i for i in on_version if "partial_first" in lines[i + 1]]
+        assert len(wide) == 1, plan
+        assert re.search(rf"Aggregate\(keys?=\[{version_key}\], functions=\[partial_first", lines[wide[0] + 1]), plan
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" in line:
+                # Every shuffle moves aggregated rows: one row per version, or
+                # one partial maximum (and count) per record and task.
+                assert re.search(r"Aggregate|Filter isnotnull\(_latest_at", lines[i + 1]), plan
 
 
 def test_peak_catch_reads_only_needed_columns(spark, small):
