@@ -264,6 +264,28 @@ def top10_membership_count(rankings: DataFrame) -> DataFrame:
     )
 
 
+def consensus_priority(rankings: DataFrame) -> DataFrame:
+    """One priority order agreed over all weighting scenarios (a Borda count).
+
+    Per stock: the number of scenarios, the mean, best and worst rank, and
+    ``consensus_rank``, 1 for the lowest mean rank, ties to the earlier stock
+    key in byte order, a missing key first.  The spread between best and
+    worst rank shows how much a stock's priority rests on the weights chosen.
+    The ordering window spans all stocks; its input has one row per stock, so
+    it is register-sized, like the per-scenario ranking windows.
+    """
+    per_stock = rankings.groupBy(*K3).agg(
+        F.count(F.lit(1)).alias("n_scenarios"),
+        F.avg("final_ranks").alias("mean_rank"),
+        F.min("final_ranks").alias("best_rank"),
+        F.max("final_ranks").alias("worst_rank"),
+    )
+    order = Window.orderBy(F.col("mean_rank").asc(), *[F.col(k).asc_nulls_first() for k in K3])
+    return per_stock.select(*K3, "n_scenarios", "mean_rank", F.col("best_rank").cast("bigint"),
+                            F.col("worst_rank").cast("bigint"),
+                            F.row_number().over(order).cast("bigint").alias("consensus_rank"))
+
+
 def scenario_rank_agreement(rankings: DataFrame) -> DataFrame:
     """Spearman agreement and top-list overlap of every ordered scenario pair.
 

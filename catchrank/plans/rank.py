@@ -115,6 +115,12 @@ def scenario_tie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.scenario_tie_report(scoring.scenario_scores(_weighted(spark, tables_dir)))
 
 
+def consensus_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One priority list agreed over the weighting scenarios: each stock's
+    mean, best and worst rank, and its consensus rank by mean rank."""
+    return scoring.consensus_priority(_rankings(spark, tables_dir))
+
+
 def top10_membership_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stock: scenarios with it in the top ten, and its best rank."""
     return scoring.top10_membership_count(_rankings(spark, tables_dir))

@@ -88,6 +88,18 @@ SELECT {K3}, count(*) FILTER (WHERE top_stocks = 'Yes') AS n_top, min(final_rank
 FROM rankings GROUP BY {K3}
 """
 
+CONSENSUS_PRIORITY_SQL = f"""{_ALL},
+per_stock AS (
+    SELECT {K3}, count(*) AS n_scenarios, avg(final_ranks) AS mean_rank, min(final_ranks) AS best_rank,
+           max(final_ranks) AS worst_rank
+    FROM rankings GROUP BY {K3}
+)
+SELECT {K3}, n_scenarios, mean_rank, best_rank, worst_rank,
+       row_number() OVER (ORDER BY mean_rank, fmp_area ASC NULLS FIRST, species_name ASC NULLS FIRST,
+                          species_group_code ASC NULLS FIRST) AS consensus_rank
+FROM per_stock
+"""
+
 STOCK_SCENARIO_PROFILE_SQL = f"""{_ALL}
 SELECT {K3}, scenario, measure, value
 FROM (SELECT {K3}, scenario, CAST(tot_score AS DOUBLE) AS tot_score, CAST(final_ranks AS DOUBLE) AS final_ranks
@@ -116,6 +128,7 @@ REFERENCE = {
     "scenario_rank_agreement": SCENARIO_RANK_AGREEMENT_SQL,
     "scenario_tie_report": SCENARIO_TIE_REPORT_SQL,
     "top10_membership_count": TOP10_MEMBERSHIP_COUNT_SQL,
+    "consensus_priority": CONSENSUS_PRIORITY_SQL,
     "stock_scenario_profile": STOCK_SCENARIO_PROFILE_SQL,
     "ranking_report_partitions": RANKING_REPORT_PARTITIONS_SQL,
 }

@@ -299,3 +299,21 @@ def test_natural_joins_use_shared_columns_and_match_missing_keys(spark):
     assert on_area.where("area = 'GOA'").count() == 2
     with pytest.raises(ValueError):
         relational.natural_left_join(left.select("x"), right.select("y"))
+
+
+def test_consensus_priority_orders_by_mean_rank_with_key_ties(spark):
+    # Two stocks named B tie on mean rank 2.5; the one with a missing group
+    # comes first.  A leads on mean rank, C trails.
+    rows = [("GOA", "A", "G", "wt_1", 1), ("GOA", "A", "G", "wt_2", 1),
+            ("GOA", "B", "G", "wt_1", 2), ("GOA", "B", "G", "wt_2", 3),
+            ("GOA", "B", None, "wt_1", 3), ("GOA", "B", None, "wt_2", 2),
+            ("GOA", "C", "G", "wt_1", 4), ("GOA", "C", "G", "wt_2", 4)]
+    rankings = spark.createDataFrame(
+        [(*r[:4], None, r[4], "No") for r in rows],
+        "fmp_area string, species_name string, species_group_code string, scenario string, tot_score double, "
+        "final_ranks bigint, top_stocks string")
+    got = sorted(scoring.consensus_priority(rankings).collect(), key=lambda r: r["consensus_rank"])
+    assert [(r["species_name"], r["species_group_code"], r["consensus_rank"]) for r in got] == [
+        ("A", "G", 1), ("B", None, 2), ("B", "G", 3), ("C", "G", 4)]
+    b = got[2]
+    assert (b["n_scenarios"], b["mean_rank"], b["best_rank"], b["worst_rank"]) == (2, 2.5, 2, 3)
