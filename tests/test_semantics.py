@@ -41,6 +41,38 @@ def test_latest_version_and_copies(spark):
     assert len(got) == 1 and got[0]["catch_mt"] == 9.0
 
 
+def test_hot_record_and_hot_copies_match_a_direct_computation(spark):
+    # Record 1: one version delivered 400 times.  Record 2: 60 revisions, the
+    # latest moving it to another gear.  Record 3: revised out of the years,
+    # with copies of both versions.  Records 4..53: one version each, some
+    # discarded, one with an unknown weight.
+    t0 = datetime.datetime(2020, 1, 1)
+    rows = [{"record_id": 1, "weight_posted": 2.5}] * 400
+    rows += [{"record_id": 2, "posted_at": t0 + datetime.timedelta(days=i), "weight_posted": float(i),
+              "agency_gear_code": "HAL" if i == 59 else "TRW"} for i in range(60)]
+    rows += [{"record_id": 3, "weight_posted": 9.0}] * 3
+    rows += [{"record_id": 3, "posted_at": t0 + datetime.timedelta(days=1), "year": 2010}] * 3
+    rows += [{"record_id": 4 + i, "weight_posted": float(i), "retained_or_discarded": "D" if i % 3 else "R"}
+             for i in range(49)]
+    rows += [{"record_id": 53, "weight_posted": None, "agency_gear_code": "POT"}]
+    led = builders.ledger(spark, rows)
+    got = {(r["agency_gear_code"], r["retained_or_discarded"]): r["catch_mt"]
+           for r in extract.extract_catch(led, builders.register(spark, [{}])).collect()}
+
+    full = [{**builders.LEDGER_DEFAULTS, **r} for r in rows]
+    latest = {}
+    for r in full:
+        latest[r["record_id"]] = max(latest.get(r["record_id"], r["posted_at"]), r["posted_at"])
+    versions = {(r["record_id"], r["posted_at"]): r for r in full if r["posted_at"] == latest[r["record_id"]]}
+    weights = {}
+    for r in versions.values():
+        if 2014 <= r["year"] <= 2023:
+            weights.setdefault((r["agency_gear_code"], r["retained_or_discarded"]), []).append(r["weight_posted"])
+    want = {k: None if None in w else sum(w) for k, w in weights.items()}
+    assert got == want
+    assert want[("HAL", "R")] == 59.0 and want[("TRW", "R")] == 2.5 + sum(i for i in range(49) if i % 3 == 0)
+
+
 def test_allowlist_is_per_area_and_plain_equality(spark):
     led = builders.ledger(spark, [{"fmp_area": "GOA"}, {"fmp_area": "BSAI"}, {"agency_species_code": 999}])
     reg = builders.register(spark, [{"fmp_area": "GOA"}, {"fmp_area": "GOA"}])  # pair listed twice
