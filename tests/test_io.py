@@ -63,3 +63,30 @@ def test_lookup_scan_reads_csv_and_parquet_exports_by_name(spark, scratch):
         assert sorted(map(tuple, got.collect())) == want
     with pytest.raises(ValueError, match="lacks required columns"):
         lookup_scan(spark, f"{base}/register.parquet", wanted)
+
+
+def test_pushed_allow_list_filter_selects_what_the_semi_join_selects(spark, small):
+    from catchrank.operators.extract import allowlist_pairs, allowlist_semi_join
+    from catchrank.sources.jdbc import allowed_codes_predicate
+    from catchrank.sources.tables import Tables
+
+    t = Tables(spark, small)
+    allowed = {}
+    for row in allowlist_pairs(t.register()).collect():
+        if row["fmp_area"] is not None and row["agency_species_code"] is not None:
+            allowed.setdefault(row["fmp_area"], []).append(row["agency_species_code"])
+    cols = ["record_id", "posted_at", "fmp_area", "agency_species_code"]
+    pushed = t.ledger().where(allowed_codes_predicate("fmp_area", "agency_species_code", allowed)).select(*cols)
+    joined = allowlist_semi_join(t.ledger(), t.register()).select(*cols)
+    assert pushed.count() > 0
+    assert pushed.exceptAll(joined).count() == 0 and joined.exceptAll(pushed).count() == 0
+    assert t.ledger().where(allowed_codes_predicate("fmp_area", "agency_species_code", {})).count() == 0
+
+
+def test_partitioned_database_read_needs_its_bounds(spark):
+    from catchrank.sources.jdbc import jdbc_scan
+
+    # Rejected before any connection is opened; the address is made up.
+    with pytest.raises(ValueError, match="lower_bound"):
+        jdbc_scan(spark, "jdbc:postgresql://db.invalid/catch", "ledger", ["record_id"],
+                  partition_column="record_id", lower_bound=0, num_partitions=8)
