@@ -32,7 +32,7 @@ ODD = ["extract_catch", "summary_metrics", "priority_rankings", "sensitivity_run
        "caught_stocks_not_listed", "listed_stocks_without_catch", "orphan_limit_stocks", "summary_csv_report",
        "top10_leaderboard", "peak_catch_outside_group", "peak_catch_within_group", "stock_year_panel",
        "coverage_by_area_year", "late_posting_summary", "catch_incremental_merge", "scenario_tie_report",
-       "catch_trend_per_stock"]
+       "catch_trend_per_stock", "consensus_priority"]
 
 
 def test_every_reference_query_has_a_job():
