@@ -72,11 +72,12 @@ class IncrementalCatch:
         incoming = self._with_scope(current_versions(rows.select(*needed)))
         if self.table.latest_version() is None:
             # First merge: every incoming version is new, nothing to replace.
-            records = cut_lineage(incoming)
-            if records.isEmpty():
+            # Records and groups are written in one job straight from the
+            # incoming rows (both branches reuse one shuffle of the version
+            # step), so the ledger-sized record set is written once.
+            if rows.isEmpty():
                 return None
-            groups = catch_rollup(records.where("in_scope"))
-            return self._commit(records, groups)
+            return self._commit(incoming, catch_rollup(incoming.where("in_scope")))
         state = self._state()
         records = state.where(F.col("kind") == "record").select(*RECORD_COLUMNS)
         groups = state.where(F.col("kind") == "group").select(*K13, "catch_mt")
