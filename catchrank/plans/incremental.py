@@ -8,10 +8,14 @@ State is one versioned table with two kinds of rows:
 * ``group`` rows: the catch table itself, one row per record description.
 
 A merge finds the records whose incoming version is later than the stored
-one, recomputes only the record-description groups those records leave or
-join (exactly, from the stored current versions, so no floating-point
+one, recomputes the record-description groups those records leave or join
+(exactly, from the stored current versions, so no floating-point
 subtraction is involved), and commits records and groups together as one
-new version.  Merging rows that are not later than what is stored changes
+new version.  The touched groups are found with a broadcast semi join when
+their count is under ``broadcast_rows``; a larger set is never shuffled
+against the records on the description columns (one description can hold
+a large share of all records).  Instead every group is re-summed with a
+map-side partial aggregate, which is exact too.  Merging rows that are not later than what is stored changes
 nothing, so a batch can be merged again after a stop, and merging the
 whole ledger in any split equals the batch extract.
 """
@@ -44,8 +48,10 @@ class IncrementalCatch:
 
     def __init__(self, spark: SparkSession, root: str, register: DataFrame,
                  years: tuple[int, int] = config.EXTRACT_YEARS,
-                 areas: tuple[str, ...] = config.EXTRACT_AREAS):
+                 areas: tuple[str, ...] = config.EXTRACT_AREAS,
+                 broadcast_rows: int = config.SMALL_TABLE_ROWS):
         self.spark = spark
+        self.broadcast_rows = broadcast_rows
         self.table = VersionedTable(spark, root)
         self.register = register
         self.years = years
@@ -93,13 +99,17 @@ class IncrementalCatch:
         if winners.isEmpty():
             return None
         replaced = prior.join(winners.select("record_id"), "record_id", "left_semi")
-        touched = (replaced.where("in_scope").select(*K13)
-                   .unionByName(winners.where("in_scope").select(*K13)).distinct())
+        touched = cut_lineage(replaced.where("in_scope").select(*K13)
+                              .unionByName(winners.where("in_scope").select(*K13)).distinct())
 
         new_records = records.join(winners.select("record_id"), "record_id", "left_anti").unionByName(winners)
-        regrouped = catch_rollup(null_safe_join(new_records.where("in_scope"), touched, K13, "left_semi"))
-        new_groups = null_safe_join(groups, touched, K13, "left_anti").select(*K13, "catch_mt") \
-            .unionByName(regrouped)
+        if touched.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows:
+            small = F.broadcast(touched)
+            regrouped = catch_rollup(null_safe_join(new_records.where("in_scope"), small, K13, "left_semi"))
+            new_groups = null_safe_join(groups, small, K13, "left_anti").select(*K13, "catch_mt") \
+                .unionByName(regrouped)
+        else:
+            new_groups = catch_rollup(new_records.where("in_scope"))
 
         return self._commit(new_records, new_groups)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from catchrank.operators import extract
@@ -13,10 +14,13 @@ from catchrank.sources.tables import Tables
 from tests.compare import diff
 
 
-def test_merge_in_three_splits_equals_batch(spark, scratch, odd):
+@pytest.mark.parametrize("broadcast_rows", [100_000, 0])
+def test_merge_in_three_splits_equals_batch(spark, scratch, odd, broadcast_rows):
+    # 0 sends every merge down the path that re-sums all groups.
     t = Tables(spark, odd)
     ledger = t.ledger()
-    table = IncrementalCatch(spark, f"{scratch}/merge-{uuid.uuid4().hex}", t.register())
+    table = IncrementalCatch(spark, f"{scratch}/merge-{uuid.uuid4().hex}", t.register(),
+                             broadcast_rows=broadcast_rows)
     cuts = ["2016-01-01 00:00:00", "2021-06-01 00:00:00"]
     at = [F.to_timestamp_ntz(F.lit(c)) for c in cuts]
     parts = [ledger.where(F.col("posted_at") <= at[0]),
