@@ -286,27 +286,39 @@ def consensus_priority(rankings: DataFrame) -> DataFrame:
                             F.row_number().over(order).cast("bigint").alias("consensus_rank"))
 
 
-def scenario_rank_agreement(rankings: DataFrame) -> DataFrame:
+def scenario_rank_agreement(rankings: DataFrame, scenarios: tuple[str, ...] = config.SCENARIOS) -> DataFrame:
     """Spearman agreement and top-list overlap of every ordered scenario pair.
 
-    Pairs scenarios (configuration-sized), never stocks: each stock's rows
-    join to its own rows in the other scenarios.
+    No join: each stock becomes one row holding its rank and top-list flag
+    under every scenario (the scenarios are configuration), and one global
+    aggregate sums, for every ordered pair, the squared rank differences and
+    the stocks in both top lists.  A pair appears when some stock is ranked
+    under both scenarios; ``spearman`` uses the number of stocks ranked under
+    the first one.
     """
-    a = rankings.select(*K3, F.col("scenario").alias("scenario_a"), F.col("final_ranks").alias("_ra"),
-                        F.col("top_stocks").alias("_ta"))
-    b = rankings.select(*K3, F.col("scenario").alias("scenario_b"), F.col("final_ranks").alias("_rb"),
-                        F.col("top_stocks").alias("_tb"))
-    pairs = null_safe_join(a, b, K3, "inner").where(F.col("scenario_a") != F.col("scenario_b"))
-    n = rankings.groupBy("scenario").agg(F.count(F.lit(1)).alias("_n"))
-    agg = pairs.groupBy("scenario_a", "scenario_b").agg(
-        F.sum((F.col("_ra") - F.col("_rb")) * (F.col("_ra") - F.col("_rb"))).alias("_d2"),
-        F.count(F.when((F.col("_ta") == config.TOP_YES) & (F.col("_tb") == config.TOP_YES), F.lit(1)))
-        .alias("top10_overlap"),
+    wide = rankings.groupBy(*K3).agg(
+        *[F.max(F.when(F.col("scenario") == sc, F.col("final_ranks"))).alias(f"_r{i}")
+          for i, sc in enumerate(scenarios)],
+        *[F.max(F.when(F.col("scenario") == sc, F.col("top_stocks") == config.TOP_YES)).alias(f"_t{i}")
+          for i, sc in enumerate(scenarios)],
     )
-    agg = agg.join(F.broadcast(n.withColumnRenamed("scenario", "scenario_a")), "scenario_a")
-    nn = F.col("_n").cast("double")
-    spearman = F.when(F.col("_n") >= 2, 1 - 6 * F.col("_d2") / (nn * (nn * nn - 1)))
-    return agg.select("scenario_a", "scenario_b", spearman.alias("spearman"), "top10_overlap")
+    pairs = [(i, j) for i in range(len(scenarios)) for j in range(len(scenarios)) if i != j]
+    sums = []
+    for i, j in pairs:
+        diff = F.col(f"_r{i}") - F.col(f"_r{j}")
+        sums += [F.sum(diff * diff).alias(f"_d{i}_{j}"),
+                 F.count(diff).alias(f"_b{i}_{j}"),
+                 F.count(F.when(F.col(f"_t{i}") & F.col(f"_t{j}"), F.lit(1))).alias(f"_o{i}_{j}")]
+    totals = wide.agg(*sums, *[F.count(f"_r{i}").alias(f"_n{i}") for i in range(len(scenarios))])
+    rows = F.array(*[F.struct(F.lit(scenarios[i]).alias("scenario_a"), F.lit(scenarios[j]).alias("scenario_b"),
+                              F.col(f"_d{i}_{j}").alias("d2"), F.col(f"_b{i}_{j}").alias("both"),
+                              F.col(f"_o{i}_{j}").alias("top10_overlap"), F.col(f"_n{i}").alias("n"))
+                     for i, j in pairs])
+    long = totals.select(F.explode(rows).alias("p")).select("p.*").where(F.col("both") > 0)
+    nn = F.col("n").cast("double")
+    spearman = F.when(F.col("n") >= 2, 1 - 6 * F.col("d2") / (nn * (nn * nn - 1)))
+    return long.select("scenario_a", "scenario_b", spearman.alias("spearman"),
+                       F.col("top10_overlap").cast("bigint"))
 
 
 def stock_scenario_profile(rankings: DataFrame) -> DataFrame:

@@ -349,3 +349,26 @@ def test_consensus_priority_orders_by_mean_rank_with_key_ties(spark):
         ("A", "G", 1), ("B", None, 2), ("B", "G", 3), ("C", "G", 4)]
     b = got[2]
     assert (b["n_scenarios"], b["mean_rank"], b["best_rank"], b["worst_rank"]) == (2, 2.5, 2, 3)
+
+
+def test_rank_agreement_matches_a_direct_pairing(spark):
+    # Four stocks under three scenarios; stock D is not ranked under wt_3,
+    # and one stock has a missing group.
+    ranks = {"wt_1": {"A": 1, "B": 2, "C": 3, "D": 4},
+             "wt_2": {"A": 2, "B": 1, "C": 4, "D": 3},
+             "wt_3": {"A": 3, "B": 1, "C": 2}}
+    top = {"A", "B"}
+    rows = [("GOA", name, None if name == "C" else "G", sc, None, r, "Yes" if name in top and r <= 2 else "No")
+            for sc, by in ranks.items() for name, r in by.items()]
+    rankings = spark.createDataFrame(rows, "fmp_area string, species_name string, species_group_code string, "
+                                           "scenario string, tot_score double, final_ranks bigint, top_stocks string")
+    got = {(r["scenario_a"], r["scenario_b"]): r
+           for r in scoring.scenario_rank_agreement(rankings, ("wt_1", "wt_2", "wt_3", "wt_4")).collect()}
+    assert set(got) == {(a, b) for a in ranks for b in ranks if a != b}
+    for (a, b), row in got.items():
+        shared = set(ranks[a]) & set(ranks[b])
+        n = len(ranks[a])
+        d2 = sum((ranks[a][s] - ranks[b][s]) ** 2 for s in shared)
+        assert math.isclose(row["spearman"], 1 - 6 * d2 / (n * (n * n - 1)))
+        both_top = {s for s in shared if s in top and ranks[a][s] <= 2 and ranks[b][s] <= 2}
+        assert row["top10_overlap"] == len(both_top)
