@@ -57,12 +57,6 @@ class IncrementalCatch:
         self.years = years
         self.areas = areas
 
-    def _state(self) -> DataFrame:
-        state = self.table.read(STATE_SCHEMA)
-        if state is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return state
-
     def _with_scope(self, rows: DataFrame) -> DataFrame:
         listed = (allowlist_pairs(self.register)
                   .where(F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull())
@@ -76,7 +70,8 @@ class IncrementalCatch:
         """Merge ledger rows; returns the new version, or None if nothing changed."""
         needed = ["record_id", "posted_at", *K13, "weight_posted"]
         incoming = self._with_scope(current_versions(rows.select(*needed)))
-        if self.table.latest_version() is None:
+        latest = self.table.latest_version()
+        if latest is None:
             # First merge: every incoming version is new, nothing to replace.
             # Records and groups are written in one job straight from the
             # incoming rows (both branches reuse one shuffle of the version
@@ -84,7 +79,7 @@ class IncrementalCatch:
             if rows.isEmpty():
                 return None
             return self._commit(incoming, catch_rollup(incoming.where("in_scope")))
-        state = self._state()
+        state = self.table.read_committed(latest, STATE_SCHEMA)
         records = state.where(F.col("kind") == "record").select(*RECORD_COLUMNS)
         groups = state.where(F.col("kind") == "group").select(*K13, "catch_mt")
 

@@ -174,6 +174,11 @@ class VersionedTable:
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         return (row[0]["version"], row[0]["folder"]) if row else None
 
+    def read_committed(self, latest: tuple[int, str], schema: StructType | None = None) -> DataFrame:
+        """Read the version ``latest`` (as returned by :meth:`latest_version`)
+        without reading the commit log again."""
+        return read_table(self.spark, f"{self.root}/{latest[1]}", schema)
+
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame | None:
         if version is None:
             latest = self.latest_version()
