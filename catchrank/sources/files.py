@@ -30,12 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
     Read from the session; only a local session without one gets its own
     temporary folder.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    base = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="catchrank-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
