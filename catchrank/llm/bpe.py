@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words remembered by a task before it starts anew.
-MEMORY = 500_000
+#: Pieces of text remembered by a task before it starts anew.
+MEMORY = 1_200_000
+
+
+#: Control characters that Python takes for white space and the tokenizer doesn't.
+_SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -54,13 +60,15 @@ class WordEncoder:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.normalise = Tokenizer.from_str(text).normalizer.normalize_str
         self.words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = _byte_letters()
+        self.translation = _byte_letters()
+        # A word ends with a line feed, which stands for the word-end mark.
         self.endings = ahocorasick.Automaton()
         for token in self.ids:
-            ends = token.endswith(self.end)
-            self.endings.add_word(token.removesuffix(self.end) + "\n" * ends, (token, len(token.removesuffix(self.end))))
+            letters = token.removesuffix(self.end) + "\n" if token.endswith(self.end) else token
+            self.endings.add_word(letters, (token, len(letters)))
         self.endings.make_automaton()
-        self.memory: dict[str, tuple[bytes, str]] = {}
+        self.borders: dict[tuple[str, str], bool] = {}
+        self.memory: dict[str, bytes] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging by rank leaves the border between two tokens.
@@ -68,6 +76,15 @@ class WordEncoder:
         Goes back in time over the pieces that touched at the border.  They would
         have merged if their own rank came before the merge that took one of them elsewhere.
         """
+        pair = left, right
+        if pair in self.borders:
+            return self.borders[pair]
+        if len(self.borders) >= MEMORY:
+            self.borders.clear()
+        self.borders[pair] = apart = self._compare(left, right)
+        return apart
+
+    def _compare(self, left: str, right: str) -> bool:
         left_until = right_until = len(self.ranks)
         while True:
             rank = self.ranks.get((left, right))
@@ -83,33 +100,48 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> list[str]:
         """The tokens of one word."""
-        letters = "".join([self.letters[b] for b in word.encode()])
-        last: list[tuple[str, int] | None] = [None] * (len(letters) + 2)
-        for at, (token, length) in sorted(self.endings.iter(letters + "\n"), key=lambda m: (m[0], -m[1][1])):
-            start = (at if at == len(letters) else at + 1) - length
-            if last[at + 1] is None and (not start or last[start] and self._stay_apart(last[start][0], token)):
-                last[at + 1] = token, start
-        out, at = [], len(letters) + 1
+        letters = word.encode().decode("latin-1").translate(self.translation) + "\n"
+        last: list[tuple[str, int] | None] = [None] * (len(letters) + 1)
+        for at, (token, length) in self.endings.iter(letters):  # at each position the longest first
+            if last[at + 1] is None:
+                start = at + 1 - length
+                if not start or last[start] and self._stay_apart(last[start][0], token):
+                    last[at + 1] = token, start
+        out, at = [], len(letters)
         while at:
             token, at = last[at]
             out.append(token)
         return out[::-1]
 
-    def _remember(self, word: str) -> tuple[bytes, str]:
-        if len(self.memory) >= MEMORY:
-            self.memory.clear()
-        tokens = self.encode_word(word)
-        self.memory[word] = known = (np.array([self.ids[t] for t in tokens], "<u4").tobytes(), " ".join(tokens))
-        return known
+    def _remember(self, piece: str) -> bytes:
+        words = self.words.findall(piece)
+        if words == [piece]:
+            packed = array("I", [self.ids[token] for token in self.encode_word(piece)]).tobytes()
+        else:
+            packed = b"".join([self._remember(w) if (ids := self.memory.get(w)) is None else ids for w in words])
+        if len(piece) < 100:
+            if len(self.memory) >= MEMORY:
+                self.memory.clear()
+            self.memory[piece] = packed
+        return packed
+
+    def _lower(self, text: str) -> str:
+        """The file's normal form but for white space.  Python lowers a final sigma in another way."""
+        return self.normalise(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
 
     def encode(self, text: str) -> bytes:
-        """Ids as packed little-endian 32-bit numbers."""
+        """Ids as packed little-endian 32-bit numbers.
+
+        Words never reach over white space, so text is looked up by the pieces between it.
+        """
         known, out = self.memory.get, []
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
                 out.append(np.array([self.special[part]], "<u4").tobytes())
-            elif part:
-                out += [(known(w) or self._remember(w))[0] for w in self.words.findall(self.normalise(part))]
+                continue
+            part = self._lower(part)
+            pieces = [part] if _SEPARATORS.search(part) else part.split()
+            out += [self._remember(p) if (ids := known(p)) is None else ids for p in pieces]
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
