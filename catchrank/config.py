@@ -105,9 +105,6 @@ TOP_K = 10
 TOP_YES = "Yes"
 TOP_NO = "No"
 
-# Scores closer than this are treated as tied (by rounding to this many
-# decimal places), so that summation order cannot swap ranks.
-TIE_DIGITS = 9
-
-# Largest configuration-sized table (rows) the library broadcasts or collects.
-SMALL_TABLE_ROWS = 100_000
+# Scores that differ by no more than this are tied, so that summation order
+# cannot swap ranks.
+TIE_GAP = 1e-9

@@ -24,7 +24,7 @@ passes the filter, so a revision that moves a record out of scope removes it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchrank import config
@@ -39,10 +39,10 @@ def latest_posting(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(F.col("record_id").alias("_rid")).agg(F.max("posted_at").alias("_latest_at"))
 
 
-def _at_latest(rows: DataFrame, latest: DataFrame, how: str = "left_semi") -> DataFrame:
+def _at_latest(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Rows whose ``(record_id, posted_at)`` is a record's latest version."""
     cond = (F.col("record_id") == F.col("_rid")) & (F.col("posted_at") == F.col("_latest_at"))
-    return rows.join(latest, cond, how)
+    return rows.join(latest, cond, "left_semi")
 
 
 def one_row_per_version(rows: DataFrame) -> DataFrame:
@@ -62,20 +62,28 @@ def current_versions(ledger: DataFrame, candidates: DataFrame | None = None) ->
     return _at_latest(one_row_per_version(rows), latest_posting(ledger))
 
 
-def distinct_versions(ledger: DataFrame, cols: list[str]) -> DataFrame:
-    """Each version of each record once, with the given columns."""
-    return one_row_per_version(ledger.select(*VERSION_KEY, *cols))
+def latest_rows(ledger: DataFrame, cols: list[str]) -> DataFrame:
+    """The latest version of every record, from one pass over the ledger.
+
+    For jobs that no row filter narrows.  Each task first reduces its rows to
+    one per record, so a record with very many versions costs little.
+    """
+    latest = ledger.groupBy("record_id").agg(F.max(F.struct("posted_at", *cols)).alias("_latest"))
+    return latest.select("record_id", "_latest.*")
+
+
+def _versions(ledger: DataFrame, cols: list[str]) -> DataFrame:
+    """Per record: number of distinct versions, and its first and latest one."""
+    version = F.struct("posted_at", *cols)
+    return (one_row_per_version(ledger.select(*VERSION_KEY, *cols)).groupBy("record_id")
+            .agg(F.count(F.lit(1)).alias("n_versions"), F.min(version).alias("_first"), F.max(version).alias("_latest")))
 
 
 def ledger_latest_versions(ledger: DataFrame) -> DataFrame:
     """One row per record: its latest posting, weight and disposition, and
     the number of distinct versions (copies once)."""
-    versions = distinct_versions(ledger, ["weight_posted", "retained_or_discarded"])
-    span = versions.groupBy(F.col("record_id").alias("_rid")).agg(F.count(F.lit(1)).alias("n_versions"),
-                                                                   F.max("posted_at").alias("_latest_at"))
-    latest = _at_latest(versions, span, "inner")
-    return latest.select("record_id", "posted_at", F.col("n_versions").cast("bigint"),
-                         "weight_posted", "retained_or_discarded")
+    return _versions(ledger, ["weight_posted", "retained_or_discarded"]).select(
+        "record_id", "_latest.posted_at", "n_versions", "_latest.weight_posted", "_latest.retained_or_discarded")
 
 
 def ledger_duplicate_copies(ledger: DataFrame) -> DataFrame:
@@ -103,12 +111,16 @@ def validation_failures(ledger: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _booked_twice(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose keys occur on two rows or more; ``counts`` is already aggregated, so it is small."""
+    return (counts.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+            .where(F.col("_n") >= 2).drop("_n"))
+
+
 def species_name_variants(ledger: DataFrame) -> DataFrame:
     """Spellings of each species code that has two or more, with row counts."""
     spellings = ledger.groupBy("agency_species_code", "species_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    multi = (spellings.groupBy("agency_species_code").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= 2).select("agency_species_code"))
-    return spellings.join(multi, "agency_species_code", "left_semi")
+    return _booked_twice(spellings, ["agency_species_code"])
 
 
 def species_group_variants(current: DataFrame) -> DataFrame:
@@ -117,9 +129,8 @@ def species_group_variants(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum("weight_posted"), F.lit(0.0)).alias("weight"),
     )
-    multi = (per_group.groupBy("fmp_area", "agency_species_code").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= 2).drop("_n"))
-    return per_group.join(multi, ["fmp_area", "agency_species_code"], "left_semi")
+    return _booked_twice(per_group, ["fmp_area", "agency_species_code"]).select(
+        "fmp_area", "agency_species_code", "species_group_code", "n_rows", "weight")
 
 
 def _weight_of(disposition: str) -> Column:
@@ -159,21 +170,8 @@ def revision_impact(ledger: DataFrame) -> DataFrame:
     A revised record has two or more distinct versions; each of its two
     versions counts under its own year, stock and weight.
     """
-    versions = distinct_versions(ledger, ["weight_posted", "year", *config.STOCK_CODE])
-    span = (versions.groupBy(F.col("record_id").alias("_rid"))
-            .agg(F.min("posted_at").alias("_first_at"), F.max("posted_at").alias("_last_at"),
-                 F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= 2))
-    # Two equi-joins on (record_id, posting time), so the versions of a
-    # heavily revised record spread over partitions.  When the first and last
-    # times coincide, the rows count as first only.
-    rid = F.col("record_id") == F.col("_rid")
-    first = (versions.join(span, rid & (F.col("posted_at") == F.col("_first_at")), "left_semi")
-             .withColumn("_is_first", F.lit(True)))
-    last = (versions.join(span.where(F.col("_last_at") > F.col("_first_at")),
-                          rid & (F.col("posted_at") == F.col("_last_at")), "left_semi")
-            .withColumn("_is_first", F.lit(False)))
-    ends = first.unionByName(last)
+    revised = _versions(ledger, ["weight_posted", "year", *config.STOCK_CODE]).where(F.col("n_versions") >= 2)
+    ends = revised.select(F.posexplode(F.array("_first", "_latest"))).select((F.col("pos") == 0).alias("_is_first"), "col.*")
     keys = [*config.STOCK_CODE, "year"]
     return ends.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("_is_first"), F.col("weight_posted"))), F.lit(0.0)).alias("first_mt"),

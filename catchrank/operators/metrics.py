@@ -166,8 +166,9 @@ def annual_limit_utilization(limits: DataFrame, annual_catch: DataFrame) -> Data
 
 def limit_utilization(limits: DataFrame, annual_catch: DataFrame, cap: float = 1.0) -> DataFrame:
     """Mean over limit years of catch over the species limit, capped after
-    averaging; NULL if any year's ratio is."""
+    averaging; NULL if any year's ratio is.  A missing catch total counts as 0."""
     yearly = annual_limit_utilization(limits, annual_catch)
+    yearly = yearly.withColumn("cp_ofl", ratio(F.coalesce("c_mt", F.lit(0.0)), F.col("sub_ofl")))
     return (yearly.groupBy(*K3).agg(strict_avg("cp_ofl").alias("_mean"))
             .select(*K3, cap_value("_mean", cap).alias("mean_cp_ofl")))
 
@@ -283,7 +284,7 @@ def summary_metrics(catch: DataFrame, limits: DataFrame, register: DataFrame) ->
     measures = natural_left_join(measures, limit_share(limits), K3)
     measures = natural_left_join(measures, limit_utilization(limits, annual), K3)
     measures = natural_left_join(measures, observed_share_stats(cells), K3)
-    attributes = register.select(*K4, *REGISTER_ATTRIBUTES).distinct()
+    attributes = register.distinct().select(*K4, *REGISTER_ATTRIBUTES)
     out = natural_full_join(measures, attributes, K4)
     return out.select(
         *K4, "mean_drate", "cv_drate", "mean_ntrip", "cv_ntrip", "max_ntrip", "min_ntrip",

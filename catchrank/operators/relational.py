@@ -20,14 +20,25 @@ from catchrank import config
 def clean_names(df: DataFrame) -> DataFrame:
     """Column names in unique lower snake_case (``Metric`` -> ``metric``,
     ``T6 HCR-data`` -> ``t6_hcr_data``); a repeated name gets ``_2``, ``_3``."""
-    seen: dict[str, int] = {}
     names = []
     for name in df.columns:
         snake = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
-        snake = re.sub(r"[^0-9a-zA-Z]+", "_", snake).strip("_").lower() or "x"
-        seen[snake] = seen.get(snake, 0) + 1
-        names.append(snake if seen[snake] == 1 else f"{snake}_{seen[snake]}")
-    return df.toDF(*names)
+        names.append(re.sub(r"[^0-9a-zA-Z]+", "_", snake).strip("_").lower() or "x")
+    return df.toDF(*unique_names(names))
+
+
+def unique_names(names: list[str]) -> list[str]:
+    """The names, with ``_2``, ``_3`` after those taken already; case makes no difference."""
+    used, given, out = {n.lower() for n in names}, set(), []
+    for name in names:
+        n, unique = 1, name
+        while unique.lower() in (given if n == 1 else used):
+            n += 1
+            unique = f"{name}_{n}"
+        given.add(unique.lower())
+        used.add(unique.lower())
+        out.append(unique)
+    return out
 
 
 def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
@@ -42,14 +53,6 @@ def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str
     return df
 
 
-def collect_bounded(df: DataFrame, max_rows: int = config.SMALL_TABLE_ROWS) -> list:
-    """Collect a configuration-sized table, refusing anything larger."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows of configuration data")
-    return rows
-
-
 def filter_period_area(df: DataFrame, first: int, last: int, areas: str | tuple[str, ...] | list[str],
                        year: str = "year", area: str = "fmp_area") -> DataFrame:
     """Inclusive year range and area equality; NULL never passes."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catchrank import config
 from catchrank.functions import encode_flag, fill_missing, ratio, stock_label, strict_sum
 from catchrank.functions.expressions import scale_by_constant
-from catchrank.operators.relational import collect_bounded, null_safe_join
+from catchrank.operators.relational import null_safe_join
 
 K3 = list(config.STOCK)
 K4 = list(config.STOCK_CODE)
@@ -74,36 +74,30 @@ def weight_problems(weights: DataFrame, sweep: DataFrame | None = None,
     return unknown.unionByName(not_swept)
 
 
-def check_weights(weights: DataFrame) -> list:
+def check_weights(weights: DataFrame) -> None:
     """Reject a weight table the scoring cannot use.
 
     Every metric must be known; an active quantitative weight must name a
     quantitative metric and an active qualitative weight a yes/no attribute.
-    Returns the rows (configuration-sized, collected on the driver).
     """
-    rows = collect_bounded(weights.select("metric", "type", config.ACTIVE_SCENARIO))
-    unknown = sorted({str(r["metric"]) for r in rows if r["metric"] not in config.KNOWN_METRICS})
-    if unknown:
-        raise WeightConfigError(f"unknown metrics in the weight table: {', '.join(unknown)}")
-    bad = sorted({r["metric"] for r in rows if r[config.ACTIVE_SCENARIO] == 1
-                  and not ((r["type"] == config.QUANTITATIVE and r["metric"] in config.QUANTITATIVE_METRICS)
-                           or (r["type"] == config.QUALITATIVE and r["metric"] in config.FLAGS))})
-    if bad:
-        raise WeightConfigError(f"weights for metrics without values: {', '.join(bad)}")
-    return rows
+    _reject(weight_problems(weights))
+    metric, kind = F.col("metric"), F.col("type")
+    usable = ((kind == config.QUANTITATIVE) & metric.isin(*config.QUANTITATIVE_METRICS)
+              | (kind == config.QUALITATIVE) & metric.isin(*config.FLAGS))
+    _reject(active_weights(weights).where(~F.coalesce(usable, F.lit(False)))
+            .select(F.lit("metric_weights").alias("source"), "metric", F.lit("no values").alias("problem")))
 
 
 def check_sweep(weights: DataFrame, sweep: DataFrame, lookup: DataFrame | None = None) -> None:
-    """Reject sweep metrics unknown to the weight table (or to the library)."""
-    names = {r["metric"] for r in collect_bounded(weights.select("metric"))}
-    swept = [c for c in sweep.columns if c != "scenario"]
-    unknown = sorted(m for m in swept if m not in names or m not in config.KNOWN_METRICS)
-    if lookup is not None:
-        varied = {r["varied_metric"] for r in collect_bounded(
-            lookup.where(F.col("varied_metric").isNotNull()).select("varied_metric").distinct())}
-        unknown += sorted(m for m in varied if m not in config.KNOWN_METRICS and m not in unknown)
-    if unknown:
-        raise WeightConfigError(f"unknown sweep metrics: {', '.join(unknown)}")
+    """Reject sweep tables with metrics that are unknown or not switched on."""
+    _reject(weight_problems(weights, sweep, lookup))
+
+
+def _reject(problems: DataFrame) -> None:
+    """Fail with the first few problems, if there are any."""
+    found = problems.orderBy("source", "metric").limit(20).collect()
+    if found:
+        raise WeightConfigError("; ".join(f"{r['source']}: {r['metric']} ({r['problem']})" for r in found))
 
 
 # Metric values -------------------------------------------------------------
@@ -180,25 +174,36 @@ def scenario_scores(weighted: DataFrame) -> DataFrame:
     return weighted.groupBy(*K3, "scenario").agg(strict_sum("weighted").alias("tot_score"))
 
 
-def _tie_score(column: str = "tot_score"):
-    return F.round(F.col(column), config.TIE_DIGITS)
+def tie_groups(scores: DataFrame, column: str = "tot_score") -> DataFrame:
+    """Add ``_tie``: the number of the score's tie group in its scenario, 0 for the highest.
+
+    A new group begins where a score lies more than ``TIE_GAP`` below the one
+    before it.  Missing scores have no group.
+    """
+    score = F.col(column)
+    order = Window.partitionBy("scenario").orderBy(score.desc_nulls_last())
+    before = F.lag(score).over(order)
+    opens = F.coalesce((before != score) & (before - score > config.TIE_GAP), F.lit(False)).cast("long")
+    marked = scores.withColumn("_opens", opens)
+    group = F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return marked.withColumn("_tie", F.when(score.isNotNull(), group)).drop("_opens")
 
 
 def scenario_ranks(scores: DataFrame, nulls: str = "first") -> DataFrame:
     """Rank 1..N per scenario, highest score first.
 
-    Scores equal to ``TIE_DIGITS`` decimals tie, and of tied stocks the later
+    Scores within ``TIE_GAP`` of the next one tie, and of tied stocks the later
     in ascending byte order of the stock key ranks higher.  A missing score
     ranks first (``nulls='first'``) or last (``nulls='last'``).  Each
     scenario is ranked in one task over one row per stock.
     """
     if nulls not in ("first", "last"):
         raise ValueError("nulls must be 'first' or 'last'")
-    score = _tie_score()
-    order = [score.desc_nulls_first() if nulls == "first" else score.desc_nulls_last()]
+    tie = F.col("_tie")
+    order = [tie.asc_nulls_first() if nulls == "first" else tie.asc_nulls_last()]
     order += [F.col(k).desc_nulls_first() for k in K3]
     window = Window.partitionBy("scenario").orderBy(*order)
-    return scores.select(*K3, "scenario", "tot_score",
+    return tie_groups(scores).select(*K3, "scenario", "tot_score",
                          F.row_number().over(window).cast("bigint").alias("final_ranks"))
 
 
@@ -248,8 +253,7 @@ def score_contributions(weighted: DataFrame) -> DataFrame:
 
 def scenario_tie_report(scores: DataFrame) -> DataFrame:
     """Stocks whose score ties another's in the same scenario."""
-    tied = (scores.where(F.col("tot_score").isNotNull())
-            .withColumn("_tie", _tie_score()))
+    tied = tie_groups(scores.where(F.col("tot_score").isNotNull()))
     groups = (tied.groupBy("scenario", "_tie").agg(F.count(F.lit(1)).alias("n_tied"))
               .where(F.col("n_tied") >= 2))
     return (tied.join(groups, ["scenario", "_tie"])

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from catchrank import config
 from catchrank.functions import stock_label, strict_avg, strict_sum
-from catchrank.operators.relational import collect_bounded
+from catchrank.operators.relational import unique_names
+from catchrank.operators.scoring import tie_groups
 
 
 def baseline_values(weighted: DataFrame, scenario: str = config.ACTIVE_SCENARIO) -> DataFrame:
@@ -37,22 +38,26 @@ def sweep_scores(baseline: DataFrame, sweep: DataFrame) -> DataFrame:
     NULL if a term is NULL or a swept metric has no base value for the label
     (fewer matched terms than the vector has metrics).
     """
-    n_metrics = len([c for c in sweep.columns if c != "scenario"])
-    long = sweep_long(sweep)
-    terms = baseline.join(long, "metric").withColumn("_term", F.col("base_val") * F.col("weighting"))
-    return (terms.groupBy("name", "scenario")
-            .agg(strict_sum("_term").alias("_sum"), F.count(F.lit(1)).alias("_matched"))
-            .select("name", "scenario",
-                    F.when(F.col("_matched") == n_metrics, F.col("_sum")).alias("scen_value")))
+    metrics = [c for c in sweep.columns if c != "scenario"]
+    # One sweep row per scenario, held as one array: every label meets every
+    # scenario, also a label without any of the swept metrics.
+    vectors = sweep.agg(F.collect_list(F.struct("scenario", *metrics)).alias("v")).scalar()
+    terms = baseline.where(F.col("metric").isNotNull()).withColumn("_vectors", vectors) \
+        .select("name", "metric", "base_val", F.explode("_vectors").alias("_v"))
+    swept = F.col("metric").isin(*metrics)
+    weight = F.coalesce(*[F.when(F.col("metric") == m, F.col("_v")[m]) for m in metrics])
+    return (terms.select("name", F.col("_v.scenario").alias("scenario"), swept.alias("_swept"),
+                         F.when(swept, F.col("base_val") * weight).otherwise(0.0).alias("_term"))
+            .groupBy("name", "scenario").agg(strict_sum("_term").alias("_sum"), F.count_if("_swept").alias("_matched"))
+            .select("name", "scenario", F.when(F.col("_matched") == len(metrics), F.col("_sum")).alias("scen_value")))
 
 
 def sweep_ranks(scores: DataFrame) -> DataFrame:
-    """Rank 1..N per sweep scenario: higher first, NULL last, ties (to
-    ``TIE_DIGITS`` decimals) to the label earlier in byte order."""
-    window = Window.partitionBy("scenario").orderBy(
-        F.round("scen_value", config.TIE_DIGITS).desc_nulls_last(), F.col("name").asc())
-    return scores.select("name", "scenario", "scen_value",
-                         F.row_number().over(window).cast("bigint").alias("rank"))
+    """Rank 1..N per sweep scenario: higher first, NULL last, ties (scores within
+    ``TIE_GAP`` of the next one) to the label earlier in byte order."""
+    window = Window.partitionBy("scenario").orderBy(F.col("_tie").asc_nulls_last(), F.col("name").asc())
+    return tie_groups(scores, "scen_value").select("name", "scenario", "scen_value",
+                                                   F.row_number().over(window).cast("bigint").alias("rank"))
 
 
 def rank_shift(ranks: DataFrame, lookup: DataFrame, base: str = config.BASE_SCENARIO) -> DataFrame:
@@ -91,12 +96,11 @@ def sensitivity_by_stock(shifts: DataFrame, labels: list[str] | None = None) ->
 def max_rank_shift_per_stock(shifts: DataFrame) -> DataFrame:
     """Largest absolute rank change per label and the metric that caused it
     (the smallest in byte order when several did)."""
-    moved = shifts.withColumn("_abs", F.abs("rank_diff"))
-    largest = moved.groupBy("name").agg(F.max("_abs").alias("max_abs_shift"))
-    worst = (moved.join(largest, "name").where(F.col("_abs") == F.col("max_abs_shift"))
-             .groupBy("name", "max_abs_shift").agg(F.min("varied_metric").alias("worst_metric")))
-    return largest.join(worst, ["name", "max_abs_shift"], "left").select(
-        "name", F.col("max_abs_shift").cast("bigint"), "worst_metric")
+    moved = F.abs("rank_diff")
+    worst = F.min(F.when(moved.isNotNull(), F.struct((-moved).alias("shift"), F.col("varied_metric").isNull().alias("none"),
+                                                     F.col("varied_metric").alias("metric"))))
+    return shifts.groupBy("name").agg(F.max(moved).cast("bigint").alias("max_abs_shift"), worst.alias("_worst")) \
+        .select("name", "max_abs_shift", F.col("_worst.metric").alias("worst_metric"))
 
 
 def sweep_rank_stability(shifts: DataFrame) -> DataFrame:
@@ -109,13 +113,14 @@ def sweep_rank_stability(shifts: DataFrame) -> DataFrame:
     )
 
 
-def metric_matrix(baseline: DataFrame, max_labels: int = 10_000) -> DataFrame:
+def metric_matrix(baseline: DataFrame) -> DataFrame:
     """Report: one row per metric, one column per stock label of base values.
 
-    The label list becomes the column list, so it is collected (bounded by
-    ``max_labels``); this is a report over a bounded stock list, never an
-    input to scoring.
+    The labels become the column names, so they are collected; there is one for each listed
+    or caught stock.  Spark compares column names without case, so a label that another
+    one equals but for case gets a number.
     """
-    labels = sorted(r["name"] for r in collect_bounded(baseline.select("name").distinct(), max_labels))
-    cols = [F.max(F.when(F.col("name") == label, F.col("base_val"))).alias(label) for label in labels]
+    labels = sorted(r["name"] for r in baseline.select("name").distinct().collect())
+    cols = [F.max(F.when(F.col("name") == label, F.col("base_val"))).alias(column)
+            for label, column in zip(labels, unique_names(["metric", *labels])[1:])]
     return baseline.groupBy("metric").agg(*cols) if cols else baseline.select("metric").distinct()

@@ -23,5 +23,6 @@ def summary_of(t: Tables) -> DataFrame:
     return metrics.summary_metrics(catch_of(t), t.limits(), t.register())
 
 
-def output_path(spark: SparkSession, job: str, table: str, out_dir: str | None = None) -> str:
-    return f"{job_dir(spark, job, out_dir)}/{table}"
+def output_path(spark: SparkSession, tables_dir: str, job: str, table: str, out_dir: str | None = None) -> str:
+    """Where a job writes a table: in ``out_dir``, or in a folder kept for this job and its input folder."""
+    return f"{job_dir(spark, job, tables_dir, out_dir)}/{table}"

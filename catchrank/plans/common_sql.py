@@ -118,7 +118,7 @@ util_rows AS (
       ON {same(K3 + ', year', 'l', 'y')}
 ),
 util AS (
-    SELECT {K3}, {ratio('c_mt', 'sub_ofl')} AS cp_ofl FROM util_rows
+    SELECT {K3}, {ratio('coalesce(c_mt, 0)', 'sub_ofl')} AS cp_ofl FROM util_rows
 ),
 cpofl AS (
     SELECT {K3}, CASE WHEN m > 1 THEN 1.0 ELSE m END AS mean_cp_ofl
@@ -138,7 +138,7 @@ measures AS (
     LEFT JOIN cpofl c ON {same(K3, 'd', 'c')}
     LEFT JOIN obs o ON {same(K3, 'd', 'o')}
 ),
-attrs AS (SELECT DISTINCT {K4}, cycle_yrs, psa_new, {FLAGS} FROM species_register),
+attrs AS (SELECT {K4}, cycle_yrs, psa_new, {FLAGS} FROM (SELECT DISTINCT * FROM species_register)),
 summary AS (
     SELECT coalesce(m.fmp_area, a.fmp_area) AS fmp_area,
            coalesce(m.agency_species_code, a.agency_species_code) AS agency_species_code,

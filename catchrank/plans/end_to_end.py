@@ -26,10 +26,10 @@ def prioritization_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str
     t = tables(spark, tables_dir)
     job = "prioritization_end_to_end"
     catch = write_and_read(extract.extract_catch(t.ledger(), t.register()),
-                           output_path(spark, job, "catch", out_dir))
+                           output_path(spark, tables_dir, job, "catch", out_dir))
     summary = write_and_read(metrics.summary_metrics(catch, t.limits(), t.register()),
-                             output_path(spark, job, "summary", out_dir))
+                             output_path(spark, tables_dir, job, "summary", out_dir))
     rankings = write_and_read(scoring.priority_rankings(summary, t.weights(), k),
-                              output_path(spark, job, "rankings", out_dir))
-    write_and_read(scoring.leaderboard(rankings, k=k), output_path(spark, job, "leaderboard", out_dir))
+                              output_path(spark, tables_dir, job, "rankings", out_dir))
+    write_and_read(scoring.leaderboard(rankings, k=k), output_path(spark, tables_dir, job, "leaderboard", out_dir))
     return rankings

@@ -19,7 +19,7 @@ def extract_catch(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Build the catch table from the ledger (read with its declared schema)
     and write it, overwriting; returns the table as written."""
     catch = catch_of(tables(spark, tables_dir))
-    return write_and_read(catch, output_path(spark, "extract_catch", "catch", out_dir))
+    return write_and_read(catch, output_path(spark, tables_dir, "extract_catch", "catch", out_dir))
 
 
 def catch_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def catch_incremental_merge(spark: SparkSession, tables_dir: str, cutoff: str =
     its table in a folder of its own.
     """
     t = tables(spark, tables_dir)
-    root = output_path(spark, "catch_incremental_merge", f"catch-{uuid.uuid4().hex}", out_dir)
+    root = output_path(spark, tables_dir, "catch_incremental_merge", f"catch-{uuid.uuid4().hex}", out_dir)
     table = IncrementalCatch(spark, root, t.register())
     at = F.to_timestamp_ntz(F.lit(cutoff))
     table.merge(t.ledger().where(F.col("posted_at") <= at))

@@ -1,46 +1,45 @@
 """A catch table kept current by merging newly posted ledger rows.
 
-State is one versioned table with two kinds of rows:
-
-* ``record`` rows: the current version of every record seen so far, with a
-  flag telling whether it falls inside the extract (years, areas,
-  allow-list);
-* ``group`` rows: the catch table itself, one row per record description.
-
-A merge finds the records whose incoming version is later than the stored
-one, recomputes the record-description groups those records leave or join
-(exactly, from the stored current versions, so no floating-point
-subtraction is involved), and commits records and groups together as one
-new version.  The touched groups are found with a broadcast semi join when
-their count is under ``broadcast_rows``; a larger set is never shuffled
-against the records on the description columns (one description can hold
-a large share of all records).  Instead every group is re-summed with a
-map-side partial aggregate, which is exact too.  Merging rows that are not later than what is stored changes
-nothing, so a batch can be merged again after a stop, and merging the
-whole ledger in any split equals the batch extract.
+Everything is stored by *cell*, a year and area of the extract:
+
+* ``records``: every version that was the latest of its record when it was
+  merged.  A merge adds the versions that its rows replace or introduce.  Where
+  a record leaves a cell, that cell gets a row saying so.
+* ``catch``: the catch table.  A merge writes the cells its records touch, summed
+  anew from their current records, so no floating-point subtraction is involved.
+* ``cells``: which merge wrote a cell last.
+
+A merge therefore writes its own records and the touched cells, whatever the
+size of the table.  Of records outside the extract only the number and the posting time
+are kept.  A merge counts once it is in the commit log; one that stops before
+leaves files that nobody reads.  Rows that are not later than what is stored change
+nothing, so any batch can be merged again, and merging the ledger in any split
+and order equals the batch extract.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from catchrank import config, schemas
 from catchrank.operators.extract import allowlist_pairs, catch_rollup
 from catchrank.operators.ledger import current_versions
-from catchrank.operators.relational import null_safe_join
-from catchrank.sources.files import VersionedTable, cut_lineage
+from catchrank.sources.files import CommitLog, cut_lineage
 
 K13 = list(config.RECORD_DESCRIPTION)
-RECORD_COLUMNS = ["record_id", "posted_at", *K13, "weight_posted", "in_scope"]
+CELL = ["cell_year", "cell_area"]
+VALUES = [*K13, "weight_posted"]
 
 _LEDGER_TYPES = {f.name: f.dataType for f in schemas.LEDGER.fields}
-STATE_SCHEMA = StructType(
-    [StructField("kind", StringType(), False)]
-    + [StructField(c, _LEDGER_TYPES[c], True) for c in ["record_id", "posted_at", *K13, "weight_posted"]]
-    + [StructField("in_scope", BooleanType(), True), StructField("catch_mt", schemas.D, True)]
-)
+_CELL_FIELDS = [StructField("cell_year", LongType()), StructField("cell_area", StringType())]
+RECORDS = StructType([StructField(c, _LEDGER_TYPES[c]) for c in ["record_id", "posted_at", *VALUES]]
+                     + [StructField("in_cell", BooleanType()), *_CELL_FIELDS])
+CATCH = StructType([*schemas.CATCH.fields, StructField("version", LongType()), *_CELL_FIELDS])
+CELLS = StructType([StructField("version", LongType()), *_CELL_FIELDS])
 
 
 class IncrementalCatch:
@@ -48,75 +47,73 @@ class IncrementalCatch:
 
     def __init__(self, spark: SparkSession, root: str, register: DataFrame,
                  years: tuple[int, int] = config.EXTRACT_YEARS,
-                 areas: tuple[str, ...] = config.EXTRACT_AREAS,
-                 broadcast_rows: int = config.SMALL_TABLE_ROWS):
+                 areas: tuple[str, ...] = config.EXTRACT_AREAS):
         self.spark = spark
-        self.broadcast_rows = broadcast_rows
-        self.table = VersionedTable(spark, root)
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/commits")
         self.register = register
         self.years = years
         self.areas = areas
 
-    def _with_scope(self, rows: DataFrame) -> DataFrame:
+    def _read(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{table}/merge={folder}" for folder in folders]
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+                .select(*schema.names))
+
+    def _in_cells(self, rows: DataFrame) -> DataFrame:
+        """Rows with their cell; rows outside the extract have none, and no values."""
         listed = (allowlist_pairs(self.register)
                   .where(F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull())
                   .withColumn("_listed", F.lit(True)))
-        flagged = rows.join(listed, ["fmp_area", "agency_species_code"], "left")
-        in_scope = (F.col("year").between(*self.years) & F.col("fmp_area").isin(*self.areas)
-                    & F.coalesce(F.col("_listed"), F.lit(False)))
-        return flagged.withColumn("in_scope", F.coalesce(in_scope, F.lit(False))).select(*RECORD_COLUMNS)
+        inside = F.coalesce(F.col("_listed") & F.col("year").between(*self.years) & F.col("fmp_area").isin(*self.areas),
+                            F.lit(False))
+        flagged = rows.join(listed, ["fmp_area", "agency_species_code"], "left").withColumn("in_cell", inside)
+        kept = {c: F.when(F.col("in_cell"), F.col(c)).alias(c) for c in VALUES}
+        return flagged.select("record_id", "posted_at", *kept.values(), "in_cell",
+                              kept["year"].alias("cell_year"), kept["fmp_area"].alias("cell_area"))
 
     def merge(self, rows: DataFrame) -> int | None:
         """Merge ledger rows; returns the new version, or None if nothing changed."""
-        needed = ["record_id", "posted_at", *K13, "weight_posted"]
-        incoming = self._with_scope(current_versions(rows.select(*needed)))
-        latest = self.table.latest_version()
-        if latest is None:
-            # First merge: every incoming version is new, nothing to replace.
-            # Records and groups are written in one job straight from the
-            # incoming rows (both branches reuse one shuffle of the version
-            # step), so the ledger-sized record set is written once.
-            if rows.isEmpty():
-                return None
-            return self._commit(incoming, catch_rollup(incoming.where("in_scope")))
-        state = self.table.read_committed(latest, STATE_SCHEMA)
-        records = state.where(F.col("kind") == "record").select(*RECORD_COLUMNS)
-        groups = state.where(F.col("kind") == "group").select(*K13, "catch_mt")
-
-        prior = records.join(incoming.select("record_id"), "record_id", "left_semi")
-        winners = (incoming.join(prior.select("record_id", F.col("posted_at").alias("_prior_at")),
-                                 "record_id", "left")
-                   .where(F.col("_prior_at").isNull() | (F.col("posted_at") > F.col("_prior_at")))
-                   .drop("_prior_at"))
-        # The winners are read four times below; materialize them once in the
-        # shared checkpoint folder (they are the size of the increment).
-        winners = cut_lineage(winners)
-        if winners.isEmpty():
+        log = self.log.entries()
+        folders = [folder for _, folder in log]
+        incoming = self._in_cells(current_versions(rows.select("record_id", "posted_at", *VALUES)))
+        before = (self._read("records", folders, RECORDS).groupBy("record_id")
+                  .agg(F.max(F.struct("posted_at", "in_cell", *CELL)).alias("_before")))
+        later = F.col("_before").isNull() | (F.col("posted_at") > F.col("_before.posted_at"))
+        changed = cut_lineage(incoming.join(before, "record_id", "left").where(later))
+        if changed.isEmpty():
             return None
-        replaced = prior.join(winners.select("record_id"), "record_id", "left_semi")
-        touched = cut_lineage(replaced.where("in_scope").select(*K13)
-                              .unionByName(winners.where("in_scope").select(*K13)).distinct())
-
-        new_records = records.join(winners.select("record_id"), "record_id", "left_anti").unionByName(winners)
-        if touched.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows:
-            small = F.broadcast(touched)
-            regrouped = catch_rollup(null_safe_join(new_records.where("in_scope"), small, K13, "left_semi"))
-            new_groups = null_safe_join(groups, small, K13, "left_anti").select(*K13, "catch_mt") \
-                .unionByName(regrouped)
-        else:
-            new_groups = catch_rollup(new_records.where("in_scope"))
-
-        return self._commit(new_records, new_groups)
-
-    def _commit(self, records: DataFrame, groups: DataFrame) -> int:
-        out = (records.select(F.lit("record").alias("kind"), *RECORD_COLUMNS)
-               .unionByName(groups.select(F.lit("group").alias("kind"), *K13, "catch_mt"),
-                            allowMissingColumns=True))
-        return self.table.commit(out.select(*STATE_SCHEMA.names))
+        moved = changed.where(F.col("_before.in_cell") & ~(F.col("in_cell") & (F.col("_before.cell_year") == F.col("cell_year"))
+                                                           & (F.col("_before.cell_area") == F.col("cell_area"))))
+        left = moved.select("record_id", "posted_at", F.lit(False).alias("in_cell"), "_before.cell_year", "_before.cell_area")
+
+        version = log[-1][0] + 1 if log else 1
+        folder = f"{version:08d}-{uuid.uuid4().hex}"
+        records = changed.drop("_before").unionByName(left, allowMissingColumns=True).select(*RECORDS.names)
+        self._write(records, "records", folder)
+
+        # At most one cell for each year and area of the extract.
+        touched = self._read("records", [folder], RECORDS).select(*CELL).where("cell_year is not null").distinct()
+        self._write(touched.withColumn("version", F.lit(version).cast("long")).select(*CELLS.names), "cells", folder)
+        stored = self._read("records", [*folders, folder], RECORDS)
+        current = (stored.join(F.broadcast(touched), CELL, "left_semi").groupBy("record_id", *CELL)
+                   .agg(F.max(F.struct("posted_at", "in_cell", *VALUES)).alias("_now")).where("_now.in_cell").select("_now.*"))
+        catch = catch_rollup(current).withColumns({"version": F.lit(version).cast("long"), "cell_year": F.col("year"),
+                                                   "cell_area": F.col("fmp_area")})
+        self._write(catch.select(*CATCH.names), "catch", folder)
+        self.log.append(version, folder)
+        return version
+
+    def _write(self, df: DataFrame, table: str, folder: str) -> None:
+        """One file or a few for each cell."""
+        (df.repartition(*CELL, F.pmod(F.xxhash64(*[c for c in df.columns if c not in CELL]), F.lit(8)))
+         .write.mode("errorifexists").partitionBy(*CELL).parquet(f"{self.root}/{table}/merge={folder}"))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The catch table (14 columns) at the latest or a given version."""
-        state = self.table.read(STATE_SCHEMA, version)
-        if state is None:
-            return self.spark.createDataFrame([], schemas.CATCH)
-        return state.where(F.col("kind") == "group").select(*schemas.CATCH.names)
+        folders = [folder for _, folder in self.log.entries(version)]
+        newest = self._read("cells", folders, CELLS).groupBy(*CELL).agg(F.max("version").alias("version"))
+        return (self._read("catch", folders, CATCH).join(newest, ["version", *CELL], "left_semi")
+                .select(*schemas.CATCH.names))

@@ -19,8 +19,7 @@ LEDGER_VIEW = ["record_id", "posted_at", "year", "fmp_area", "agency_species_cod
 
 
 def _current(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
-    frame = tables(spark, tables_dir).ledger().select("record_id", "posted_at", *cols)
-    return ledger.current_versions(frame)
+    return ledger.latest_rows(tables(spark, tables_dir).ledger(), cols)
 
 
 def ledger_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def ledger_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Ledger versions failing basic checks, one row per failed check, written
     as a quarantine table to hold back before extraction."""
     failures = ledger.validation_failures(tables(spark, tables_dir).ledger())
-    return write_and_read(failures, output_path(spark, "ledger_validation", "quarantine", out_dir))
+    return write_and_read(failures, output_path(spark, tables_dir, "ledger_validation", "quarantine", out_dir))
 
 
 def species_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,13 +129,13 @@ def coverage_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The per-stock summary table, written (overwriting) and read back."""
     summary = summary_of(tables(spark, tables_dir))
-    return write_and_read(summary, output_path(spark, "summary_metrics", "summary", out_dir))
+    return write_and_read(summary, output_path(spark, tables_dir, "summary_metrics", "summary", out_dir))
 
 
 def summary_csv_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the summary as one headed CSV file and read it back with the
     declared schema."""
-    path = output_path(spark, "summary_csv_report", "summary_csv", out_dir)
+    path = output_path(spark, tables_dir, "summary_csv_report", "summary_csv", out_dir)
     csv_sink(summary_of(tables(spark, tables_dir)), path, order_by=K4)
     back = csv_scan(spark, path, schemas.SUMMARY)
     return back.select(*K4, "mean_drate", "mean_cp_ofl")

@@ -79,7 +79,7 @@ def scenario_ranks_nulls_last(spark: SparkSession, tables_dir: str) -> DataFrame
 def priority_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scores, ranks and top-ten flags of every stock under every scenario,
     written as the rankings table (overwriting)."""
-    return write_and_read(_rankings(spark, tables_dir), output_path(spark, "priority_rankings", "rankings", out_dir))
+    return write_and_read(_rankings(spark, tables_dir), output_path(spark, tables_dir, "priority_rankings", "rankings", out_dir))
 
 
 def top_k_stocks(spark: SparkSession, tables_dir: str, k: int = config.TOP_K) -> DataFrame:
@@ -91,7 +91,7 @@ def top_k_stocks(spark: SparkSession, tables_dir: str, k: int = config.TOP_K) ->
 def top10_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank-by-scenario grid of the ten best stock labels, written (overwriting)."""
     board = scoring.leaderboard(_rankings(spark, tables_dir))
-    return write_and_read(board, output_path(spark, "top10_leaderboard", "leaderboard", out_dir)) \
+    return write_and_read(board, output_path(spark, tables_dir, "top10_leaderboard", "leaderboard", out_dir)) \
         .orderBy("final_ranks")
 
 
@@ -130,7 +130,7 @@ def stock_scenario_profile(spark: SparkSession, tables_dir: str, out_dir: str |
     """Score and rank per scenario for each stock in long form, written as one
     partition per area and species (the table behind per-species charts)."""
     profile = scoring.stock_scenario_profile(_rankings(spark, tables_dir))
-    path = output_path(spark, "stock_scenario_profile", "profile", out_dir)
+    path = output_path(spark, tables_dir, "stock_scenario_profile", "profile", out_dir)
     partitioned_sink(profile, path, ["fmp_area", "species_name"])
     return read_table(spark, path, profile.schema).select(*profile.columns)
 
@@ -139,7 +139,7 @@ def ranking_report_partitions(spark: SparkSession, tables_dir: str, out_dir: str
     """The rankings written with one folder per area and species name, as
     read back."""
     rankings = _rankings(spark, tables_dir).select(*K3, "scenario", "tot_score", "final_ranks")
-    path = output_path(spark, "ranking_report_partitions", "rankings", out_dir)
+    path = output_path(spark, tables_dir, "ranking_report_partitions", "rankings", out_dir)
     partitioned_sink(rankings, path, ["fmp_area", "species_name"])
     schema = schemas.RANKINGS
     back = read_table(spark, path, type(schema)([f for f in schema.fields if f.name != "top_stocks"]))

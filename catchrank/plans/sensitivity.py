@@ -41,7 +41,8 @@ def sweep_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of every stock label under every sweep vector."""
-    return sensitivity.sweep_scores(_baseline(spark, tables_dir), tables(spark, tables_dir).sweep())
+    sweep, _ = _checked_sweep(spark, tables_dir)
+    return sensitivity.sweep_scores(_baseline(spark, tables_dir), sweep)
 
 
 def sweep_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def sensitivity_runs(spark: SparkSession, tables_dir: str, out_dir: str | None =
     sensitivity table (overwriting); unknown sweep metrics are rejected."""
     runs = _shifts(spark, tables_dir).select("name", "scenario", "scen_value", "rank", "varied_metric",
                                              "base_rank", "rank_diff", "xval")
-    return write_and_read(runs, output_path(spark, "sensitivity_runs", "sensitivity", out_dir))
+    return write_and_read(runs, output_path(spark, tables_dir, "sensitivity_runs", "sensitivity", out_dir))
 
 
 def sensitivity_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def sensitivity_by_stock(spark: SparkSession, tables_dir: str, labels: list[str]
                          out_dir: str | None = None) -> DataFrame:
     """The rank-change series per label, written as one partition per label."""
     series = sensitivity.sensitivity_by_stock(_shifts(spark, tables_dir), labels)
-    path = output_path(spark, "sensitivity_by_stock", "series", out_dir)
+    path = output_path(spark, tables_dir, "sensitivity_by_stock", "series", out_dir)
     partitioned_sink(series, path, ["name"])
     return read_table(spark, path, series.schema).select(*series.columns)
 

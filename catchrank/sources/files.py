@@ -1,5 +1,5 @@
 """Where jobs write, and how: table sinks, CSV reports, partitioned reports,
-and a small versioned table used by incremental jobs.
+and the commit log of incremental tables.
 
 Written tables go under a shared folder.  It is ``spark.catchrank.output.dir``
 when set, else a ``catchrank`` folder inside the cluster's
@@ -9,9 +9,11 @@ fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -48,9 +50,10 @@ def output_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/catchrank"
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder of one job's tables."""
-    return (out_dir or f"{output_root(spark)}/{job}").rstrip("/")
+def job_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the tables that one job makes from one input folder."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return (out_dir or f"{output_root(spark)}/{job}/{source}").rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def csv_sink(df: DataFrame, path: str, order_by: list[str] | None = None, single
     only (one row per stock), never for ledger-sized data.
     """
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
     if order_by:
         df = df.sortWithinPartitions(*order_by)
     (df.write.mode("overwrite")
@@ -140,62 +143,43 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
                           for c in frame.columns])
 
 
+def csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed, quoted CSV as text, for tables kept by hand.
+
+    Blanks and tabs around a value are dropped, in quoted fields too; then an
+    empty value or ``NA`` is missing.
+    """
+    frame = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+             .option("mode", "FAILFAST").csv(path))
+    trimmed = {c: F.btrim(F.col(f"`{c}`"), F.lit(" \t")) for c in frame.columns}
+    return frame.select(*[F.when(~v.isin("", "NA"), v).alias(c) for c, v in trimmed.items()])
+
+
 _COMMIT_SCHEMA = StructType([StructField("version", LongType(), False),
                              StructField("folder", StringType(), False)])
 
 
-class VersionedTable:
-    """A table whose every update is written as a new folder.
+class CommitLog:
+    """Names the folders of finished updates, in order.
 
-    A commit appends one row naming the new folder to a commit log; readers
-    take the highest committed version.  An update that stops before its
-    commit leaves an unreferenced folder and changes nothing, so any update
-    can be rerun.  Old versions are kept and can be read by number.
+    An update writes its folders first and is then committed with one row
+    here.  One that stops before that leaves folders nobody reads, so it can be rerun.
+    One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/commit_log"
+        self.path = path
 
-    def _log(self) -> DataFrame | None:
+    def entries(self, last: int | None = None) -> list[tuple[int, str]]:
+        """Committed versions and their folders up to ``last``, oldest first."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path).orderBy("version").collect()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
             raise
+        return [(r["version"], r["folder"]) for r in rows if last is None or r["version"] <= last]
 
-    def latest_version(self) -> tuple[int, str] | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return (row[0]["version"], row[0]["folder"]) if row else None
-
-    def read_committed(self, latest: tuple[int, str], schema: StructType | None = None) -> DataFrame:
-        """Read the version ``latest`` (as returned by :meth:`latest_version`)
-        without reading the commit log again."""
-        return read_table(self.spark, f"{self.root}/{latest[1]}", schema)
-
-    def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame | None:
-        if version is None:
-            latest = self.latest_version()
-            if latest is None:
-                return None
-            folder = latest[1]
-        else:
-            rows = self._log().where(F.col("version") == version).collect()
-            if not rows:
-                raise KeyError(f"version {version} of {self.root} was never committed")
-            folder = rows[0]["folder"]
-        return read_table(self.spark, f"{self.root}/{folder}", schema)
-
-    def commit(self, df: DataFrame) -> int:
-        latest = self.latest_version()
-        version = 1 if latest is None else latest[0] + 1
-        folder = f"v{version:08d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        self.spark.createDataFrame([(version, folder)], _COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
-        return version
+    def append(self, version: int, folder: str) -> None:
+        self.spark.createDataFrame([(version, folder)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchrank import schemas
-from catchrank.sources.files import csv_scan
+from catchrank.sources.files import csv_text
 
 LEDGER = "catch_ledger"
 REGISTER = "species_register"
@@ -47,7 +47,7 @@ def lookup_scan(spark: SparkSession, path: str, schema: StructType, fmt: str | N
     """
     kind = (fmt or path.rstrip("/").rsplit(".", 1)[-1]).lower()
     if kind == "csv":
-        frame = csv_scan(spark, path)
+        frame = csv_text(spark, path)
     elif kind == "json":
         frame = spark.read.json(path)
     else:
@@ -60,29 +60,42 @@ def lookup_scan(spark: SparkSession, path: str, schema: StructType, fmt: str | N
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one folder, read lazily with declared schemas."""
+    """The input tables of one folder, read lazily with declared schemas.
+
+    With ``exports``, the five side tables are read from that folder's
+    ``<name>.csv`` instead.
+    """
 
     spark: SparkSession
     folder: str
+    exports: str | None = None
+
+    def _side(self, name: str, schema: StructType) -> DataFrame:
+        if self.exports:
+            return lookup_scan(self.spark, f"{self.exports.rstrip('/')}/{name}.csv", schema)
+        return read_parquet(self.spark, table_path(self.folder, name), schema)
 
     def ledger(self) -> DataFrame:
         return read_parquet(self.spark, table_path(self.folder, LEDGER), schemas.LEDGER)
 
     def register(self) -> DataFrame:
-        return read_parquet(self.spark, table_path(self.folder, REGISTER), schemas.REGISTER)
+        return self._side(REGISTER, schemas.REGISTER)
 
     def limits(self) -> DataFrame:
-        return read_parquet(self.spark, table_path(self.folder, LIMITS), schemas.LIMITS)
+        return self._side(LIMITS, schemas.LIMITS)
 
     def weights(self) -> DataFrame:
-        return read_parquet(self.spark, table_path(self.folder, WEIGHTS), schemas.WEIGHTS)
+        return self._side(WEIGHTS, schemas.WEIGHTS)
 
     def sweep(self) -> DataFrame:
         # The metric columns of the sweep table are data (one per swept
         # metric), so its schema is read from the file; values become doubles.
-        frame = read_parquet(self.spark, table_path(self.folder, SWEEP))
+        frame = (csv_text(self.spark, f"{self.exports.rstrip('/')}/{SWEEP}.csv") if self.exports
+                 else read_parquet(self.spark, table_path(self.folder, SWEEP)))
+        if "scenario" not in frame.columns:
+            raise ValueError(f"{SWEEP} lacks required columns: scenario")
         metrics = [c for c in frame.columns if c != "scenario"]
         return frame.select("scenario", *[frame[m].cast("double").alias(m) for m in metrics])
 
     def sweep_lookup(self) -> DataFrame:
-        return read_parquet(self.spark, table_path(self.folder, SWEEP_LOOKUP), schemas.SWEEP_LOOKUP)
+        return self._side(SWEEP_LOOKUP, schemas.SWEEP_LOOKUP)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from catchrank.operators import extract
@@ -14,13 +13,10 @@ from catchrank.sources.tables import Tables
 from tests.compare import diff
 
 
-@pytest.mark.parametrize("broadcast_rows", [100_000, 0])
-def test_merge_in_three_splits_equals_batch(spark, scratch, odd, broadcast_rows):
-    # 0 sends every merge down the path that re-sums all groups.
+def test_merge_in_three_splits_equals_batch(spark, scratch, odd):
     t = Tables(spark, odd)
     ledger = t.ledger()
-    table = IncrementalCatch(spark, f"{scratch}/merge-{uuid.uuid4().hex}", t.register(),
-                             broadcast_rows=broadcast_rows)
+    table = IncrementalCatch(spark, f"{scratch}/merge-{uuid.uuid4().hex}", t.register())
     cuts = ["2016-01-01 00:00:00", "2021-06-01 00:00:00"]
     at = [F.to_timestamp_ntz(F.lit(c)) for c in cuts]
     parts = [ledger.where(F.col("posted_at") <= at[0]),
@@ -44,3 +40,20 @@ def test_out_of_order_revision_is_ignored(spark, scratch, small):
     table.merge(ledger.where(F.col("posted_at") > cut))   # later rows first
     table.merge(ledger.where(F.col("posted_at") <= cut))  # older versions arrive late
     assert not diff(table.read().collect(), extract.extract_catch(ledger, t.register()).collect())
+
+
+def test_small_merge_writes_its_records_and_their_cells_only(spark, scratch, small):
+    t = Tables(spark, small)
+    ledger = t.ledger()
+    root = f"{scratch}/merge-{uuid.uuid4().hex}"
+    table = IncrementalCatch(spark, root, t.register())
+    table.merge(ledger)
+    one = table.read().where("year = 2020 and fmp_area = 'GOA'").limit(1).select("agency_species_code").collect()[0][0]
+    row = (ledger.where((F.col("year") == 2020) & (F.col("fmp_area") == "GOA") & (F.col("agency_species_code") == one)).limit(1)
+           .withColumn("record_id", F.lit(-1).cast("bigint")))  # a record made up for the test
+    assert table.merge(row) == 2
+    written = {name: spark.read.parquet(f"{root}/{name}/merge={table.log.entries()[-1][1]}") for name in ("records", "catch")}
+    assert written["records"].count() == 1
+    assert [tuple(r) for r in written["catch"].select("year", "fmp_area").distinct().collect()] == [(2020, "GOA")]
+    assert not diff(table.read().collect(), extract.extract_catch(ledger.unionByName(row), t.register()).collect())
+    assert not diff(table.read(1).collect(), extract.extract_catch(ledger, t.register()).collect())

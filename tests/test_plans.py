@@ -6,7 +6,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from catchrank.operators import extract, ledger, scoring, sensitivity
+from catchrank.plans import ledger_checks
 from catchrank.plans.common import tables
 
 
@@ -41,8 +44,7 @@ def test_latest_version_drops_copies_before_moving_rows(spark, small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(threshold))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plans = [_plan(extract.extract_catch(t.ledger(), t.register())),
-                 _plan(ledger.ledger_latest_versions(t.ledger()))]
+        plans = [_plan(extract.extract_catch(t.ledger(), t.register()))]
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
@@ -92,3 +94,9 @@ def test_sweep_plan_size_does_not_grow_with_scenarios(spark):
     assert small_plan.count("\n") == large_plan.count("\n")
     rows = sensitivity.sweep_scores(base, sweep(300)).collect()
     assert len(rows) == 600
+
+
+@pytest.mark.parametrize("job", ["species_name_variants", "species_group_variants", "area_year_catch_totals", "late_posting_summary",
+                                 "monitoring_status_mix", "ledger_latest_versions", "revision_impact"])
+def test_whole_ledger_jobs_read_the_ledger_once(spark, small, job):
+    assert _plan(getattr(ledger_checks, job)(spark, small)).count("FileScan parquet") == 1
