@@ -42,7 +42,10 @@ END = np.uint64(1)
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``ngrams`` has ``key``, ``is_word`` and ``value``; arrays are bounded by FREQUENT and HOT."""
+    """``ngrams`` has ``key`` and ``value``; arrays are bounded by FREQUENT and HOT.
+
+    Keys of words are their hashes without the lowest bit, keys of bigrams are negative.
+    """
 
     tokens: int
     words: int
@@ -135,8 +138,8 @@ def fit_katz(training: DataFrame, text_col: str = "text") -> KatzModel:
     gains = seen.join(F.broadcast(weights), "context").select(
         (F.col("context") * CLASSES + F.col("word")).alias("key"), "n", F.log10(F.col("share") / F.col("p") / F.col("weight")).alias("value"))
     hot = gains.orderBy(F.desc("n"), "key").limit(HOT).toArrow().sort_by("key")
-    ngrams = cut_lineage(gains.select("key", F.lit(False).alias("is_word"), "value").union(
-        words.select("key", F.lit(True), F.log10(F.col("n") + 1))))
+    ngrams = cut_lineage(gains.select((-1 - F.col("key")).alias("key"), "value").union(
+        words.select(F.shiftrightunsigned("key", 1), F.log10(F.col("n") + 1))))
     return KatzModel(n_tokens, n_words, frequent, counts, backoff, hot.column("key").to_numpy(), hot.column("value").to_numpy(), ngrams)
 
 
@@ -175,16 +178,18 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
         for batch in batches:
             _, tokens, rows, _, frequent, _, pairs, _, hot = parts(batch.column(2))
             of = np.repeat(batch.column(0).to_numpy(), np.diff(rows))
-            for key, is_word, open_ in ((tokens.view(np.int64), True, ~frequent), (pairs, False, ~hot)):
+            for key, left in (((tokens >> np.uint64(1)).view(np.int64), ~frequent), (-1 - pairs, ~hot)):
                 for i in range(0, len(key), 1 << 20):
-                    part = open_[i:i + (1 << 20)]
-                    rows_out = [of[i:i + (1 << 20)][part], key[i:i + (1 << 20)][part], np.full(part.sum(), is_word)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows_out], ["row", "key", "is_word"])
+                    part = left[i:i + (1 << 20)]
+                    part_of, keys = of[i:i + (1 << 20)][part], key[i:i + (1 << 20)][part]
+                    order = np.argsort(keys)  # equal keys side by side take less room in the shuffle
+                    yield pa.RecordBatch.from_arrays([pa.array(part_of[order]), pa.array(keys[order])], ["row", "key"])
 
     totals_of = texts.mapInArrow(totals, "row long, doc_id long, n_tokens long, n_frequent long, base double, more double")
-    found = (texts.mapInArrow(lookups, "row long, key long, is_word boolean").join(model.ngrams, ["key", "is_word"])
-             .groupBy("row").agg(F.count_if("is_word").alias("n_rare"), F.sum(F.when(F.col("is_word"), F.col("value"))).alias("rare"),
-                                 F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("gain")))
+    is_word = F.col("key") >= 0
+    found = (texts.mapInArrow(lookups, "row long, key long").join(model.ngrams, "key")
+             .groupBy("row").agg(F.count_if(is_word).alias("n_rare"), F.sum(F.when(is_word, F.col("value"))).alias("rare"),
+                                 F.sum(F.when(~is_word, F.col("value"))).alias("gain")))
 
     def zero(name: str) -> Column:
         return F.coalesce(name, F.lit(0))
