@@ -11,11 +11,13 @@ sets form one class, and only classes are compared:
    similarity and drops candidates far below the threshold.
 3. The remaining candidates are confirmed on their full shingle sets.
 
-Inside one band bucket, classes are first compared with one of them only.
+Inside one band bucket, classes are first compared with one of them only: the
+one that shares most buckets with others.  Edited copies look more like their
+original than like each other, and that one is the original or close to it.
 Classes which that joins need no further comparison; the second pass compares
-those outside the bucket's largest component with all others.  A large group
-of copies therefore costs a few comparisons for each member, not one for each
-pair.
+those outside the bucket's largest component with all others.  It does so in
+blocks of the bucket and returns links only, so that a large group of texts
+just below the threshold never becomes a table of pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ BANDS, ROWS, BITS = 32, 6, 4
 SLOTS = BANDS * ROWS
 #: Estimates may fall this far below the threshold, five standard deviations.
 MARGIN = 0.15
+#: Classes of a bucket compared at once, and the most shingles each brings along.
+BLOCK, SKETCH = 1024, 2048
+#: Sketches that leave shingles out may fall this far below the threshold, five standard deviations.
+SKETCH_MARGIN = 0.05
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = (_RANDOM.integers(0, 1 << 32, SLOTS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -83,13 +89,54 @@ def _describe(shingle_words: int):
 
 
 def _shingle_sets(shingle_words: int):
-    """Each text's distinct shingle hashes, ascending, as packed longs."""
+    """Each text's distinct shingle hashes, ascending, as packed longs, and a sketch: the upper halves of the smallest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, rows = word_hashes(batch.column(1))
-            sets = [np.unique(shingle_hashes(words[rows[i]:rows[i + 1]], shingle_words)).tobytes()
-                    for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+            sets = [np.unique(shingle_hashes(words[rows[i]:rows[i + 1]], shingle_words)) for i in range(len(batch))]
+            sketches = [(x[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(sketches, pa.binary())],
+                ["node", "shingles", "sketch"])
+    return run
+
+
+def _compare_block(percent: int):
+    """Pairs of one block that may be similar enough, by their packed minima first and then by their sketches.
+
+    Rows with ``asks`` are compared with all others of another component.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy()
+        node, component = (block.column(c).to_numpy() for c in ("node", "component"))
+        bits = np.array(block.column("bits").to_pylist(), np.int64).view(np.uint64).reshape(len(node), BITS, -1)
+        sketches = [np.frombuffer(x, np.uint32) for x in block.column("sketch").to_pylist()]
+        others = np.flatnonzero(~asks)
+        found = []
+        if len(others) and asks.any():
+            values = np.concatenate([sketches[i] for i in others])
+            starts = np.cumsum([0] + [len(sketches[i]) for i in others])[:-1]
+            names, places = np.unique(values, return_inverse=True)
+            part = np.array([len(x) == SKETCH for x in sketches])
+            ends = np.array([x[-1] if cut else 0xFFFFFFFF for x, cut in zip(sketches, part)], np.uint32)
+        for i in np.flatnonzero(asks) if len(others) else ():
+            differ = np.bitwise_count(np.bitwise_or.reduce(bits[others] ^ bits[i], axis=1)).sum(axis=1)
+            likely = (1 - differ / SLOTS - 2.0 ** -BITS) / (1 - 2.0 ** -BITS) >= percent / 100 - MARGIN
+            likely &= component[others] != component[i]
+            if not likely.any():
+                continue
+            mine = np.zeros(len(names) + 1, bool)
+            at = np.searchsorted(names, sketches[i])
+            mine[at[names[np.minimum(at, len(names) - 1)] == sketches[i]]] = True
+            shared = np.add.reduceat(mine[places], starts, dtype=np.int64)
+            # Both sets count only as far as the shorter sketch reaches.
+            sizes = np.add.reduceat(values <= ends[i], starts, dtype=np.int64) \
+                + np.searchsorted(sketches[i], ends[others], side="right")
+            least = percent / 100 - np.where(part[others] | part[i], SKETCH_MARGIN, 0.001)
+            near = others[likely & (shared >= least * (sizes - shared))]
+            found.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": a, "b": b})
     return run
 
 
@@ -135,15 +182,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                F.first("bits").alias("bits")))
 
     keyed = classes.select("node", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = cut_lineage(keyed.join(shared.select("band"), "band").join(classes.select("node", "bits"), "node")
-                          .withColumn("component", F.col("node")))
-    signed = members.select("node").distinct().join(classes.select("node", "first_id"), "node")
+    shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    keyed = cut_lineage(keyed.join(shared, "band"))
+    signed = cut_lineage(keyed.groupBy("node").agg(F.sum("size").alias("company")).join(classes, "node").drop("bands"))
+    members = cut_lineage(keyed.drop("size").join(signed.drop("first_id"), "node").withColumn("component", F.col("node")))
     bodies = cut_lineage(texts.join(signed.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                          .join(described.select("doc_id", "node").distinct(), "doc_id")
                          .join(signed.select("node"), "node", "left_semi")
                          .dropDuplicates(["node"]).select("node", "text")
-                         .mapInArrow(_shingle_sets(shingle_words), "node long, shingles binary"))
+                         .mapInArrow(_shingle_sets(shingle_words), "node long, shingles binary, sketch binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Links among the pairs ``(a, b)``, checked on their full sets."""
@@ -151,23 +198,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             .join(bodies.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
         return cut_lineage(sides.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
 
-    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs of one bucket that lie in different components and look similar enough to confirm."""
-        similar = estimated_similarity(F.col("l.bits"), F.col("r.bits")) >= percent / 100 - MARGIN
-        apart = F.col("l.component") != F.col("r.component")
-        return (left.alias("l").join(right.alias("r"), (F.col("l.band") == F.col("r.band")) & apart & similar)
-                .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
-
-    leads = (members.groupBy("band").agg(F.min(F.struct("node", "component", "bits")).alias("lead"))
+    leads = (members.groupBy("band").agg(F.max(F.struct("company", "node", "component", "bits")).alias("lead"))
              .select("band", "lead.*"))
-    links = confirmed(pairs(members, leads))
+    similar = estimated_similarity(F.col("l.bits"), F.col("r.bits")) >= percent / 100 - MARGIN
+    links = confirmed(members.alias("l").join(leads.alias("r"), (F.col("l.band") == F.col("r.band")) & similar)
+                      .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+                      .where("a < b").distinct())
 
     members = (members.drop("component").join(connected_components(links), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     largest = (members.groupBy("band").agg(F.mode("component").alias("largest"), F.min("component").alias("low"),
-                                           F.max("component").alias("high")).where("low < high").select("band", "largest"))
-    members = cut_lineage(members.join(largest, "band"))
-    links = links.union(confirmed(pairs(members.where("component <> largest"), members)))
+                                           F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("parts"))
+               .where("low < high").select("band", "largest", "parts"))
+    members = cut_lineage(members.join(largest, "band").join(bodies.select("node", "sketch"), "node"))
+    part, each = F.expr("pmod(node, parts)"), F.explode(F.expr("sequence(0L, parts - 1)"))
+    columns = ["band", "node", "component", "bits", "sketch"]
+    blocks = (members.where("component <> largest").select(*columns, F.lit(True).alias("asks"), part.alias("i"), each.alias("j"))
+              .union(members.select(*columns, F.lit(False), each.alias("i"), part.alias("j"))))
+    links = links.union(confirmed(blocks.groupBy("band", "i", "j")
+                                  .applyInArrow(_compare_block(percent), "a long, b long").distinct()))
 
     named = (classes.select("node", "first_id").join(connected_components(links), "node", "left")
              .select("node", "first_id", F.coalesce("component", "node").alias("component")))

@@ -62,6 +62,14 @@ def test_near_duplicates(docs, empty, n):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_long_near_duplicates_link_in_a_chain(spark):
+    """Windows over one long text: neighbours are alike, the ends are not, and the last window is just too far off."""
+    starts = [300 * i for i in range(12)] + [300 * 11 + 750]
+    texts = [(i, " ".join(f"w{k}" for k in range(at, at + 6000))) for i, at in enumerate(starts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {**dict.fromkeys(range(12), 0), 12: 12}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (61, 60), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
