@@ -27,22 +27,24 @@ def _hook(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or only links to larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component's name is its smallest node.
 
-    Alternates two star steps until the links stop changing, which takes a
+    Alternates two star steps until each component is one star, which takes a
     number of steps that grows with the logarithm of the graph's size.  Links
     stay in Spark; each step is written to the shared folder, so lost
     executors never replay earlier steps.  Null ends and self-links are ignored.
     """
     stars = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct())
-    seen = None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while not _all_stars(stars):
         stars = cut_lineage(_hook(_hook(stars, larger=True), larger=False))
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

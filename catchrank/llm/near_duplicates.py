@@ -14,10 +14,12 @@ sets form one class, and only classes are compared:
 Inside one band bucket, classes are first compared with one of them only: the
 one that shares most buckets with others.  Edited copies look more like their
 original than like each other, and that one is the original or close to it.
-Classes which that joins need no further comparison; the second pass compares
-those outside the bucket's largest component with all others.  It does so in
-blocks of the bucket and returns links only, so that a large group of texts
-just below the threshold never becomes a table of pairs.
+Each class then takes the name of the best connected class that it is linked
+with, or of that one's own.  Equal names mean that two classes are joined
+already; the second pass compares classes outside the bucket's most frequent
+name with all others.  It does so in blocks of the bucket and returns links
+only, so that a large group of texts just below the threshold never becomes a
+table of pairs.
 """
 
 from __future__ import annotations
@@ -66,6 +68,11 @@ def _signature(minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), np.packbits(planes.astype(np.uint8), axis=1).reshape(-1).view(np.int64)
 
 
+def _set_key(shingles: np.ndarray) -> int:
+    """Name of a class: a hash of its set of shingles."""
+    return int(mix(shingles.sum(keepdims=True) + mix(np.bitwise_xor.reduce(shingles, keepdims=True))).view(np.int64)[0])
+
+
 def _describe(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,8 +84,7 @@ def _describe(shingle_words: int):
                 if not len(found):
                     keys.append(None), bands.append(None), bits.append(None)
                     continue
-                keys.append(int(mix(found.sum(keepdims=True) + mix(np.bitwise_xor.reduce(found, keepdims=True)))
-                                .view(np.int64)[0]))
+                keys.append(_set_key(found))
                 band, packed = _signature(_minima(found))
                 bands.append(band), bits.append(packed)
             yield pa.RecordBatch.from_arrays(
@@ -89,14 +95,15 @@ def _describe(shingle_words: int):
 
 
 def _shingle_sets(shingle_words: int):
-    """Each text's distinct shingle hashes, ascending, as packed longs, and a sketch: the upper halves of the smallest."""
+    """Each text's class, its distinct shingle hashes, ascending, as packed longs, and a sketch: the upper halves of the smallest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, rows = word_hashes(batch.column(1))
+            words, rows = word_hashes(batch.column(0))
             sets = [np.unique(shingle_hashes(words[rows[i]:rows[i + 1]], shingle_words)) for i in range(len(batch))]
             sketches = [(x[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(sketches, pa.binary())],
+                [pa.array([_set_key(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary()),
+                 pa.array(sketches, pa.binary())],
                 ["node", "shingles", "sketch"])
     return run
 
@@ -141,16 +148,16 @@ def _compare_block(percent: int):
 
 
 def _confirm(percent: int):
-    """Keep the pairs whose full sets are similar enough, in whole numbers."""
+    """Keep the pairs whose full sets, in the last two columns, are similar enough, in whole numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
+            for a, b in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(range(batch.num_columns - 2)).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -185,28 +192,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     keyed = cut_lineage(keyed.join(shared, "band"))
     signed = cut_lineage(keyed.groupBy("node").agg(F.sum("size").alias("company")).join(classes, "node").drop("bands"))
-    members = cut_lineage(keyed.drop("size").join(signed.drop("first_id"), "node").withColumn("component", F.col("node")))
+    members = cut_lineage(keyed.drop("size").join(signed.drop("first_id"), "node"))
     bodies = cut_lineage(texts.join(signed.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                         .join(described.select("doc_id", "node").distinct(), "doc_id")
-                         .join(signed.select("node"), "node", "left_semi")
-                         .dropDuplicates(["node"]).select("node", "text")
-                         .mapInArrow(_shingle_sets(shingle_words), "node long, shingles binary, sketch binary"))
+                         .select("text")
+                         .mapInArrow(_shingle_sets(shingle_words), "node long, shingles binary, sketch binary")
+                         .dropDuplicates(["node"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Links among the pairs ``(a, b)``, checked on their full sets."""
         sides = pairs.join(bodies.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a") \
             .join(bodies.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-        return cut_lineage(sides.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
+        return cut_lineage(sides.select(*pairs.columns, "set_a", "set_b").mapInArrow(_confirm(percent), pairs.schema))
 
-    leads = (members.groupBy("band").agg(F.max(F.struct("company", "node", "component", "bits")).alias("lead"))
+    leads = (members.groupBy("band").agg(F.max(F.struct("company", "node", "bits")).alias("lead"))
              .select("band", "lead.*"))
     similar = estimated_similarity(F.col("l.bits"), F.col("r.bits")) >= percent / 100 - MARGIN
     links = confirmed(members.alias("l").join(leads.alias("r"), (F.col("l.band") == F.col("r.band")) & similar)
-                      .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-                      .where("a < b").distinct())
-
-    members = (members.drop("component").join(connected_components(links), "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
+                      .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), "r.company")
+                      .where("a <> b").distinct())
+    # A lead has more company than those it leads, so these steps never run in a circle.
+    above = links.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("company", "b"))["b"].alias("lead"))
+    named = (above.join(above.select(F.col("node").alias("lead"), F.col("lead").alias("top")), "lead", "left")
+             .select("node", F.coalesce("top", "lead").alias("component")))
+    links = links.select("a", "b")
+
+    members = (members.join(named, "node", "left").withColumn("component", F.coalesce("component", "node")))
     largest = (members.groupBy("band").agg(F.mode("component").alias("largest"), F.min("component").alias("low"),
                                            F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("parts"))
                .where("low < high").select("band", "largest", "parts"))
