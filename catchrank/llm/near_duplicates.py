@@ -228,10 +228,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = links.union(confirmed(blocks.groupBy("band", "i", "j")
                                   .applyInArrow(_compare_block(percent), "a long, b long").distinct()))
 
-    named = (classes.select("node", "first_id").join(connected_components(links), "node", "left")
-             .select("node", "first_id", F.coalesce("component", "node").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(smallest, "component").select("node", "component_id")
+    # Both tables are written first: Spark splits a large group only where a join reads its two sides directly.
+    joined = connected_components(links)
+    smallest = cut_lineage(joined.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("component_id")))
+    groups = cut_lineage(classes.select("node", "first_id").join(joined.join(smallest, "component"), "node", "left")
+                         .select("node", F.coalesce("component_id", "first_id").alias("component_id")))
     return (described.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
