@@ -125,17 +125,16 @@ def fit_katz(training: DataFrame, text_col: str = "text") -> KatzModel:
     p[:len(counts)] = (counts + 1) / space
     p[RARE] = (n_tokens - counts.sum() + n_words - len(counts) + 1) / space
     classes = spark.createDataFrame(pa.table({"word": np.arange(CLASSES), "p": p}))
-    total = pairs.groupBy("context").agg(F.sum("n").alias("total"))
+    total = spark.createDataFrame(pairs.groupBy("context").agg(F.sum("n").alias("total")).toArrow())
     factor = F.coalesce(F.try_element_at(F.array(*map(F.lit, discounts(few))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")), F.lit(1.0))
-    seen = cut_lineage(pairs.join(F.broadcast(total), "context").join(F.broadcast(classes), "word")
-                       .select("context", "word", "n", "p", (factor * F.col("n") / F.col("total")).alias("share")))
+    seen = (pairs.join(F.broadcast(total), "context").join(F.broadcast(classes), "word")
+            .select("context", "word", "n", "p", (factor * F.col("n") / F.col("total")).alias("share")))
     left = (1 - F.sum("share")) / F.greatest(1 - F.sum("p"), F.lit(1e-12))
-    weights = seen.groupBy("context").agg(F.greatest(left, F.lit(1e-12)).alias("weight"))
-    held = weights.toArrow()
+    held = seen.groupBy("context").agg(F.greatest(left, F.lit(1e-12)).alias("weight")).toArrow()
     backoff = np.zeros(CLASSES)
     backoff[held.column("context").to_numpy()] = np.log10(held.column("weight").to_numpy())
 
-    gains = seen.join(F.broadcast(weights), "context").select(
+    gains = seen.join(F.broadcast(spark.createDataFrame(held)), "context").select(
         (F.col("context") * CLASSES + F.col("word")).alias("key"), "n", F.log10(F.col("share") / F.col("p") / F.col("weight")).alias("value"))
     hot = gains.orderBy(F.desc("n"), "key").limit(HOT).toArrow().sort_by("key")
     ngrams = cut_lineage(gains.select((-1 - F.col("key")).alias("key"), "value").union(
