@@ -6,15 +6,14 @@ and what that frees goes to the words not seen after a context, in proportion to
 probabilities.  The backoff weight of each context is computed from its exact
 sums, so the probabilities after every context add up to one.
 
-All words and bigrams of the training texts are counted.  In bigrams, the
-``FREQUENT`` most frequent words stand for themselves and the others for one rare
-word; its probability is shared out by word probability.  A token then adds
+All words and bigrams of the training texts are counted, however rare.  A token adds
 
     log P(word) + log backoff(context) + gain(context, word)
 
-where ``gain`` is 0 for a bigram never seen.  Gains are kept in a table and joined;
-those of the ``HOT`` most frequent bigrams go to the tasks instead, so that a
-very common bigram is never dealt to one task.
+where ``gain`` is 0 for a bigram never seen, and so is the log backoff of a context never seen.
+All three are kept in a table and joined.  Those of the ``FREQUENT`` most frequent
+words and the ``HOT`` most frequent bigrams go to the tasks instead, so that a
+very common word or bigram is never dealt to one task.
 """
 
 from __future__ import annotations
@@ -27,24 +26,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from catchrank.llm.words import word_hashes
 from catchrank.sources.files import cut_lineage
 
 #: Fixed sizes of the two tables that every task holds.
 FREQUENT, HOT = 1 << 16, 1 << 18
-RARE, START, CLASSES = FREQUENT, FREQUENT + 1, FREQUENT + 2
+#: Numbers of the beginning of a text and, in arrays, of all words that these don't hold.
+START, RARE, CLASSES = FREQUENT, FREQUENT + 1, FREQUENT << 1
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Stands for the end of a text, which is a token like any word.
 END = np.uint64(1)
+_SIGN, _REST = np.uint64(1 << 63), np.uint64((1 << 63) - 1)
+_SHIFT = CLASSES.bit_length() - 1
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``ngrams`` has ``key`` and ``value``; arrays are bounded by FREQUENT and HOT.
+    """``ngrams`` has ``key``, ``base`` and ``more``; arrays are bounded by FREQUENT and HOT.
 
-    Keys of words are their hashes without the lowest bit, keys of bigrams are negative.
+    Keys of words are their hashes without the highest bit, keys of bigrams are negative.  A word has a row
+    with its count in ``base`` and, when it is not frequent, one with its backoff as a context in ``more``.
     """
 
     tokens: int
@@ -74,22 +78,39 @@ def _find(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == sought
 
 
-def _pairs(tokens: np.ndarray, rows: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token's context, and one number for context and token."""
+def _pairs(tokens: np.ndarray, rows: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's context, the token, and one key for both.
+
+    A frequent word is its place in ``frequent``; another one is its hash with the highest bit set.
+    """
     at, known = _find(frequent, tokens)
-    classes = np.where(known, at, RARE)
-    contexts = np.roll(classes, 1)
+    words = np.where(known, at.astype(np.uint64), tokens | _SIGN)
+    contexts = np.roll(words, 1)
     contexts[rows[:-1]] = START
-    return contexts, contexts * CLASSES + classes
+    keys = (contexts << np.uint64(_SHIFT) | contexts >> np.uint64(64 - _SHIFT)) ^ words
+    return contexts, words, (keys & _REST).view(np.int64)
+
+
+def _pair_key() -> Column:
+    """The key that ``_pairs`` gives to the columns ``context`` and ``word``."""
+    turned = F.shiftleft("context", _SHIFT).bitwiseOR(F.shiftrightunsigned("context", 64 - _SHIFT))
+    return turned.bitwiseXOR(F.col("word")).bitwiseAND(F.lit(int(_REST)))
 
 
-def _counted(texts: DataFrame, keys) -> DataFrame:
-    """``key`` and ``n`` over all texts, added up inside each batch first."""
+def _counted(texts: DataFrame, names: list[str], columns) -> DataFrame:
+    """``names`` and ``n`` over all texts, added up inside each batch first.
+
+    ``columns`` gives an array for each name and last a key that tells their rows apart.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(keys(*_sequence(batch.column(0))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            *parts, keys = columns(*_sequence(batch.column(0)))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            n = np.diff(first, append=len(keys))
+            yield pa.RecordBatch.from_arrays([*(pa.array(part[order[first]].view(np.int64)) for part in parts), pa.array(n)], [*names, "n"])
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -110,7 +131,7 @@ def fit_katz(training: DataFrame, text_col: str = "text") -> KatzModel:
     """Count all training texts.  Null texts are empty ones and have an end only."""
     texts = training.select(F.col(text_col).alias("text"))
     spark = training.sparkSession
-    words = cut_lineage(_counted(texts, lambda tokens, rows: tokens))
+    words = cut_lineage(_counted(texts, ["key"], lambda tokens, rows: (tokens, tokens)))
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     space = n_tokens + n_words + 1
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
@@ -118,28 +139,42 @@ def fit_katz(training: DataFrame, text_col: str = "text") -> KatzModel:
     order = np.argsort(frequent)
     frequent, counts = frequent[order], top.column("n").to_numpy()[order]
 
-    pairs = cut_lineage(_counted(texts, lambda tokens, rows: _pairs(tokens, rows, frequent)[1])
-                        .select(F.expr(f"key div {CLASSES}").alias("context"), (F.col("key") % CLASSES).alias("word"), "n"))
+    pairs = cut_lineage(_counted(texts, ["context", "word"], lambda tokens, rows: _pairs(tokens, rows, frequent)))
     few = {r["n"]: r["c"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("c")).collect()}
-    p = np.zeros(CLASSES)
-    p[:len(counts)] = (counts + 1) / space
-    p[RARE] = (n_tokens - counts.sum() + n_words - len(counts) + 1) / space
-    classes = spark.createDataFrame(pa.table({"word": np.arange(CLASSES), "p": p}))
-    total = spark.createDataFrame(pairs.groupBy("context").agg(F.sum("n").alias("total")).toArrow())
     factor = F.coalesce(F.try_element_at(F.array(*map(F.lit, discounts(few))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")), F.lit(1.0))
-    seen = (pairs.join(F.broadcast(total), "context").join(F.broadcast(classes), "word")
-            .select("context", "word", "n", "p", (factor * F.col("n") / F.col("total")).alias("share")))
-    left = (1 - F.sum("share")) / F.greatest(1 - F.sum("p"), F.lit(1e-12))
-    held = seen.groupBy("context").agg(F.greatest(left, F.lit(1e-12)).alias("weight")).toArrow()
-    backoff = np.zeros(CLASSES)
+    common = spark.createDataFrame(pa.table({"word": np.arange(len(counts)), "of_word": counts}))
+    others = words.select(F.col("key").bitwiseOR(F.lit(-1 << 63)).alias("word"), F.col("n").alias("of_word"))
+    # Frequent words and contexts are looked up, so only rare ones are dealt by their key.
+    rare = cut_lineage(pairs.where("word < 0").join(others, "word").select("context", "word", "n", "of_word"))
+    seen = (pairs.where("word >= 0").join(F.broadcast(common), "word").select("context", "word", "n", "of_word").union(rare)
+            .select("context", "word", "n", ((F.col("of_word") + 1) / F.lit(float(space))).alias("p"), (factor * F.col("n")).alias("kept")))
+    total = F.sum("n")
+
+    def weight(over=lambda x: x) -> Column:
+        left = (1 - over(F.sum("kept")) / over(total)) / F.greatest(1 - over(F.sum("p")), F.lit(1e-12))
+        return F.greatest(left, F.lit(1e-12)).alias("weight")
+
+    held = seen.where("context >= 0").groupBy("context").agg(total.alias("total"), weight()).toArrow()
+    backoff = np.zeros(RARE + 1)
     backoff[held.column("context").to_numpy()] = np.log10(held.column("weight").to_numpy())
-
-    gains = seen.join(F.broadcast(spark.createDataFrame(held)), "context").select(
-        (F.col("context") * CLASSES + F.col("word")).alias("key"), "n", F.log10(F.col("share") / F.col("p") / F.col("weight")).alias("value"))
-    hot = gains.orderBy(F.desc("n"), "key").limit(HOT).toArrow().sort_by("key")
-    ngrams = cut_lineage(gains.select((-1 - F.col("key")).alias("key"), "value").union(
-        words.select(F.shiftrightunsigned("key", 1), F.log10(F.col("n") + 1))))
-    return KatzModel(n_tokens, n_words, frequent, counts, backoff, hot.column("key").to_numpy(), hot.column("value").to_numpy(), ngrams)
+    same = Window.partitionBy("context")
+    weighed = seen.where("context >= 0").join(F.broadcast(spark.createDataFrame(held)), "context").withColumn("lead", F.lit(False)).select(
+        "context", "word", "n", "p", "kept", "total", "weight", "lead").union(seen.where("context < 0").select(
+            "context", "word", "n", "p", "kept", total.over(same).alias("total"), weight(lambda x: x.over(same)),
+            (F.col("word") == F.min("word").over(same)).alias("lead")))
+
+    def row(key: Column, n: Column, base: Column, more: Column) -> Column:
+        return F.struct(key.alias("key"), n.cast("long").alias("n"), base.cast("double").alias("base"), more.cast("double").alias("more"))
+
+    none = F.lit(None)
+    gain = row(-1 - _pair_key(), F.col("n"), none, F.log10(F.col("kept") / F.col("total") / F.col("p") / F.col("weight")))
+    own = row(F.col("context").bitwiseAND(F.lit(int(_REST))), none, none, F.log10("weight"))
+    table = cut_lineage(weighed.select(F.inline(F.when(F.col("lead"), F.array(gain, own)).otherwise(F.array(gain)))).union(
+        words.select(F.inline(F.array(row(F.col("key").bitwiseAND(F.lit(int(_REST))), none, F.log10(F.col("n") + 1), none))))))
+    hot = table.where("n is not null").orderBy(F.desc("n"), "key").limit(HOT).select(
+        (-1 - F.col("key")).alias("key"), "more").toArrow().sort_by("key")
+    return KatzModel(n_tokens, n_words, frequent, counts, backoff, hot.column("key").to_numpy(), hot.column("more").to_numpy(),
+                     table.select("key", "base", "more"))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,7 +191,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
         known = shared.value
         tokens, rows = _sequence(column)
         at, frequent = _find(known.frequent, tokens)
-        contexts, pairs = _pairs(tokens, rows, known.frequent)
+        contexts, _, pairs = _pairs(tokens, rows, known.frequent)
         hot_at, hot = _find(known.hot, pairs)
         return known, tokens, rows, at, frequent, contexts, pairs, hot_at, hot
 
@@ -164,7 +199,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
         for batch in batches:
             known, tokens, rows, at, frequent, contexts, _, hot_at, hot = parts(batch.column(2))
             base = np.full(len(tokens), -math.log10(known.tokens + known.words + 1))
-            more = known.backoff[contexts]
+            more = known.backoff[np.minimum(contexts, RARE)]
             if len(known.frequent):
                 base += np.where(frequent, np.log10(known.counts + 1)[at], 0)
                 more += np.where(hot, known.hot_gains[hot_at], 0)
@@ -173,11 +208,11 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
                                               add(base), add(more)], ["row", "doc_id", "n_tokens", "n_frequent", "base", "more"])
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What the totals leave open: rare words, and bigrams that are not hot."""
+        """What the totals leave open: rare words, which are contexts too, and bigrams that are not hot."""
         for batch in batches:
             _, tokens, rows, _, frequent, _, pairs, _, hot = parts(batch.column(2))
             of = np.repeat(batch.column(0).to_numpy(), np.diff(rows))
-            for key, left in (((tokens >> np.uint64(1)).view(np.int64), ~frequent), (-1 - pairs, ~hot)):
+            for key, left in (((tokens & _REST).view(np.int64), ~frequent), (-1 - pairs, ~hot)):
                 for i in range(0, len(key), 1 << 20):
                     part = left[i:i + (1 << 20)]
                     part_of, keys = of[i:i + (1 << 20)][part], key[i:i + (1 << 20)][part]
@@ -185,10 +220,8 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
                     yield pa.RecordBatch.from_arrays([pa.array(part_of[order]), pa.array(keys[order])], ["row", "key"])
 
     totals_of = texts.mapInArrow(totals, "row long, doc_id long, n_tokens long, n_frequent long, base double, more double")
-    is_word = F.col("key") >= 0
     found = (texts.mapInArrow(lookups, "row long, key long").join(model.ngrams, "key")
-             .groupBy("row").agg(F.count_if(is_word).alias("n_rare"), F.sum(F.when(is_word, F.col("value"))).alias("rare"),
-                                 F.sum(F.when(~is_word, F.col("value"))).alias("gain")))
+             .groupBy("row").agg(F.count("base").alias("n_rare"), F.sum("base").alias("rare"), F.sum("more").alias("gain")))
 
     def zero(name: str) -> Column:
         return F.coalesce(name, F.lit(0))

@@ -141,6 +141,34 @@ def test_katz_scores_and_probabilities_that_add_up(docs, empty):
     assert katz.score_texts(docs, katz.fit_katz(empty)).count() == len(TEXTS) + 1
 
 
+def test_katz_keeps_pairs_of_rare_words_apart(spark):
+    common = " ".join(f"w{i}" for i in range(katz.FREQUENT))
+    training = [common, common, "red fox", "red fox", "red hen", "blue fox w7", "w7 hen", "w7 fox"]
+    n, of_pair = Counter(), Counter()
+    for text in training:
+        tokens = [*text.split(), None]
+        n.update(tokens)
+        of_pair.update(zip(["start", *tokens], tokens))
+    factors = dict(enumerate(katz.discounts(Counter(of_pair.values())), 1))
+    after = {}
+    for (a, b), c in of_pair.items():
+        after.setdefault(a, {})[b] = c
+    p = lambda w: (n[w] + 1) / (sum(n.values()) + len(n) + 1)
+
+    def score(a, b):
+        own = after.get(a, {})
+        if b in own:
+            return math.log10(factors.get(own[b], 1) * own[b] / sum(own.values()))
+        left = 1 - sum(factors.get(c, 1) * c for c in own.values()) / max(1, sum(own.values()))
+        return math.log10(p(b) * left / (1 - sum(map(p, own))))
+
+    texts = ["red fox", "fox red", "red hen", "hen w7 hen", "blue blue fox w7", "unseen fox", "w1 w2 red"]
+    frame = lambda x: spark.createDataFrame(list(enumerate(x)), "doc_id long, text string")
+    for r in katz.score_texts(frame(texts), katz.fit_katz(frame(training))).collect():
+        tokens = [*texts[r["doc_id"]].split(), None]
+        assert r["score"] == pytest.approx(sum(map(score, ["start", *tokens], tokens)))
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 8))
