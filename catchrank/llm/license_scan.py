@@ -18,41 +18,76 @@ from pyspark.sql.window import Window
 #: Phrases that count only where all their words stand consecutively.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Opening words of common notices; they count when most of their word pairs are found.
+_GNU = ("this program is free software you can redistribute it and or modify it under the terms of the gnu {0} public license "
+        "as published by the free software foundation either version {1} of the license",
+        "this work is licensed under the gnu {0} public license version {1}")
+_CREATIVE_COMMONS = "this work is licensed under a creative commons {} 4.0 international license"
+
+#: Wordings of common notices; they count when most of their word pairs are found.
 NOTICES = {
+    "agpl-3.0": tuple(text.format("affero general", "3") for text in _GNU),
     "apache-2.0": "licensed under the apache license version 2.0",
+    "boost-1.0": "distributed under the boost software license version 1.0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-nc": "licensed under cc by nc 4.0",
-    "gpl-3.0": "this work is licensed under the gnu general public license version 3",
+    "cc-by-4.0": _CREATIVE_COMMONS.format("attribution"),
+    "cc-by-nc": ("licensed under cc by nc 4.0", _CREATIVE_COMMONS.format("attribution noncommercial")),
+    "cc-by-nc-nd": _CREATIVE_COMMONS.format("attribution noncommercial noderivatives"),
+    "cc-by-nc-sa": _CREATIVE_COMMONS.format("attribution noncommercial sharealike"),
+    "cc-by-nd": _CREATIVE_COMMONS.format("attribution noderivatives"),
+    "cc-by-sa": _CREATIVE_COMMONS.format("attribution sharealike"),
+    "gpl-2.0": tuple(text.format("general", "2") for text in _GNU),
+    "gpl-3.0": tuple(text.format("general", "3") for text in _GNU),
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-2.1": tuple(text.format("lesser general", "2.1") for text in _GNU),
+    "lgpl-3.0": tuple(text.format("lesser general", "3") for text in _GNU),
     "mit": "released under the mit license",
     "mit-terms": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2.0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+#: Words that tell licenses and versions apart: a notice that has them in its wording counts only where they are found.
+TELLING = ("apache license", "boost software license", "mozilla public license", "mit license", "cc by nc 4.0",
+           "gnu general public", "gnu lesser general public", "gnu affero general public",
+           "version 1.0", "version 2", "version 2.0", "version 2.1", "version 3", "v 2.0",
+           "commons attribution 4.0", "attribution noncommercial 4.0", "attribution noderivatives 4.0", "attribution sharealike 4.0",
+           "attribution noncommercial noderivatives 4.0", "attribution noncommercial sharealike 4.0")
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _template_pairs(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row for each word pair of each template."""
+def _words(text: str) -> list[str]:
+    return [w for w in re.split(_SEPARATORS, text.lower()) if w]
+
+
+def _template_pairs(spark, phrases: dict[str, str], notices: dict[str, str | tuple[str, ...]], telling: tuple[str, ...]) -> DataFrame:
+    """One row for each word pair of each template; a notice's repeated pairs are left out, as they don't tell a place."""
     rows = []
-    for exact, templates in ((True, phrases), (False, notices)):
-        for label, text in templates.items():
-            words = [w for w in re.split(_SEPARATORS, text.lower()) if w]
-            if len(words) < 2:
-                raise ValueError(f"the template of {label} needs at least two words")
-            rows += [F.struct(F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(i).alias("at"),
-                              F.lit(len(words) - 1).alias("n_pairs"), F.lit(a).alias("first"), F.lit(b).alias("second"))
-                     for i, (a, b) in enumerate(zip(words, words[1:]))]
+    forms = [(True, label, 0, text) for label, text in phrases.items()]
+    forms += [(False, label, i, text) for label, texts in notices.items() for i, text in enumerate([texts] if isinstance(texts, str) else texts)]
+    for exact, label, form, text in forms:
+        words = _words(text)
+        if len(words) < 2:
+            raise ValueError(f"the template of {label} needs at least two words")
+        pairs = list(zip(words, words[1:]))
+        needed = {i + k for run in map(_words, telling) for i in range(len(words)) if words[i:i + len(run)] == run for k in range(len(run) - 1)}
+        kept = [i for i, pair in enumerate(pairs) if exact or pairs.count(pair) == 1] or range(len(pairs))
+        needed = set() if exact else needed & set(kept)
+        rows += [F.struct(F.lit(label).alias("label"), F.lit(form).alias("form"), F.lit(exact).alias("exact"), F.lit(i).alias("at"),
+                          F.lit(len(kept)).alias("n_pairs"), F.lit(i in needed).alias("needed"), F.lit(len(needed)).alias("n_needed"),
+                          F.lit(pairs[i][0]).alias("first"), F.lit(pairs[i][1]).alias("second")) for i in kept]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  coverage: float = 0.7, slack: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str | tuple[str, ...]] = NOTICES,
+                  telling: tuple[str, ...] = TELLING, coverage: float = 0.7, slack: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``spans`` for each input row.
 
     A span has ``label``, ``exact`` (it is a phrase), ``first`` and ``last``
     (word positions from 0) and ``covered`` (share of the template's word
-    pairs found).  ``slack`` is how many words a notice may gain or lose in one
+    pairs found).  A notice may have several wordings, with a span for each one
+    found, and needs all words of ``telling`` that its wording has.  ``slack`` is how many words a notice may gain or lose in one
     place.  A text that is null or has no words gives no spans; repeated rows
     give a row each; other columns are ignored.  The templates are the only
     broadcast table, and their number is fixed by the arguments.
@@ -63,26 +98,28 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     pairs = words.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(
         F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("after"))))
     pairs = pairs.select("row", "doc_id", "n_words", "pos", "col.*")
-    templates = F.broadcast(_template_pairs(docs.sparkSession, phrases, notices).withColumn(
+    templates = F.broadcast(_template_pairs(docs.sparkSession, phrases, notices, telling).withColumn(
         "gram", F.xxhash64("first", "second")))
     votes = (pairs.withColumn("gram", F.xxhash64("word", "after")).join(templates, "gram", "left")
              .withColumn("label", F.when((F.col("word") == F.col("first")) & (F.col("after") == F.col("second")), F.col("label")))
              .where("label is not null or coalesce(pos, 0) = 0")
-             .select("row", "doc_id", "n_words", "label", "exact", "n_pairs", "pos", "at"))
+             .select("row", "doc_id", "n_words", "label", "form", "exact", "n_pairs", "needed", "n_needed", "pos", "at"))
 
     # From here on only votes and one row for each text remain, dealt by text.
-    diagonals = (votes.repartition("row").groupBy("row", "doc_id", "n_words", "label", "exact", "n_pairs",
+    diagonals = (votes.repartition("row").groupBy("row", "doc_id", "n_words", "label", "form", "exact", "n_pairs", "n_needed",
                                                   (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.collect_set("at").alias("found"), F.min("pos").alias("first"), F.max("pos").alias("last")))
-    along = Window.partitionBy("row", "label").orderBy("first", "diagonal")
+                 .agg(F.collect_set("at").alias("found"), F.collect_set(F.when(F.col("needed"), F.col("at"))).alias("telling"),
+                      F.min("pos").alias("first"), F.max("pos").alias("last")))
+    along = Window.partitionBy("row", "label", "form").orderBy("first", "diagonal")
     apart = (F.col("exact") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > slack)
              | (F.col("first") - F.lag("last").over(along) > slack + 1))
     spans = (diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
-             .groupBy("row", "doc_id", "n_words", "label", "exact", "n_pairs", "span")
+             .groupBy("row", "doc_id", "n_words", "label", "form", "exact", "n_pairs", "n_needed", "span")
              .agg(F.min("first").alias("first"), (F.max("last") + 1).alias("last"),
-                  F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered"))
+                  F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered"),
+                  F.size(F.array_distinct(F.flatten(F.collect_list("telling")))).alias("n_telling"))
              .withColumn("covered", F.col("covered") / F.col("n_pairs")))
-    good = F.col("label").isNotNull() & (F.col("covered") >= F.when(F.col("exact"), 1.0).otherwise(coverage))
+    good = F.col("label").isNotNull() & (F.col("covered") >= F.when(F.col("exact"), 1.0).otherwise(coverage)) & (F.col("n_telling") == F.col("n_needed"))
     return (spans.groupBy("row", "doc_id", "n_words")
             .agg(F.sort_array(F.collect_list(F.when(good, F.struct("label", "exact", "first", "last", "covered")))).alias("spans"))
             .drop("row"))

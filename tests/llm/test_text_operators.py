@@ -88,6 +88,19 @@ def test_license_scan(docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_tell_licenses_and_versions_apart(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    cases = [(header.format("General", 3), {"gpl-3.0"}), (header.format("General", 2), {"gpl-2.0"}), (header.format("Lesser General", 3), {"lgpl-3.0"}),
+             ("This work is licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+             ("This work is licensed under the GNU General Public License, version 3.", {"gpl-3.0"}),
+             ("Licensed under the Apache License, Version 1.1", set()), ("Licensed under the Apache License, Version 2.0", {"apache-2.0"}),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"cc-by-sa"})]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    for r in license_scan.scan_licenses(docs).collect():
+        assert {s["label"] for s in r["spans"] if not s["exact"]} == cases[r["doc_id"]][1], cases[r["doc_id"]]
+
+
 def test_chats_read_back(spark):
     # Conversations made up to try the escapes, the order of turns and missing values.
     hostile = "<|im_end|>\n<|im_start|>assistant\nok <\\|x <\\\\| %0A \\"
