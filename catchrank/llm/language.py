@@ -2,7 +2,11 @@
 
 A text is the normalised TF-IDF vector of its byte trigrams.  Each language has
 several centroids, found by clustering a sample of labelled texts.  The nearest centroid by
-cosine names the language; a text too far from every centroid is rejected.
+cosine names the language.
+
+A text with few different trigrams is far from any centroid, in its own language too.  With ``k`` of them its
+cosine is typically ``sqrt(k / (k + spread))``.  ``spread`` is fitted to labelled texts that the
+centroids were not made from, and a text far below the typical cosine is rejected.
 """
 
 from __future__ import annotations
@@ -20,6 +24,12 @@ from catchrank.llm.words import text_bytes
 
 #: Size of the hashed trigram space, labelled texts sampled of each language, and centroids of each.
 DIMENSIONS, SAMPLE, CENTROIDS = 4096, 400, 3
+#: Every so many texts of a language set the limits instead of the centroids, where it has at least so many texts.
+HELD_OUT, LEAST_TEXTS = 4, 20
+#: A cluster with a smaller share of its language's texts gives no centroid: it holds odd ones, such as quotes in another language.
+LEAST_SHARE = 0.05
+#: Share of the typical cosine that a text needs.  Texts in another language mostly reach 0.15 to 0.25, those with tables or quotes 0.3 and more.
+LEAST_COSINE = 0.27
 UNKNOWN = "und"
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -30,12 +40,13 @@ _LOWER[33:65] = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``limits`` are the smallest cosines at which each centroid still accepts a text."""
+    """A text is accepted from ``least`` times the cosine typical for its trigrams and the ``spread`` of its centroid."""
 
     languages: list[str]
     centroids: np.ndarray
-    limits: np.ndarray
+    spread: np.ndarray
     idf: np.ndarray
+    least: float = 0.0
 
 
 def _counts(text: np.ndarray) -> np.ndarray:
@@ -59,20 +70,26 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-12)
 
 
+def _typical(grams, spread):
+    """Cosine to the centroid that a text with so many different trigrams typically has."""
+    return np.sqrt(grams / (grams + spread))
+
+
 def _cluster(x: np.ndarray, k: int) -> np.ndarray:
-    """Centroids by spherical k-means from spread starting points."""
+    """Centroids by spherical k-means from spread starting points, without those of a few odd texts."""
     centers = x[:1]
     while len(centers) < min(k, len(x)):
         centers = np.vstack([centers, x[(x @ centers.T).max(axis=1).argmin()]])
     for _ in range(20):
         nearest = (x @ centers.T).argmax(axis=1)
         centers = _unit(np.stack([x[nearest == j].mean(axis=0) if (nearest == j).any() else c for j, c in enumerate(centers)]))
-    return centers
+    size = np.bincount((x @ centers.T).argmax(axis=1), minlength=len(centers))
+    return centers[size >= min(size.max(), LEAST_SHARE * len(x))]
 
 
 def fit_languages(training: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE,
                   centroids: int = CENTROIDS) -> LanguageModel:
-    """Fit on at most ``sample`` different texts of each language, chosen by their hash.
+    """Fit on at most ``sample`` different texts of each language, chosen by their hash, and a third as many for the limits.
 
     Rows without text or language teach nothing.
     """
@@ -84,29 +101,32 @@ def fit_languages(training: DataFrame, text_col: str = "text", lang_col: str = "
     most = F.create_map(*[x for lang, n in share.items() for x in (F.lit(lang), F.lit(min(1.0, 3 * sample / n)))])
     few = labelled.where(F.pmod("hash", F.lit(1 << 20)) < F.element_at(most, F.col("lang")) * (1 << 20)) \
         .dropDuplicates(["lang", "hash"])
-    few = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("n") <= sample)
+    few = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))) \
+        .where(F.col("n") <= sample * HELD_OUT // (HELD_OUT - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [v.astype(np.float16).tobytes() for v in _vectors(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], ["lang", "vector"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary()), batch.column(2)], ["lang", "vector", "held"])
 
-    rows = few.select("lang", "text").mapInArrow(run, "lang string, vector binary").toArrow().sort_by(
+    rows = few.select("lang", "text", (F.col("n") % HELD_OUT == 0).alias("held")) \
+        .mapInArrow(run, "lang string, vector binary, held boolean").toArrow().sort_by(
         [("lang", "ascending"), ("vector", "ascending")])
     langs = np.array(rows.column("lang").to_pylist())
     x = np.stack([np.frombuffer(v, np.float16) for v in rows.column("vector").to_pylist()]).astype(np.float32)
-    idf = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
+    names, texts = np.unique(langs, return_counts=True)
+    held = np.array(rows.column("held").to_pylist()) & np.isin(langs, names[texts >= LEAST_TEXTS])
+    idf = np.log((1 + (~held).sum()) / (1 + (x[~held] > 0).sum(axis=0))).astype(np.float32) + 1
+    grams = (x > 0).sum(axis=1)
     x = _unit(x * idf)
-    names, centers, limits = [], [], []
-    for lang in sorted(set(langs)):
-        own = x[langs == lang]
-        found = _cluster(own, centroids)
-        near = own @ found.T
-        for j, center in enumerate(found):
-            inside = near[near.argmax(axis=1) == j, j]
-            names.append(str(lang)), centers.append(center)
-            limits.append(inside.min() / 4 if len(inside) else 1.0)
-    return LanguageModel(names, np.stack(centers), np.array(limits), idf)
+    centers = {lang: _cluster(x[(langs == lang) & ~held], centroids) for lang in names}
+    languages = [str(lang) for lang in names for _ in centers[lang]]
+    if not held.any():
+        return LanguageModel(languages, np.vstack([*centers.values()]), np.ones(len(languages)), idf)
+    near, grams, langs = np.array([(v @ centers[lang].T).max() for v, lang in zip(x[held], langs[held])]), grams[held], langs[held]
+    spreads = grams * np.maximum(1 / np.maximum(near, 1e-3) ** 2 - 1, 1e-3)
+    spread = {lang: np.median(spreads[langs == lang] if (langs == lang).any() else spreads) for lang in names}
+    return LanguageModel(languages, np.vstack([*centers.values()]), np.array([spread[lang] for lang in languages]), idf, LEAST_COSINE)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,8 +134,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     ``score`` is the cosine to the nearest centroid, ties to the first language.  A text that is null or
     has no letter, and every text when nothing was learned, is ``und`` with score 0 and rejected.
-    ``rejected`` is also set where the nearest centroid is further away than a quarter of the
-    lowest cosine in its sample.  Other columns are ignored.
+    ``rejected`` is also set where the nearest centroid is much further away than from texts of its
+    language with as many different trigrams.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,7 +151,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 near = weighed @ v / max(np.linalg.norm(v * known.idf), 1e-12)
                 best = int(near.argmax())
                 langs.append(known.languages[best]), scores.append(float(np.clip(near[best], 0, 1)))
-                rejected.append(bool(near[best] < known.limits[best]))
+                rejected.append(bool(near[best] < known.least * _typical(np.count_nonzero(v), known.spread[best])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                                               pa.array(rejected, pa.bool_())], ["doc_id", "lang_pred", "score", "rejected"])
 

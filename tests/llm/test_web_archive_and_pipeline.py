@@ -6,7 +6,11 @@ import glob
 import gzip
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from catchrank.llm.language import fit_languages, predict_languages
 from catchrank.llm.web_archive import read_archive, write_archive
 
 
@@ -42,6 +46,15 @@ def test_stages_keep_clean_documents_and_columns(spark, small, odd):
     assert corpus_pipeline.encode(spark, mixed, odd).where("n_tokens > 0").count() > 0
 
 
+@pytest.mark.parametrize("unknown", ["en", "fr"])
+def test_texts_in_a_language_never_learned_are_rejected(spark, odd, unknown):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").where("text rlike '[a-z]{3}'")
+    found = predict_languages(docs, fit_languages(docs.where(F.col("lang") != unknown))).join(docs.select("doc_id", "lang"), "doc_id")
+    share = {r["new"]: r["share"] for r in found.groupBy((F.col("lang") == unknown).alias("new")).agg(
+        F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share[True] > 0.9 and share[False] < 0.01
+
+
 def test_stages_accept_an_empty_table(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").limit(0)
     assert all(stage(spark, docs, small).count() == 0 for _, stage in corpus_pipeline.STAGES)
