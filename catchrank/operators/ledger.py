@@ -28,7 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchrank import config
-
+from catchrank.operators.ordering import group_medians
+from catchrank.operators.relational import null_safe_join
+from catchrank.sources.files import cut_lineage
 
 VERSION_KEY = ("record_id", "posted_at")
 
@@ -164,6 +166,27 @@ def monitoring_status_mix(current: DataFrame) -> DataFrame:
     )
 
 
+def suspect_weights(ledger: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Current records whose weight is far from the usual for their species, gear and disposition.
+
+    Logarithms of weights above 0 are compared with their group's median, in units of
+    the median distance from it.  Medians are exact and no group is gathered
+    in one task.  ``year_share`` is the record's part of its stock's yearly weight.
+    """
+    group, year = ["agency_species_code", "agency_gear_code", "retained_or_discarded"], [*config.STOCK_CODE, "year"]
+    columns = list(dict.fromkeys([*group, *year, "weight_posted"]))
+    current = cut_lineage(latest_rows(ledger, columns))
+    logs = current.where("weight_posted > 0").withColumn("_x", F.ln("weight_posted"))
+    logs = cut_lineage(null_safe_join(logs, group_medians(logs, group, "_x", "_m"), group, "inner")
+                       .withColumn("_far", F.abs(F.col("_x") - F.col("_m"))))
+    spread = group_medians(logs, group, "_far", "_s").where("_s > 0")
+    suspect = null_safe_join(logs, spread, group, "inner").where(F.col("_far") > factor * F.col("_s"))
+    totals = current.groupBy(*year).agg(F.sum("weight_posted").alias("_total"))
+    return null_safe_join(suspect, totals, year, "left").select(
+        "record_id", "posted_at", "weight_posted", F.exp("_m").alias("typical_mt"), ((F.col("_x") - F.col("_m")) / F.col("_s")).alias("deviation"),
+        F.when(F.col("_total") != 0, F.col("weight_posted") / F.col("_total")).alias("year_share"))
+
+
 def revision_impact(ledger: DataFrame) -> DataFrame:
     """First-posted against current catch of revised records, per stock-year.
 

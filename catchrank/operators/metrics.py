@@ -277,7 +277,11 @@ def summary_metrics(catch: DataFrame, limits: DataFrame, register: DataFrame) ->
     # Every indicator reads the cells; they are stock-sized, so they are
     # written once to the shared folder instead of letting each branch
     # re-derive them from the catch table.
-    cells = cut_lineage(stock_year_cells(catch_exclusion(catch)))
+    return summary_of_cells(cut_lineage(stock_year_cells(catch_exclusion(catch))), limits, register)
+
+
+def summary_of_cells(cells: DataFrame, limits: DataFrame, register: DataFrame) -> DataFrame:
+    """The summary table from cells of the catch without the excluded code."""
     yearly = code_year_table(cells)
     annual = yearly.select(*K4, "year", "c_mt")
     measures = code_stats(yearly)

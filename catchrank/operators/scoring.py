@@ -20,6 +20,7 @@ from catchrank.operators.relational import null_safe_join
 
 K3 = list(config.STOCK)
 K4 = list(config.STOCK_CODE)
+Keys = tuple[str, ...]
 
 
 class WeightConfigError(ValueError):
@@ -103,13 +104,14 @@ def _reject(problems: DataFrame) -> None:
 # Metric values -------------------------------------------------------------
 
 
-def scale_by_max(df: DataFrame, column: str) -> DataFrame:
-    """Divide ``column`` by its largest non-missing value over all rows.
+def scale_by_max(df: DataFrame, column: str, within: Keys = ()) -> DataFrame:
+    """Divide ``column`` by its largest non-missing value over all rows, or
+    over those equal in ``within``.
 
-    The maximum is read through a scalar subquery (no cross join, no global
-    window); missing values stay missing.
+    The maximum over all rows is read through a scalar subquery (no cross
+    join, no global window); missing values stay missing.
     """
-    largest = df.agg(F.max(column)).scalar()
+    largest = F.max(column).over(Window.partitionBy(*within)) if within else df.agg(F.max(column)).scalar()
     return df.withColumn(column, ratio(F.col(column), largest))
 
 
@@ -124,64 +126,64 @@ def scenario_right_join(values: DataFrame, weights_long_table: DataFrame) -> Dat
     return values.join(weights_long_table, "metric", "right")
 
 
-def scaled_quantitative_metrics(summary: DataFrame) -> DataFrame:
+def scaled_quantitative_metrics(summary: DataFrame, within: Keys = ()) -> DataFrame:
     """The quantitative metrics in long form, scaled for scoring, NULL and
     NaN as 0.  ``mean_cp_ofl`` is divided by its largest value over all
     stocks, read through a scalar subquery (no cross join, no global window).
     """
-    summary = scale_by_max(summary, config.MAX_SCALED_METRIC)
+    summary = scale_by_max(summary, config.MAX_SCALED_METRIC, within)
     scaled = {m: F.col(m).cast("double") for m in config.QUANTITATIVE_METRICS}
     for metric, divisor in config.METRIC_DIVISORS.items():
         scaled[metric] = scale_by_constant(metric, divisor)
-    wide = summary.select(*K3, "agency_species_code",
+    wide = summary.select(*within, *K3, "agency_species_code",
                           *[fill_missing(expr).alias(m) for m, expr in scaled.items()])
-    return wide.unpivot([*K3, "agency_species_code"], list(config.QUANTITATIVE_METRICS), "metric", "value")
+    return wide.unpivot([*within, *K3, "agency_species_code"], list(config.QUANTITATIVE_METRICS), "metric", "value")
 
 
-def qualitative_metrics_long(summary: DataFrame) -> DataFrame:
+def qualitative_metrics_long(summary: DataFrame, within: Keys = ()) -> DataFrame:
     """The yes/no attributes in long form, text unchanged."""
-    return summary.select(*K3, "agency_species_code", *config.FLAGS).unpivot(
-        [*K3, "agency_species_code"], list(config.FLAGS), "metric", "flag_value")
+    return summary.select(*within, *K3, "agency_species_code", *config.FLAGS).unpivot(
+        [*within, *K3, "agency_species_code"], list(config.FLAGS), "metric", "flag_value")
 
 
-def encoded_flags(summary: DataFrame, weights: DataFrame) -> DataFrame:
+def encoded_flags(summary: DataFrame, weights: DataFrame, within: Keys = ()) -> DataFrame:
     """Active attributes as numbers: ``yes_value`` for exactly ``yes``, 0 for
     other text, NULL for NULL."""
     active = active_weights(weights, config.QUALITATIVE).select("metric", "yes_value")
-    return (qualitative_metrics_long(summary).join(active, "metric")
-            .select(*K3, "agency_species_code", "metric",
+    return (qualitative_metrics_long(summary, within).join(active, "metric")
+            .select(*within, *K3, "agency_species_code", "metric",
                     encode_flag("flag_value", "yes_value").alias("value")))
 
 
-def weighted_metric_values(summary: DataFrame, weights: DataFrame) -> DataFrame:
+def weighted_metric_values(summary: DataFrame, weights: DataFrame, within: Keys = ()) -> DataFrame:
     """Every active metric value of every stock code, once per scenario, with
     its weight and product.  Inactive metrics are absent."""
     check_weights(weights)
-    quantitative = scaled_quantitative_metrics(summary)
-    qualitative = encoded_flags(summary, weights)
+    quantitative = scaled_quantitative_metrics(summary, within)
+    qualitative = encoded_flags(summary, weights, within)
     values = quantitative.unionByName(qualitative)
     long = weights_long(weights).select("metric", "scenario", "weighting")
     return (values.join(long, "metric")
-            .select(*K3, "agency_species_code", "metric", "scenario", "value", "weighting",
+            .select(*within, *K3, "agency_species_code", "metric", "scenario", "value", "weighting",
                     (F.col("value") * F.col("weighting")).alias("weighted")))
 
 
 # Scores and ranks ----------------------------------------------------------
 
 
-def scenario_scores(weighted: DataFrame) -> DataFrame:
+def scenario_scores(weighted: DataFrame, within: Keys = ()) -> DataFrame:
     """Total weighted score per stock and scenario; NULL if any term is."""
-    return weighted.groupBy(*K3, "scenario").agg(strict_sum("weighted").alias("tot_score"))
+    return weighted.groupBy(*within, *K3, "scenario").agg(strict_sum("weighted").alias("tot_score"))
 
 
-def tie_groups(scores: DataFrame, column: str = "tot_score") -> DataFrame:
+def tie_groups(scores: DataFrame, column: str = "tot_score", within: Keys = ()) -> DataFrame:
     """Add ``_tie``: the number of the score's tie group in its scenario, 0 for the highest.
 
     A new group begins where a score lies more than ``TIE_GAP`` below the one
     before it.  Missing scores have no group.
     """
     score = F.col(column)
-    order = Window.partitionBy("scenario").orderBy(score.desc_nulls_last())
+    order = Window.partitionBy(*within, "scenario").orderBy(score.desc_nulls_last())
     before = F.lag(score).over(order)
     opens = F.coalesce((before != score) & (before - score > config.TIE_GAP), F.lit(False)).cast("long")
     marked = scores.withColumn("_opens", opens)
@@ -189,7 +191,7 @@ def tie_groups(scores: DataFrame, column: str = "tot_score") -> DataFrame:
     return marked.withColumn("_tie", F.when(score.isNotNull(), group)).drop("_opens")
 
 
-def scenario_ranks(scores: DataFrame, nulls: str = "first") -> DataFrame:
+def scenario_ranks(scores: DataFrame, nulls: str = "first", within: Keys = ()) -> DataFrame:
     """Rank 1..N per scenario, highest score first.
 
     Scores within ``TIE_GAP`` of the next one tie, and of tied stocks the later
@@ -202,8 +204,8 @@ def scenario_ranks(scores: DataFrame, nulls: str = "first") -> DataFrame:
     tie = F.col("_tie")
     order = [tie.asc_nulls_first() if nulls == "first" else tie.asc_nulls_last()]
     order += [F.col(k).desc_nulls_first() for k in K3]
-    window = Window.partitionBy("scenario").orderBy(*order)
-    return tie_groups(scores).select(*K3, "scenario", "tot_score",
+    window = Window.partitionBy(*within, "scenario").orderBy(*order)
+    return tie_groups(scores, within=within).select(*within, *K3, "scenario", "tot_score",
                          F.row_number().over(window).cast("bigint").alias("final_ranks"))
 
 
@@ -214,10 +216,14 @@ def top_flag(ranks: DataFrame, k: int = config.TOP_K) -> DataFrame:
 
 
 def priority_rankings(summary: DataFrame, weights: DataFrame, k: int = config.TOP_K,
-                      nulls: str = "first") -> DataFrame:
-    """Score every stock under each scenario, rank, and flag the top ``k``."""
-    ranks = scenario_ranks(scenario_scores(weighted_metric_values(summary, weights)), nulls)
-    return top_flag(ranks, k).select(*K3, "scenario", "tot_score", "final_ranks", "top_stocks")
+                      nulls: str = "first", within: Keys = ()) -> DataFrame:
+    """Score every stock under each scenario, rank, and flag the top ``k``.
+
+    ``within`` names columns that tell several summary tables apart which
+    stand under each other in ``summary``; each is scored and ranked on its own.
+    """
+    ranks = scenario_ranks(scenario_scores(weighted_metric_values(summary, weights, within), within), nulls, within)
+    return top_flag(ranks, k).select(*within, *K3, "scenario", "tot_score", "final_ranks", "top_stocks")
 
 
 def top_k(ranks: DataFrame, k: int = config.TOP_K) -> DataFrame:

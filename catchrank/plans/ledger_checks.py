@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchrank import config
 from catchrank.operators import extract, ledger
+from catchrank.operators.names import name_crosswalk
 from catchrank.operators.relational import filter_period_area
 from catchrank.plans.common import output_path, tables
 from catchrank.sources.files import write_and_read
@@ -91,3 +92,14 @@ def catch_in_period_area(spark: SparkSession, tables_dir: str,
     """Ledger rows (repeats kept) of one area within an inclusive year range."""
     frame = tables(spark, tables_dir).ledger().select(*LEDGER_VIEW)
     return filter_period_area(frame, first, last, area)
+
+
+def suspect_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose weight is far from the usual for their species and gear."""
+    return ledger.suspect_weights(tables(spark, tables_dir).ledger())
+
+
+def stock_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register name that every stock spelling in the ledger and limits tables stands for."""
+    t = tables(spark, tables_dir)
+    return name_crosswalk(t.register(), catch_ledger=t.ledger(), catch_limits=t.limits())

@@ -104,6 +104,9 @@ SUMMARY = _struct(
     ("teleost", S),
 )
 
+# Summary tables saved at successive times, one under the other.
+SUMMARY_VERSIONS = StructType([StructField("saved_at", TimestampNTZType(), True), *SUMMARY.fields])
+
 RANKINGS = _struct(
     ("fmp_area", S),
     ("species_name", S),

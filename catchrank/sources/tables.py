@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from catchrank import schemas
+from catchrank.operators.relational import clean_names
 from catchrank.sources.files import csv_text
 
 LEDGER = "catch_ledger"
@@ -22,6 +23,7 @@ LIMITS = "catch_limits"
 WEIGHTS = "metric_weights"
 SWEEP = "sweep_weights"
 SWEEP_LOOKUP = "sweep_lookup"
+SUMMARY_VERSIONS = "summary_versions"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,10 +42,11 @@ def lookup_scan(spark: SparkSession, path: str, schema: StructType, fmt: str | N
     """Read a small hand-kept side table exported as Parquet, CSV or JSON.
 
     The format comes from ``fmt`` or the path's extension (Parquet when there
-    is none).  The file's own columns are read, every column of ``schema``
-    must be among them, and each is cast by name to its declared type; other
-    columns are left out.  A missing column is an error naming it, rather
-    than a silently missing metric later on.
+    is none).  Headers are found as people write them (``FMP Area`` is
+    ``fmp_area``).  Every column of ``schema`` must be there, and each is cast by name to
+    its declared type; other columns are left out.  A missing column is an
+    error naming it, rather than a silently missing metric later on, and so is
+    ``4.5`` in a column of whole numbers; ``4.0`` is 4.
     """
     kind = (fmt or path.rstrip("/").rsplit(".", 1)[-1]).lower()
     if kind == "csv":
@@ -52,10 +55,20 @@ def lookup_scan(spark: SparkSession, path: str, schema: StructType, fmt: str | N
         frame = spark.read.json(path)
     else:
         frame = spark.read.parquet(path)
+    frame = clean_names(frame)
     missing = [f.name for f in schema.fields if f.name not in frame.columns]
     if missing:
         raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
-    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return frame.select(*[_cast(frame, f) for f in schema.fields])
+
+
+def _cast(frame: DataFrame, field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, IntegralType) and not isinstance(frame.schema[field.name].dataType, IntegralType):
+        exact = value.cast("decimal(38,6)")
+        problem = F.concat(F.lit(f"{field.name} must hold whole numbers: "), value.cast(StringType()))
+        value = F.when(exact % 1 != 0, F.raise_error(problem)).otherwise(exact)
+    return value.cast(field.dataType).alias(field.name)
 
 
 @dataclass(frozen=True)
@@ -99,3 +112,6 @@ class Tables:
 
     def sweep_lookup(self) -> DataFrame:
         return self._side(SWEEP_LOOKUP, schemas.SWEEP_LOOKUP)
+
+    def summary_versions(self) -> DataFrame:
+        return read_parquet(self.spark, table_path(self.folder, SUMMARY_VERSIONS), schemas.SUMMARY_VERSIONS)
