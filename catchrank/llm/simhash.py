@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,44 +68,63 @@ def _fingerprints(shingle_words: int):
     return run
 
 
-def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(bits: np.ndarray) -> np.ndarray:
     """Link each fingerprint of a bucket to the first one that it is connected with there."""
-    for batch in batches:
-        links = [np.zeros((2, 0), np.uint64)]
-        for bucket in batch.column(0):
-            bits = bucket.values.to_numpy().view(np.uint64)
-            near = np.bitwise_count(bits[:, None] ^ bits) <= DISTANCE
-            first, before = near.argmax(axis=1), None
-            while before is None or (first != before).any():
-                before, first = first, np.where(near, first, len(bits)).min(axis=1)
-            links.append(np.stack([bits, bits[first]])[:, first < np.arange(len(bits))])
-        a, b = np.concatenate(links, axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    near = np.bitwise_count(bits[:, None] ^ bits) <= DISTANCE
+    first, before = near.argmax(axis=1), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(near, first, len(bits)).min(axis=1)
+    return np.stack([bits, bits[first]])[:, first < np.arange(len(bits))]
+
+
+def _compare_buckets(large: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links inside the buckets of sorted rows; rows of larger buckets are passed on, without ``b``."""
+        held, passing = np.zeros((3, 0), np.int64), None
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else np.hstack([held, np.stack([c.to_numpy() for c in batch.columns])])
+            wide = rows[0] == passing if passing is not None else np.zeros(rows.shape[1], bool)
+            passed, rows = [rows[:, wide]], rows[:, ~wide]
+            # The last bucket may go on in the next batch.
+            end = rows.shape[1] if batch is None or not rows.size else np.searchsorted(rows[0], rows[0, -1])
+            rows, held = rows[:, :end], rows[:, end:]
+            if held.shape[1] > large:
+                passing = held[0, 0]
+                passed.append(held)
+                held = held[:, :0]
+            starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, :1] - 1))
+            sizes = np.diff(starts, append=rows.shape[1])
+            links = [np.zeros((2, 0), np.uint64)]
+            for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+                if size > large:
+                    passed.append(rows[:, start:start + size])
+                else:
+                    links.append(_links(rows[1, start:start + size].view(np.uint64)))
+            a, b = np.hstack(links).view(np.int64)
+            bucket, bits, low = np.hstack(passed)
+            nulls = lambda n: pa.nulls(n, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(pair) for pair in (
+                [pa.array(a), pa.array(bits)], [pa.array(b), nulls(len(bits))], [nulls(len(a)), pa.array(bucket)], [nulls(len(a)), pa.array(low)])],
+                ["a", "b", "bucket", "low"])
+    return run
 
 
 def near_fingerprints(prints: DataFrame, large: int = LARGE) -> DataFrame:
     """Links ``(a, b)`` that connect all different values of ``bits`` at most ``DISTANCE`` bits apart, directly or over others."""
-    rows = prints.select("bits", F.lit(0).cast("long").alias("bucket"), F.lit(0).alias("low"))
+    rows = prints.select("bits", F.lit(0).cast("long").alias("bucket"), F.lit(0).cast("long").alias("low"))
     links = []
     for width in (64, 32, 16):
         # One variant for each bit of both halves of the part that is still open; `low` is where the other half begins.
         half = width // 2
-        rows = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).selectExpr(
-            "bits", f"low + {half} * (1 - bit div {half}) as low",
+        variants = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).selectExpr(
             f"xxhash64(bucket, bit, bits & shiftleft({(1 << half) - 1}L, cast(low + {half} * (bit div {half}) as int))"
-            " & ~shiftleft(1L, low + bit)) as bucket").selectExpr("bits", "bucket", "cast(low as int) as low")
-        buckets = cut_lineage(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("bits").alias("a"), F.max("bits").alias("b"))
-                              .where("size > 1"))
-        links.append(buckets.where("size = 2").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE).select("a", "b"))
-        several = F.col("size") > 2
-        if width > 16:
-            several &= F.col("size") <= large
-        links.append(rows.join(buckets.where(several).select("bucket"), "bucket").groupBy("bucket")
-                     .agg(F.sort_array(F.collect_list("bits")).alias("found")).select("found").mapInArrow(_bucket_links, "a long, b long"))
-        rest = buckets.where(F.col("size") > large).select("bucket")
-        if rest.isEmpty():
+            " & ~shiftleft(1L, cast(low + bit as int))) as bucket", "bits", f"low + {half} * (1 - bit div {half}) as low")
+        found = cut_lineage(variants.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            _compare_buckets(large if width > 16 else np.inf), "a long, b long, bucket long, low long"))
+        links.append(found.where("b is not null").select("a", "b"))
+        rows = found.where("b is null").select(F.col("a").alias("bits"), "bucket", "low")
+        if rows.isEmpty():
             break
-        rows = cut_lineage(rows.join(rest, "bucket"))
     return reduce(DataFrame.union, links)
 
 
