@@ -12,18 +12,18 @@ its shuffle, so a hot species is pre-summed in every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchrank import config
 from catchrank.functions import strict_max, strict_sum
 from catchrank.operators.ledger import current_versions
-from catchrank.operators.relational import exclude_combination, filter_period_area
+from catchrank.operators.relational import distinct_keys, exclude_combination, filter_equality, filter_period_area
 
 
 def allowlist_pairs(register: DataFrame) -> DataFrame:
     """Distinct listed (area, species code) pairs."""
-    return register.select("fmp_area", "agency_species_code").distinct()
+    return distinct_keys(register, ["fmp_area", "agency_species_code"])
 
 
 def allowlist_semi_join(ledger: DataFrame, register: DataFrame) -> DataFrame:
@@ -40,11 +40,13 @@ def catch_rollup(rows: DataFrame, keys: tuple[str, ...] = config.RECORD_DESCRIPT
 
 def extract_catch(ledger: DataFrame, register: DataFrame,
                   years: tuple[int, int] = config.EXTRACT_YEARS,
-                  areas: tuple[str, ...] = config.EXTRACT_AREAS) -> DataFrame:
+                  areas: tuple[str, ...] = config.EXTRACT_AREAS, where: Column | None = None) -> DataFrame:
     """The catch table: current, allow-listed records of the given years and
-    areas, rolled up to record descriptions."""
+    areas, rolled up to record descriptions.  ``where`` narrows them further
+    by columns of the record description."""
     needed = ["record_id", "posted_at", *config.RECORD_DESCRIPTION, "weight_posted"]
-    scoped = allowlist_semi_join(filter_period_area(ledger.select(*needed), years[0], years[1], areas), register)
+    rows = filter_period_area(ledger.select(*needed), years[0], years[1], areas)
+    scoped = allowlist_semi_join(rows if where is None else rows.where(where), register)
     return catch_rollup(current_versions(ledger.select(*needed), scoped))
 
 
@@ -73,6 +75,5 @@ def peak_catch(ledger: DataFrame, register: DataFrame, within_group: bool,
     current = current_versions(ledger.select(*needed), scoped)
     yearly = current.groupBy("year", "fmp_area", "species_name", "species_group_code").agg(
         strict_sum("weight_posted").alias("catch_mt"))
-    kept = yearly.where(F.col("species_group_code") == group if within_group
-                        else F.col("species_group_code") != group)
+    kept = filter_equality(yearly, "species_group_code", group, negate=not within_group)
     return kept.groupBy("species_name").agg(strict_max("catch_mt").alias("max_catch"))

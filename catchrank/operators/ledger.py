@@ -193,7 +193,10 @@ def revision_impact(ledger: DataFrame) -> DataFrame:
     A revised record has two or more distinct versions; each of its two
     versions counts under its own year, stock and weight.
     """
-    revised = _versions(ledger, ["weight_posted", "year", *config.STOCK_CODE]).where(F.col("n_versions") >= 2)
+    version = F.struct("posted_at", "weight_posted", "year", *config.STOCK_CODE)
+    # Rows with equal record and time are copies, so two versions differ in time.
+    revised = ledger.groupBy("record_id").agg(F.min(version).alias("_first"), F.max(version).alias("_latest")) \
+        .where(F.col("_first.posted_at") < F.col("_latest.posted_at"))
     ends = revised.select(F.posexplode(F.array("_first", "_latest"))).select((F.col("pos") == 0).alias("_is_first"), "col.*")
     keys = [*config.STOCK_CODE, "year"]
     return ends.groupBy(*keys).agg(

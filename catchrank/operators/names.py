@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchrank import config
-from catchrank.operators.relational import null_safe_join
+from catchrank.operators.relational import null_safe_join, union_by_name
 
 K3 = list(config.STOCK)
 
@@ -25,10 +25,8 @@ def name_crosswalk(register: DataFrame, **sources: DataFrame) -> DataFrame:
     ``alike`` when one candidate differs only in case and spacing,
     ``ambiguous`` when several do, and ``none`` without any.
     """
-    spellings = None
-    for source, rows in sources.items():
-        counted = rows.groupBy(*K3).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(source).alias("source"), *K3, "n_rows")
-        spellings = counted if spellings is None else spellings.unionByName(counted)
+    spellings = union_by_name(*[rows.groupBy(*K3).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("source", F.lit(source))
+                                for source, rows in sources.items()])
     listed = register.where(F.col("species_group_code").isNotNull()).select(*K3).distinct()
     alike = listed.groupBy("fmp_area", "species_group_code", plain_name(F.col("species_name")).alias("_plain")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("species_name").alias("_name"))

@@ -57,9 +57,7 @@ def filter_period_area(df: DataFrame, first: int, last: int, areas: str | tuple[
                        year: str = "year", area: str = "fmp_area") -> DataFrame:
     """Inclusive year range and area equality; NULL never passes."""
     areas = (areas,) if isinstance(areas, str) else tuple(areas)
-    cond = F.col(year).between(first, last)
-    cond = cond & (F.col(area) == areas[0] if len(areas) == 1 else F.col(area).isin(*areas))
-    return df.where(cond)
+    return filter_membership(df.where(F.col(year).between(first, last)), **{area: areas})
 
 
 def filter_equality(df: DataFrame, column: str, value, negate: bool = False) -> DataFrame:

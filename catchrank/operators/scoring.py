@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catchrank import config
 from catchrank.functions import encode_flag, fill_missing, ratio, stock_label, strict_sum
 from catchrank.functions.expressions import scale_by_constant
-from catchrank.operators.relational import null_safe_join
+from catchrank.operators.relational import null_safe_join, sort_rows
 
 K3 = list(config.STOCK)
 K4 = list(config.STOCK_CODE)
@@ -239,7 +239,7 @@ def leaderboard(rankings: DataFrame, scenarios: tuple[str, ...] = config.SCENARI
     the stock at that rank."""
     labelled = top_k(rankings, k).withColumn("_label", stock_label(*K3))
     cols = [F.max(F.when(F.col("scenario") == s, F.col("_label"))).alias(s) for s in scenarios]
-    return labelled.groupBy("final_ranks").agg(*cols).orderBy("final_ranks")
+    return sort_rows(labelled.groupBy("final_ranks").agg(*cols), ["final_ranks"])
 
 
 def scenario_score_matrix(scores: DataFrame, scenarios: tuple[str, ...] = config.SCENARIOS) -> DataFrame:

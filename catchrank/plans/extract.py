@@ -8,10 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchrank import schemas
 from catchrank.operators import extract
 from catchrank.plans.common import catch_of, output_path, tables
-from catchrank.plans.incremental import IncrementalCatch
+from catchrank.plans.incremental import build_catch, merge_postings, read_catch
 from catchrank.sources.files import write_and_read
 
 
@@ -51,10 +50,8 @@ def catch_incremental_merge(spark: SparkSession, tables_dir: str, cutoff: str =
     its table in a folder of its own.
     """
     t = tables(spark, tables_dir)
-    root = output_path(spark, tables_dir, "catch_incremental_merge", f"catch-{uuid.uuid4().hex}", out_dir)
-    table = IncrementalCatch(spark, root, t.register())
+    path = output_path(spark, tables_dir, "catch_incremental_merge", f"catch-{uuid.uuid4().hex}", out_dir)
     at = F.to_timestamp_ntz(F.lit(cutoff))
-    table.merge(t.ledger().where(F.col("posted_at") <= at))
-    later = t.ledger().where(F.col("posted_at") > at)
-    table.merge(later)
-    return table.read().select(*schemas.CATCH.names)
+    build_catch(path, t.ledger().where(F.col("posted_at") <= at), t.register())
+    merge_postings(path, t.ledger().where(F.col("posted_at") > at), t.ledger(), t.register())
+    return read_catch(spark, path)

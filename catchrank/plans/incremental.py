@@ -1,119 +1,57 @@
-"""A catch table kept current by merging newly posted ledger rows.
+"""The catch table kept current as the ledger grows.
 
-Everything is stored by *cell*, a year and area of the extract:
-
-* ``records``: every version that was the latest of its record when it was
-  merged.  A merge adds the versions that its rows replace or introduce.  Where
-  a record leaves a cell, that cell gets a row saying so.
-* ``catch``: the catch table.  A merge writes the cells its records touch, summed
-  anew from their current records, so no floating-point subtraction is involved.
-* ``cells``: which merge wrote a cell last.
-
-A merge therefore writes its own records and the touched cells, whatever the
-size of the table.  Of records outside the extract only the number and the posting time
-are kept.  A merge counts once it is in the commit log; one that stops before
-leaves files that nobody reads.  Rows that are not later than what is stored change
-nothing, so any batch can be merged again, and merging the ledger in any split
-and order equals the batch extract.
+The table is partitioned by landing year and area.  Newly posted rows touch the
+years and areas of their records' versions, new and earlier ones.  Only these
+partitions are computed anew, from the ledger as it stands, and replaced by
+dynamic partition overwrite.  So a revision takes back what its record added
+before, and merging the same rows again writes the same partitions.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from catchrank import config, schemas
-from catchrank.operators.extract import allowlist_pairs, catch_rollup
-from catchrank.operators.ledger import current_versions
-from catchrank.sources.files import CommitLog, cut_lineage
-
-K13 = list(config.RECORD_DESCRIPTION)
-CELL = ["cell_year", "cell_area"]
-VALUES = [*K13, "weight_posted"]
-
-_LEDGER_TYPES = {f.name: f.dataType for f in schemas.LEDGER.fields}
-_CELL_FIELDS = [StructField("cell_year", LongType()), StructField("cell_area", StringType())]
-RECORDS = StructType([StructField(c, _LEDGER_TYPES[c]) for c in ["record_id", "posted_at", *VALUES]]
-                     + [StructField("in_cell", BooleanType()), *_CELL_FIELDS])
-CATCH = StructType([*schemas.CATCH.fields, StructField("version", LongType()), *_CELL_FIELDS])
-CELLS = StructType([StructField("version", LongType()), *_CELL_FIELDS])
+from catchrank.operators.extract import extract_catch
+from catchrank.sources.files import read_table
 
+CELL = ["year", "fmp_area"]
 
-class IncrementalCatch:
-    """The catch table at ``root``, updated by :meth:`merge`."""
 
-    def __init__(self, spark: SparkSession, root: str, register: DataFrame,
-                 years: tuple[int, int] = config.EXTRACT_YEARS,
-                 areas: tuple[str, ...] = config.EXTRACT_AREAS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/commits")
-        self.register = register
-        self.years = years
-        self.areas = areas
+def merge_postings(path: str, posted: DataFrame, ledger: DataFrame, register: DataFrame,
+                   years: tuple[int, int] = config.EXTRACT_YEARS, areas: tuple[str, ...] = config.EXTRACT_AREAS) -> None:
+    """Bring the catch table at ``path`` up to date with rows newly ``posted`` to the ledger.
 
-    def _read(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{table}/merge={folder}" for folder in folders]
-        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-                .select(*schema.names))
+    ``ledger`` holds these rows too.  The table is made by its first merge.
+    """
+    records = posted.select("record_id").distinct()
+    versions = ledger.select("record_id", *CELL).where(F.col("year").between(*years) & F.col("fmp_area").isin(*areas))
+    # At most one row for each year and area of the extract.
+    touched = [tuple(r) for r in versions.join(records, "record_id", "left_semi").select(*CELL).distinct().collect()]
+    if touched:
+        replace_cells(path, touched, ledger, register)
 
-    def _in_cells(self, rows: DataFrame) -> DataFrame:
-        """Rows with their cell; rows outside the extract have none, and no values."""
-        listed = (allowlist_pairs(self.register)
-                  .where(F.col("fmp_area").isNotNull() & F.col("agency_species_code").isNotNull())
-                  .withColumn("_listed", F.lit(True)))
-        inside = F.coalesce(F.col("_listed") & F.col("year").between(*self.years) & F.col("fmp_area").isin(*self.areas),
-                            F.lit(False))
-        flagged = rows.join(listed, ["fmp_area", "agency_species_code"], "left").withColumn("in_cell", inside)
-        kept = {c: F.when(F.col("in_cell"), F.col(c)).alias(c) for c in VALUES}
-        return flagged.select("record_id", "posted_at", *kept.values(), "in_cell",
-                              kept["year"].alias("cell_year"), kept["fmp_area"].alias("cell_area"))
 
-    def merge(self, rows: DataFrame) -> int | None:
-        """Merge ledger rows; returns the new version, or None if nothing changed."""
-        log = self.log.entries()
-        folders = [folder for _, folder in log]
-        incoming = self._in_cells(current_versions(rows.select("record_id", "posted_at", *VALUES)))
-        before = (self._read("records", folders, RECORDS).groupBy("record_id")
-                  .agg(F.max(F.struct("posted_at", "in_cell", *CELL)).alias("_before")))
-        later = F.col("_before").isNull() | (F.col("posted_at") > F.col("_before.posted_at"))
-        changed = cut_lineage(incoming.join(before, "record_id", "left").where(later))
-        if changed.isEmpty():
-            return None
-        moved = changed.where(F.col("_before.in_cell") & ~(F.col("in_cell") & (F.col("_before.cell_year") == F.col("cell_year"))
-                                                           & (F.col("_before.cell_area") == F.col("cell_area"))))
-        left = moved.select("record_id", "posted_at", F.lit(False).alias("in_cell"), "_before.cell_year", "_before.cell_area")
+def replace_cells(path: str, cells: list[tuple[int, str]], ledger: DataFrame, register: DataFrame) -> None:
+    """Compute the catch of the given years and areas anew and replace their partitions."""
+    spark = ledger.sparkSession
+    inside = reduce(lambda a, b: a | b, [(F.col("year") == year) & (F.col("fmp_area") == area) for year, area in cells])
+    catch = extract_catch(ledger, register, (min(y for y, _ in cells), max(y for y, _ in cells)), tuple({a for _, a in cells}), inside)
+    # A row without a species replaces a partition that has no catch any more; readers leave it out.
+    marks = spark.createDataFrame(cells, "year bigint, fmp_area string")
+    (catch.unionByName(marks, allowMissingColumns=True).hint("rebalance", *CELL)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*CELL).parquet(path))
 
-        version = log[-1][0] + 1 if log else 1
-        folder = f"{version:08d}-{uuid.uuid4().hex}"
-        records = changed.drop("_before").unionByName(left, allowMissingColumns=True).select(*RECORDS.names)
-        self._write(records, "records", folder)
 
-        # At most one cell for each year and area of the extract.
-        touched = self._read("records", [folder], RECORDS).select(*CELL).where("cell_year is not null").distinct()
-        self._write(touched.withColumn("version", F.lit(version).cast("long")).select(*CELLS.names), "cells", folder)
-        stored = self._read("records", [*folders, folder], RECORDS)
-        current = (stored.join(F.broadcast(touched), CELL, "left_semi").groupBy("record_id", *CELL)
-                   .agg(F.max(F.struct("posted_at", "in_cell", *VALUES)).alias("_now")).where("_now.in_cell").select("_now.*"))
-        catch = catch_rollup(current).withColumns({"version": F.lit(version).cast("long"), "cell_year": F.col("year"),
-                                                   "cell_area": F.col("fmp_area")})
-        self._write(catch.select(*CATCH.names), "catch", folder)
-        self.log.append(version, folder)
-        return version
+def build_catch(path: str, ledger: DataFrame, register: DataFrame,
+                years: tuple[int, int] = config.EXTRACT_YEARS, areas: tuple[str, ...] = config.EXTRACT_AREAS) -> None:
+    """Make the whole table from a ledger."""
+    replace_cells(path, [(year, area) for year in range(years[0], years[1] + 1) for area in areas], ledger, register)
 
-    def _write(self, df: DataFrame, table: str, folder: str) -> None:
-        """One file or a few for each cell."""
-        (df.repartition(*CELL, F.pmod(F.xxhash64(*[c for c in df.columns if c not in CELL]), F.lit(8)))
-         .write.mode("errorifexists").partitionBy(*CELL).parquet(f"{self.root}/{table}/merge={folder}"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The catch table (14 columns) at the latest or a given version."""
-        folders = [folder for _, folder in self.log.entries(version)]
-        newest = self._read("cells", folders, CELLS).groupBy(*CELL).agg(F.max("version").alias("version"))
-        return (self._read("catch", folders, CATCH).join(newest, ["version", *CELL], "left_semi")
-                .select(*schemas.CATCH.names))
+def read_catch(spark: SparkSession, path: str) -> DataFrame:
+    """The catch table as last merged."""
+    return read_table(spark, path, schemas.CATCH).where(F.col("agency_species_code").isNotNull()).select(*schemas.CATCH.names)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchrank import config
 from catchrank.operators import metrics, robustness, scoring, sensitivity
 from catchrank.operators.extract import catch_exclusion
-from catchrank.operators.relational import null_safe_join
+from catchrank.operators.relational import null_safe_join, project_columns, union_by_name
 from catchrank.plans.common import catch_of, summary_of, tables
 from catchrank.sources.files import cut_lineage
 
@@ -47,7 +45,7 @@ def stock_rank_history(spark: SparkSession, tables_dir: str, scenario: str = con
                         .select("saved_at", *K3, "tot_score", "final_ranks"))
     # One row for each saved table.
     before = ranks.select("saved_at").distinct().withColumn("_before", F.lag("saved_at").over(Window.orderBy("saved_at")))
-    earlier = ranks.select(F.col("saved_at").alias("_before"), *K3, F.col("final_ranks").alias("prev_rank"))
+    earlier = project_columns(ranks, drop=["tot_score"], rename={"saved_at": "_before", "final_ranks": "prev_rank"})
     return null_safe_join(ranks.join(before, "saved_at"), earlier, ["_before", *K3], "left").select(
         "saved_at", *K3, "tot_score", "final_ranks", "prev_rank", (F.col("final_ranks") - F.col("prev_rank")).alias("rank_change"))
 
@@ -64,7 +62,7 @@ def retrospective_rankings(spark: SparkSession, tables_dir: str, most_left_out:
         kept = F.col("year") <= config.EXTRACT_YEARS[1] - peel
         summary = metrics.summary_of_cells(cells.where(kept), t.limits().where(kept), t.register())
         summaries.append(cut_lineage(summary.select(F.lit(peel).cast("bigint").alias("peel"), *summary.columns)))
-    ranks = cut_lineage(scoring.priority_rankings(reduce(DataFrame.unionByName, summaries), t.weights(), within=("peel",)))
+    ranks = cut_lineage(scoring.priority_rankings(union_by_name(*summaries), t.weights(), within=("peel",)))
     whole = ranks.where("peel = 0").select(*K3, "scenario", F.col("final_ranks").alias("_whole"))
     return null_safe_join(ranks, whole, [*K3, "scenario"], "left").select(
         "peel", *K3, "scenario", "tot_score", "final_ranks", (F.col("final_ranks") - F.col("_whole")).alias("rank_diff"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -117,11 +116,6 @@ RANKINGS = _struct(
     ("top_stocks", S),
 )
 
-# Exact running sums of catch weight: wide enough for any ledger, with
-# eighteen decimal places so that adding and removing a record cancel exactly.
-EXACT_WEIGHT = DecimalType(38, 18)
-
-
 def sweep_weights(metrics: list[str] | tuple[str, ...]) -> StructType:
     """Schema of a sweep weight table with the given metric columns."""
     return _struct(("scenario", S), *[(metric, D) for metric in metrics])

@@ -1,5 +1,4 @@
-"""Where jobs write, and how: table sinks, CSV reports, partitioned reports,
-and the commit log of incremental tables.
+"""Where jobs write, and how: table sinks, CSV reports and partitioned reports.
 
 Written tables go under a shared folder.  It is ``spark.catchrank.output.dir``
 when set, else a ``catchrank`` folder inside the cluster's
@@ -13,10 +12,9 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 OUTPUT_DIR_CONF = "spark.catchrank.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -153,33 +151,3 @@ def csv_text(spark: SparkSession, path: str) -> DataFrame:
              .option("mode", "FAILFAST").csv(path))
     trimmed = {c: F.btrim(F.col(f"`{c}`"), F.lit(" \t")) for c in frame.columns}
     return frame.select(*[F.when(~v.isin("", "NA"), v).alias(c) for c, v in trimmed.items()])
-
-
-_COMMIT_SCHEMA = StructType([StructField("version", LongType(), False),
-                             StructField("folder", StringType(), False)])
-
-
-class CommitLog:
-    """Names the folders of finished updates, in order.
-
-    An update writes its folders first and is then committed with one row
-    here.  One that stops before that leaves folders nobody reads, so it can be rerun.
-    One writer at a time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def entries(self, last: int | None = None) -> list[tuple[int, str]]:
-        """Committed versions and their folders up to ``last``, oldest first."""
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path).orderBy("version").collect()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        return [(r["version"], r["folder"]) for r in rows if last is None or r["version"] <= last]
-
-    def append(self, version: int, folder: str) -> None:
-        self.spark.createDataFrame([(version, folder)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

@@ -1,15 +1,14 @@
 """The catch table maintained from the ledger read as a stream.
 
-New ledger files are read as a Structured Streaming source with the declared
-ledger schema.  Each micro-batch is merged into an
-:class:`~catchrank.plans.incremental.IncrementalCatch` table from
+New files of the ledger's folder are read as a Structured Streaming source with
+the declared schema, and each micro-batch is merged into the catch table from
 ``foreachBatch``: a later version of a record replaces its earlier
 contribution, copies count once, and groups left empty disappear.
 
 Progress (offsets and finished batches) is kept in the query's checkpoint
-folder.  After a stop, Spark replays the unfinished batch; merging rows that
-are not later than the stored versions changes nothing, so the replay adds
-nothing twice and the final table equals the batch extract.
+folder.  After a stop, Spark replays the unfinished batch.  A merge computes
+the partitions that it touches from the ledger itself, so a replay writes the
+same rows again and the final table equals the batch extract.
 """
 
 from __future__ import annotations
@@ -18,39 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catchrank import config, schemas
-from catchrank.plans.incremental import IncrementalCatch
+from catchrank.plans.incremental import merge_postings
+from catchrank.sources.files import read_table
 
 
-def ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Ledger Parquet files of ``source_dir`` as a stream, oldest file first."""
+def ledger_stream(spark: SparkSession, ledger_dir: str, batch_bytes: str = "64g") -> DataFrame:
+    """Ledger Parquet files of ``ledger_dir`` as a stream, oldest file first."""
     return (spark.readStream.schema(schemas.LEDGER)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .option("latestFirst", False)
-            .parquet(source_dir))
+            .parquet(ledger_dir))
 
 
-def start_catch_stream(spark: SparkSession, source_dir: str, register: DataFrame, table_root: str,
-                       checkpoint_dir: str, files_per_batch: int = 1,
+def start_catch_stream(spark: SparkSession, ledger_dir: str, register: DataFrame, catch_path: str,
+                       checkpoint_dir: str, batch_bytes: str = "64g",
                        years: tuple[int, int] = config.EXTRACT_YEARS,
                        areas: tuple[str, ...] = config.EXTRACT_AREAS,
                        available_now: bool = True) -> StreamingQuery:
-    """Start merging the ledger stream into the catch table at ``table_root``.
+    """Start merging the ledger stream into the catch table at ``catch_path``.
 
     With ``available_now`` the query consumes what is there in batches and
     stops; otherwise it keeps running and picks up new files.
     """
-    table = IncrementalCatch(spark, table_root, register, years, areas)
-
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        merge_postings(catch_path, batch, read_table(spark, ledger_dir, schemas.LEDGER), register, years, areas)
 
-    writer = (ledger_stream(spark, source_dir, files_per_batch).writeStream
+    writer = (ledger_stream(spark, ledger_dir, batch_bytes).writeStream
               .foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_stream_catch(spark: SparkSession, table_root: str, register: DataFrame) -> DataFrame:
-    """The catch table as last committed by the stream."""
-    return IncrementalCatch(spark, table_root, register).read()

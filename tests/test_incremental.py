@@ -3,57 +3,57 @@ merging the same rows again changes nothing."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import functions as F
 
 from catchrank.operators import extract
-from catchrank.plans.incremental import IncrementalCatch
+from catchrank.plans.incremental import merge_postings, read_catch
 from catchrank.sources.tables import Tables
 from tests.compare import diff
 
 
+def posted(ledger, first, last):
+    return ledger.where((F.col("posted_at") > F.to_timestamp_ntz(F.lit(first))) & (F.col("posted_at") <= F.to_timestamp_ntz(F.lit(last))))
+
+
 def test_merge_in_three_splits_equals_batch(spark, scratch, odd):
     t = Tables(spark, odd)
-    ledger = t.ledger()
-    table = IncrementalCatch(spark, f"{scratch}/merge-{uuid.uuid4().hex}", t.register())
-    cuts = ["2016-01-01 00:00:00", "2021-06-01 00:00:00"]
-    at = [F.to_timestamp_ntz(F.lit(c)) for c in cuts]
-    parts = [ledger.where(F.col("posted_at") <= at[0]),
-             ledger.where((F.col("posted_at") > at[0]) & (F.col("posted_at") <= at[1])),
-             ledger.where(F.col("posted_at") > at[1])]
-    versions = [table.merge(part) for part in parts]
-    assert all(v is not None for v in versions)
+    ledger, path = t.ledger(), f"{scratch}/merge-{uuid.uuid4().hex}"
+    start, *cuts = ["1900-01-01 00:00:00", "2016-01-01 00:00:00", "2021-06-01 00:00:00", "2999-01-01 00:00:00"]
+    for first, last in zip([start, *cuts], cuts):
+        so_far = posted(ledger, start, last)
+        merge_postings(path, posted(ledger, first, last), so_far, t.register())
+        assert not diff(read_catch(spark, path).collect(), extract.extract_catch(so_far, t.register()).collect())
     batch = extract.extract_catch(ledger, t.register()).collect()
-    assert not diff(table.read().collect(), batch)
-    # The same rows again: nothing changes, no new version.
-    assert table.merge(parts[2]) is None
-    assert table.merge(ledger) is None
-    assert not diff(table.read().collect(), batch)
+    # The same rows again, the last ones and all of them.
+    for rows in (posted(ledger, cuts[-2], cuts[-1]), ledger):
+        merge_postings(path, rows, ledger, t.register())
+        assert not diff(read_catch(spark, path).collect(), batch)
 
 
-def test_out_of_order_revision_is_ignored(spark, scratch, small):
+def test_late_arrival_of_older_versions(spark, scratch, small):
     t = Tables(spark, small)
-    ledger = t.ledger()
-    table = IncrementalCatch(spark, f"{scratch}/merge-{uuid.uuid4().hex}", t.register())
-    cut = F.to_timestamp_ntz(F.lit("2019-01-01 00:00:00"))
-    table.merge(ledger.where(F.col("posted_at") > cut))   # later rows first
-    table.merge(ledger.where(F.col("posted_at") <= cut))  # older versions arrive late
-    assert not diff(table.read().collect(), extract.extract_catch(ledger, t.register()).collect())
+    ledger, path = t.ledger(), f"{scratch}/merge-{uuid.uuid4().hex}"
+    later = ledger.where(F.col("posted_at") > F.to_timestamp_ntz(F.lit("2019-01-01 00:00:00")))
+    merge_postings(path, later, later, t.register())
+    merge_postings(path, ledger.exceptAll(later), ledger, t.register())
+    assert not diff(read_catch(spark, path).collect(), extract.extract_catch(ledger, t.register()).collect())
 
 
-def test_small_merge_writes_its_records_and_their_cells_only(spark, scratch, small):
+def test_small_merge_replaces_touched_years_and_areas_only(spark, scratch, small):
+    """A record made up for the test moves from one year to another, and leaves nothing behind."""
     t = Tables(spark, small)
-    ledger = t.ledger()
-    root = f"{scratch}/merge-{uuid.uuid4().hex}"
-    table = IncrementalCatch(spark, root, t.register())
-    table.merge(ledger)
-    one = table.read().where("year = 2020 and fmp_area = 'GOA'").limit(1).select("agency_species_code").collect()[0][0]
-    row = (ledger.where((F.col("year") == 2020) & (F.col("fmp_area") == "GOA") & (F.col("agency_species_code") == one)).limit(1)
-           .withColumn("record_id", F.lit(-1).cast("bigint")))  # a record made up for the test
-    assert table.merge(row) == 2
-    written = {name: spark.read.parquet(f"{root}/{name}/merge={table.log.entries()[-1][1]}") for name in ("records", "catch")}
-    assert written["records"].count() == 1
-    assert [tuple(r) for r in written["catch"].select("year", "fmp_area").distinct().collect()] == [(2020, "GOA")]
-    assert not diff(table.read().collect(), extract.extract_catch(ledger.unionByName(row), t.register()).collect())
-    assert not diff(table.read(1).collect(), extract.extract_catch(ledger, t.register()).collect())
+    path = f"{scratch}/merge-{uuid.uuid4().hex}"
+    some = t.ledger().where((F.col("year") == 2020) & (F.col("fmp_area") == "GOA"))
+    record = extract.allowlist_semi_join(some, t.register()).limit(1).withColumn("record_id", F.lit(-1).cast("bigint"))
+    ledger = t.ledger().where("year <> 2022").unionByName(record.withColumn("year", F.lit(2022).cast("bigint")))
+    merge_postings(path, ledger, ledger, t.register())
+    before = {f"{a}/{b}": os.stat(f"{path}/{a}/{b}").st_ctime_ns for a in os.listdir(path) if "=" in a for b in os.listdir(f"{path}/{a}")}
+    moved = record.withColumn("posted_at", F.col("posted_at") + F.expr("interval 1 day"))
+    merge_postings(path, moved, ledger.unionByName(moved), t.register())
+    after = {cell: os.stat(f"{path}/{cell}").st_ctime_ns for cell in before}
+    assert {cell for cell in before if before[cell] != after[cell]} == {"year=2020/fmp_area=GOA", "year=2022/fmp_area=GOA"}
+    assert read_catch(spark, path).where("year = 2022").count() == 0
+    assert not diff(read_catch(spark, path).collect(), extract.extract_catch(ledger.unionByName(moved), t.register()).collect())

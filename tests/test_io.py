@@ -90,3 +90,14 @@ def test_partitioned_database_read_needs_its_bounds(spark):
     with pytest.raises(ValueError, match="lower_bound"):
         jdbc_scan(spark, "jdbc:postgresql://db.invalid/catch", "ledger", ["record_id"],
                   partition_column="record_id", lower_bound=0, num_partitions=8)
+
+
+def test_lookup_scan_reads_headers_as_people_write_them(spark, scratch):
+    frame = spark.createDataFrame([("GOA", "4.0"), ("BSAI", None)], "`FMP Area` string, `Cycle-Yrs` string")
+    schema = type(schemas.REGISTER)([schemas.REGISTER["fmp_area"], schemas.REGISTER["cycle_yrs"]])
+    path = f"{scratch}/headers-{uuid.uuid4().hex}.csv"
+    csv_sink(frame, path)
+    assert sorted(map(tuple, lookup_scan(spark, path, schema).collect()), key=str) == [("BSAI", None), ("GOA", 4)]
+    csv_sink(frame.fillna({"Cycle-Yrs": "4.5"}), path)
+    with pytest.raises(Exception, match="cycle_yrs must hold whole numbers: 4.5"):
+        lookup_scan(spark, path, schema).collect()

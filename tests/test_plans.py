@@ -100,3 +100,8 @@ def test_sweep_plan_size_does_not_grow_with_scenarios(spark):
                                  "monitoring_status_mix", "ledger_latest_versions", "revision_impact"])
 def test_whole_ledger_jobs_read_the_ledger_once(spark, small, job):
     assert _plan(getattr(ledger_checks, job)(spark, small)).count("FileScan parquet") == 1
+
+
+def test_revisions_are_found_with_one_shuffle_by_record(spark, small):
+    plan = _plan(ledger_checks.revision_impact(spark, small))
+    assert plan.count("Exchange hashpartitioning(record_id") == 1

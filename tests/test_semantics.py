@@ -372,3 +372,17 @@ def test_rank_agreement_matches_a_direct_pairing(spark):
         assert math.isclose(row["spearman"], 1 - 6 * d2 / (n * (n * n - 1)))
         both_top = {s for s in shared if s in top and ranks[a][s] <= 2 and ranks[b][s] <= 2}
         assert row["top10_overlap"] == len(both_top)
+
+
+def test_filters_projection_order_and_append(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", None)], "g string, n int")
+    values = lambda df: [tuple(r) for r in df.collect()]
+    assert values(relational.filter_equality(rows, "g", "a")) == [("a", 1)]
+    assert values(relational.filter_equality(rows, "g", "a", negate=True)) == [("b", 2), ("c", None)]
+    assert values(relational.filter_membership(rows, g=("a", "b"), n=(2, 3))) == [("b", 2)]
+    assert relational.filter_membership(rows).count() == 4
+    assert relational.project_columns(rows.withColumn("x", F.lit(0)), keep=["g", "x", "n"], drop=["x"], rename={"n": "m"}).columns == ["g", "m"]
+    assert values(relational.sort_rows(rows, ["n"])) == [("a", 1), ("b", 2), (None, 3), ("c", None)]
+    assert values(relational.sort_rows(rows, ["g"], descending=True)) == [("c", None), ("b", 2), ("a", 1), (None, 3)]
+    both = relational.union_by_name(rows, rows.select("n"))
+    assert both.columns == ["g", "n"] and both.count() == 8 and both.where("g is null").count() == 5
