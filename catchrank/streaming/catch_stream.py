@@ -21,7 +21,7 @@ from catchrank.plans.incremental import merge_postings
 from catchrank.sources.files import read_table
 
 
-def ledger_stream(spark: SparkSession, ledger_dir: str, batch_bytes: str = "64g") -> DataFrame:
+def ledger_stream(spark: SparkSession, ledger_dir: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """Ledger Parquet files of ``ledger_dir`` as a stream, oldest file first."""
     return (spark.readStream.schema(schemas.LEDGER)
             .option("maxBytesPerTrigger", batch_bytes)
@@ -30,7 +30,7 @@ def ledger_stream(spark: SparkSession, ledger_dir: str, batch_bytes: str = "64g"
 
 
 def start_catch_stream(spark: SparkSession, ledger_dir: str, register: DataFrame, catch_path: str,
-                       checkpoint_dir: str, batch_bytes: str = "64g",
+                       checkpoint_dir: str, batch_bytes: int = 64 << 30,
                        years: tuple[int, int] = config.EXTRACT_YEARS,
                        areas: tuple[str, ...] = config.EXTRACT_AREAS,
                        available_now: bool = True) -> StreamingQuery:
