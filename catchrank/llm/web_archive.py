@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,7 +19,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAGIC, STEP = b"\x1f\x8b\x08", 1 << 20
+from catchrank.sources.files import cut_lineage
+
+MAGIC = b"\x1f\x8b\x08"
+#: Bytes read, unpacked and returned at a time.
+STEP, SLICE, RETURNED = 1 << 20, 1 << 14, 4 << 20
 #: Payloads of at least this many bytes are stored once.
 LEAST_SHARED = 1000
 
@@ -31,9 +36,9 @@ def _member(data: bytes) -> bytes:
 _EMPTY_MEMBER = _member(b"")
 
 
-def _record(page_id: int, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None) -> bytes:
+def _record(date: str, page_id: int, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Length: {size}\r\n\r\n".encode() + (payload or b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http)}"]
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe='%/:?#[]@!$&()*+,;=~')}")
@@ -43,11 +48,13 @@ def _record(page_id: int, url: str | None, digest: str, size: int, payload: byte
     return "\r\n".join(head).encode() + b"\r\n\r\n" + http + b"\r\n\r\n"
 
 
-def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                  captured_at: datetime | None = None) -> None:
     """Write one record for each page to new files in ``folder``.
 
     Of pages with the same payload of at least 1000 bytes, the one with the
     largest id holds it and the others refer to it.  Null pages are empty, null addresses are left out.
+    All records are dated ``captured_at``, without it the time of writing.
 
     Spark's text writer stores the bytes, so files appear only when their task has succeeded.  It
     ends each row with a zero byte; that is the last byte of every gzip member under 16 MB, which is left
@@ -56,17 +63,20 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"),
                          F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("digest"))
-    first = (pages.where(F.col("size") >= LEAST_SHARED).groupBy(F.col("digest").alias("of"))
+    # Written first: Spark splits a very common payload only where the join reads its two sides directly.
+    first = cut_lineage(pages.where(F.col("size") >= LEAST_SHARED).groupBy(F.col("digest").alias("of"))
              .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers_to = F.when(F.col("holder") != F.col("page_id"), F.col("holder"))
     records = pages.join(first, F.col("digest") == F.col("of"), "left").select(
         "page_id", "url", "digest", "size", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), refers_to.alias("refers_to"))
 
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 rows = zip(*[column.to_pylist() for column in batch.slice(i, 500).columns])
-                members = [_member(_record(*row)) for row in rows]
+                members = [_member(_record(date, *row)) for row in rows]
                 members = [(m if not m[-1] else m + _EMPTY_MEMBER)[:-1] for m in members]
                 yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
 
@@ -81,42 +91,43 @@ class _Range:
         store, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
         self.file, self.at, self.data = store.open_input_file(name), 0, b""
 
-    def read(self, at: int) -> bytes:
+    def load(self, at: int) -> int:
+        """Have the bytes from ``at`` on in ``data``; where they begin there."""
         if not self.at <= at < self.at + len(self.data):
             self.file.seek(at)
             self.at, self.data = at, self.file.read(STEP)
-        return self.data[at - self.at:]
+        return at - self.at
 
     def find(self, at: int, end: int) -> int | None:
         """The next place from ``at`` and before ``end`` that looks like a member."""
         while at < end:
-            data = self.read(at)
-            if len(data) < len(MAGIC):
+            start = self.load(at)
+            if len(self.data) - start < len(MAGIC):
                 self.data = b""
-                data = self.read(at)
-            if (found := data.find(MAGIC)) >= 0:
-                return at + found if at + found < end else None
-            if len(data) < len(MAGIC):
+                start = self.load(at)
+            if (found := self.data.find(MAGIC, start)) >= 0:
+                return self.at + found if self.at + found < end else None
+            if len(self.data) - start < len(MAGIC):
                 return None
-            at += len(data) - len(MAGIC) + 1
+            at = self.at + len(self.data) - len(MAGIC) + 1
         return None
 
     def member(self, at: int) -> tuple[bytes, int] | None:
         """The record at ``at`` and where it ends; None if no whole record begins there."""
-        unpacker, out, size = zlib.decompressobj(31), [], 0
+        unpacker, out = zlib.decompressobj(31), bytearray()
         try:
             while not unpacker.eof:
-                data = self.read(at)
+                start = self.load(at)
+                data = memoryview(self.data)[start:start + SLICE]
                 if not data:
                     return None
-                out.append(unpacker.decompress(data))
-                size += len(out[-1])
+                out += unpacker.decompress(data)
                 at += len(data) - len(unpacker.unused_data)
-                if size >= 5 and not b"".join(out[:8])[:5] == b"WARC/":
+                if len(out) >= 5 and not out.startswith(b"WARC/"):
                     return None
         except zlib.error:
             return None
-        return (b"".join(out), at) if size >= 5 else None
+        return (bytes(out), at) if len(out) >= 5 else None
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -137,6 +148,7 @@ def read_archive(spark: SparkSession, folder: str, range_bytes: int = 64 << 20)
         max(spark.sparkContext.defaultParallelism, ranges.count()), "path", "begin")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
         for batch in batches:
             for path, begin, end in zip(*[column.to_pylist() for column in batch.columns]):
                 source, at = _Range(path), begin
@@ -150,14 +162,22 @@ def read_archive(spark: SparkSession, folder: str, range_bytes: int = 64 << 20)
                     http, _, payload = body[:int(warc.get("content-length") or 0)].partition(b"\r\n\r\n")
                     size = _fields(http).get("content-length", "")
                     revisit = warc.get("warc-type") == "revisit"
-                    row = [path, at, warc.get("warc-record-id"), warc.get("warc-type"), warc.get("warc-refers-to"), warc.get("warc-target-uri"),
-                           warc.get("warc-payload-digest"), int(size) if size.isdigit() else len(payload), None if revisit else payload]
-                    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _TYPES)], _NAMES)
-                    at = after
+                    rows.append([path, at, warc.get("warc-record-id"), warc.get("warc-type"), warc.get("warc-refers-to"), warc.get("warc-target-uri"),
+                                 warc.get("warc-payload-digest"), int(size) if size.isdigit() else len(payload), None if revisit else payload])
+                    at, held = after, held + len(record)
+                    if held >= RETURNED:
+                        yield _batch(rows)
+                        rows, held = [], 0
+        if rows:
+            yield _batch(rows)
 
     return ranges.mapInArrow(run, "path string, at long, record_id string, record_type string, refers_to string, url string, "
                                   "payload_digest string, payload_size long, payload binary")
 
 
+def _batch(rows: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _TYPES)], _NAMES)
+
+
 _NAMES = ["path", "at", "record_id", "record_type", "refers_to", "url", "payload_digest", "payload_size", "payload"]
 _TYPES = [pa.string(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary()]
