@@ -12,6 +12,7 @@ vector costs no more than any other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +25,11 @@ from pyspark.sql.window import Window
 
 from catchrank.sources.files import cut_lineage
 
-#: Vectors in the sample, sample vectors of a list at most, and vectors or queries that meet in one task.
-SAMPLE, LIST_SAMPLE, BLOCK = 20_000, 150, 4096
+#: The sample has this many vectors times the root of their number, and a list at most as many of them, so lists
+#: grow with the root and a query is compared with an ever smaller share of all vectors.
+LIST_SAMPLE = 100
+#: Vectors or queries that meet in one task.
+BLOCK = 4096
 #: Lists of a vector and of a query at most, and how much further than the nearest they may lie.
 COPIES, COPY_RATIO = 4, 1.1
 PROBES, PROBE_RATIO = 32, 1.6
@@ -92,10 +96,11 @@ def usable(vector: Column) -> Column:
 
 
 def fit_index(vectors: DataFrame) -> ListIndex:
-    """Fit the lists on at most SAMPLE different vectors (columns ``key`` and ``vector``), chosen by hash."""
+    """Fit the lists on a sample of different vectors (columns ``key`` and ``vector``), chosen by hash."""
     n, longest = vectors.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))).first()
-    share = min(1.0, 1.2 * SAMPLE / max(n, 1))
-    some = vectors.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20)).orderBy("key").limit(SAMPLE).select("vector").toArrow()
+    sample = math.ceil(LIST_SAMPLE * math.sqrt(n))
+    share = min(1.0, 1.2 * sample / max(n, 1))
+    some = vectors.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20)).orderBy("key").limit(sample).select("vector").toArrow()
     x = np.stack(some.column(0).to_numpy())
     index = ListIndex(np.zeros((0, 0)), np.zeros((0, 0)), float(np.sqrt(longest)))
     centres = _centres(index.lift(x))
