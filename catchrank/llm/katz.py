@@ -184,7 +184,8 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     A null text is empty and has one token, its end.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.without_table())
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+    # Both passes over the texts name a row by its content, whatever order it arrives in; repeated rows share a name.
+    texts = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
 
     def parts(column: pa.Array):
@@ -223,12 +224,15 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     found = (texts.mapInArrow(lookups, "row long, key long").join(model.ngrams, "key")
              .groupBy("row").agg(F.count("base").alias("n_rare"), F.sum("base").alias("rare"), F.sum("more").alias("gain")))
 
+    copies = totals_of.groupBy("row").agg(F.count("*").alias("copies"))
+    found = found.join(copies, "row").select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("n_rare", "rare", "gain")])
+
     def zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
+        return F.coalesce(name, F.lit(0.0))
 
     base = F.col("base") + zero("rare")
     return totals_of.join(found, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + zero("n_rare")).alias("n_known"), base.alias("base_score"),
+        "doc_id", "n_tokens", (F.col("n_frequent") + zero("n_rare")).cast("long").alias("n_known"), base.alias("base_score"),
         (base + F.col("more") + zero("gain")).alias("score"))
 
 
