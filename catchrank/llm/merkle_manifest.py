@@ -21,8 +21,8 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from catchrank.operators.ordering import number_rows
 from catchrank.sources.files import cut_lineage
 
 #: Nodes with one parent, and levels of the tree that one task grows at a time.
@@ -91,20 +91,6 @@ def _with_witnesses(nodes: DataFrame, levels: int) -> DataFrame:
             .withColumn("witness", F.concat("witness", "rest")).drop("block", "rest"))
 
 
-def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
-    """Add each node's ``place`` in its ``tree``, from 0, and the tree's ``total``.
-
-    Rows are sorted over all tasks, and only the number of rows that each task has of a tree is summed up.
-    """
-    nodes = cut_lineage(nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-                        .withColumn("at", F.monotonically_increasing_id())).withColumn("task", F.shiftright("at", 33))
-    tree = Window.partitionBy("tree")
-    spans = nodes.groupBy("tree", "task").agg(F.min("at").alias("start"), F.count("*").alias("size")).select(
-        "tree", "task", F.sum("size").over(tree).alias("total"),
-        (F.sum("size").over(tree.orderBy("task")) - F.col("size") - F.col("start")).alias("shift"))
-    return nodes.join(spans, ["tree", "task"]).withColumn("place", F.col("at") + F.col("shift")).drop("at", "task", "shift")
-
-
 def leaf_digest(*values: Column) -> Column:
     """Digest of a document's values: each as its number of bytes, a colon and the value, or ``-`` if null."""
     texts = [v.cast("string") for v in values]
@@ -134,9 +120,9 @@ def build_manifest(docs: DataFrame, received: Column | None = None, levels: int
     """
     leaves = docs.select(F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("tree"), F.col("doc_id").cast("long").alias("doc_id"),
                          leaf_digest(*map(F.col, FIELDS)).alias("digest"), (F.lit(None) if received is None else received).cast("string").alias("received"))
-    leaves = _with_witnesses(_numbered(leaves, "doc_id", "digest"), levels)
+    leaves = _with_witnesses(number_rows(leaves, ["tree"], ["doc_id", "digest"]), levels)
     sources = leaves.groupBy(F.col("tree").alias("source")).agg(F.first("root").alias("digest")).withColumn("tree", F.lit(""))
-    sources = _with_witnesses(_numbered(sources, "source"), levels).select(
+    sources = _with_witnesses(number_rows(sources, ["tree"], ["source"]), levels).select(
         F.col("source").alias("tree"), "root", *[F.col(c).alias(f"top_{c}") for c in ("place", "total", "witness")])
     return leaves.withColumnRenamed("root", "subroot").join(sources, "tree").select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "received",
