@@ -3,7 +3,8 @@
 Every word shingle is hashed once.  The hash's high bits choose one of
 ``BINS`` bins, and each bin keeps its smallest hash.  An empty bin copies the
 first filled bin in a random order of its own, so that two texts agree in a bin
-as often as their sets are alike.  Only the low ``BITS`` bits of each bin are kept.
+as often as their sets are alike.  Each bin's minimum is scrambled with the bin's number before only its
+low ``BITS`` bits are kept, so that copies of one minimum agree by chance no more often than different ones.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from catchrank.llm.words import mix, shingle_hashes, word_hashes
 BINS, BITS, SHINGLE_WORDS = 512, 2, 5
 _RANDOM = np.random.default_rng(5)
 _ORDERS = np.argsort(_RANDOM.random((BINS, BINS)), axis=1).astype(np.int16)
+_NAMES = _RANDOM.integers(0, 1 << 63, BINS, dtype=np.uint64)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 
 
@@ -32,7 +34,7 @@ def pack(words: np.ndarray) -> str:
     empty = np.flatnonzero(~filled)
     source = np.arange(BINS)
     source[empty] = _ORDERS[empty, filled[_ORDERS[empty]].argmax(axis=1)]
-    least = mix(shingles[first[source]])
+    least = mix(shingles[first[source]] ^ _NAMES)
     planes = (least[None, :] >> np.arange(BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
     return np.packbits(planes.astype(np.uint8)).tobytes().hex()
 

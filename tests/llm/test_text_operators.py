@@ -115,6 +115,28 @@ def test_chats_read_back(spark):
     assert [found[c]["valid"] for c in (1, 2, 3, 4)] == [True, False, False, False]
 
 
+def test_chat_digests(spark):
+    # Turns made up for the test, with control strings, a missing text, a repeated turn and a very long one.
+    turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<|im_end|>\\|"), (2, 1, "assistant", None), (2, 0, "user", "é\n\U0001f600"),
+             (3, 0, "assistant", "x<|" * 200_000), (3, 1, "assistant", "again"), (3, 1, "assistant", "again")]
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = {r["conv_id"]: r for r in chat_format.chat_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    for conv, r in found.items():
+        own = sorted((t, role, text or "") for c, t, role, text in turns if c == conv)
+        learned = "".join(text for _, role, text in own if role == "assistant")
+        assert (r["n_turns"], r["loss_chars"], r["loss_sha256"]) == (len(own), len(learned), sha(learned))
+        assert r["turns_sha256"] == sha("".join(f"{role}\n{text}\n" for _, role, text in own))
+    assert len(found) == 3
+
+
+def test_languages_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and length(text) > 30")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language.predict_languages(docs.where(held_out), language.fit_languages(docs.where(~held_out)))
+    right, n = found.join(docs.select("doc_id", "lang"), "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
+    assert n > 200 and right > 0.95
+
+
 def test_encoding_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -229,3 +251,25 @@ def test_fingerprints(docs):
     assert near == pytest.approx(0.75, abs=0.12)
     found = {r[0]: r[1] for r in docs.select("doc_id", fingerprints.fingerprint("text")).collect()}
     assert found[0] == found[1] != found[4] and found[8] == found[9] and found[5] == found[6] == found[7] == ""
+
+
+@pytest.mark.parametrize("n", [1, 3, 6, 12, 40, 150, 500])
+def test_likeness_is_close_to_the_exact_similarity(spark, n):
+    """Texts of n words that share a beginning of every length, and texts that share nothing."""
+    word = lambda *x: hashlib.md5(repr(x).encode()).hexdigest()[:8]
+    pairs = []
+    for i in range(60):
+        a = [word(n, i, k) for k in range(n)]
+        b = a[:n * (i % 6) // 5] + [word(n, i, k, "b") for k in range(n * (i % 6) // 5, n)]
+        pairs.append((i, " ".join(a), " ".join(b)))
+    found = spark.createDataFrame(pairs, "i long, a string, b string").select(
+        "a", "b", fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b")).alias("near")).collect()
+    for r in found:
+        a, b = shingles(r["a"], 5), shingles(r["b"], 5)
+        assert r["near"] == pytest.approx(len(a & b) / len(a | b), abs=0.16)
+    assert np.mean([r["near"] for r in found if not shingles(r["a"], 5) & shingles(r["b"], 5)]) < 0.05
+
+
+def test_fingerprints_of_an_empty_table(empty):
+    assert empty.select(fingerprints.fingerprint("text")).count() == 0 and chat_format.format_chats(
+        empty.select(F.col("doc_id").alias("conv_id"), F.col("node").alias("turn"), F.col("lang").alias("role"), "text")).count() == 0
