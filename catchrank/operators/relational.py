@@ -110,6 +110,12 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str] | tup
     return null_safe_join(left, right, keys, "full")
 
 
+def broadcast_ids(ids: DataFrame, most: int = 4_000_000) -> DataFrame:
+    """Have a written table of one number per row broadcast while it has at
+    most ``most`` rows (32 MB), so that joins don't shuffle the wide side; beyond that Spark chooses."""
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def _shared(left: DataFrame, right: DataFrame, on: list[str] | tuple[str, ...] | None) -> list[str]:
     keys = [c for c in left.columns if c in right.columns] if on is None else list(on)
     if not keys:
