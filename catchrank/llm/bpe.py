@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pieces of text remembered by a task before it starts anew.
-MEMORY = 1_200_000
+#: Pieces of text, of less than 100 letters each, that a task remembers before it starts anew: about 60 MB.
+MEMORY = 250_000
 
 
 #: Control characters that Python takes for white space and the tokenizer doesn't.
@@ -144,6 +144,11 @@ class WordEncoder:
             out += [self._remember(p) if (ids := known(p)) is None else ids for p in pieces]
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Free what was remembered; Spark keeps its Python workers for later stages."""
+        self.memory.clear()
+        self.borders.clear()
+
     def decode(self, ids: bytes) -> str:
         """Tokens joined by blanks, as the library does for files without a decoder."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -178,6 +183,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
                     ["doc_id", "ids", "decoded"])
+        encoder.forget()
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "doc_id long, ids binary, decoded string"))
