@@ -16,8 +16,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from catchrank.llm.words import text_bytes
@@ -130,12 +131,20 @@ def fit_languages(training: DataFrame, text_col: str = "text", lang_col: str = "
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for each input row, from its whole text.
+    """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for each input row; see ``classify``."""
+    return classify(docs, model, F.col(id_col).cast("long").alias("doc_id"), text_col)
+
+
+def classify(docs: DataFrame, model: LanguageModel, kept: Column, text_col: str = "text") -> DataFrame:
+    """``kept``, ``lang_pred``, ``score`` and ``rejected`` for each input row, from its whole text.
+
+    ``kept`` is passed on unread; a struct of all columns returns whole documents from the same pass.
 
     ``score`` is the cosine to the nearest centroid, ties to the first language.  A text that is null or
     has no letter, and every text when nothing was learned, is ``und`` with score 0 and rejected.
     ``rejected`` is also set where the nearest centroid is much further away than from texts of its
-    language with as many different trigrams.  Other columns are ignored.
+    language with as many different trigrams.  When no language has taught at least LEAST_TEXTS texts, no
+    distance is known and texts with letters are never rejected.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -153,11 +162,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 langs.append(known.languages[best]), scores.append(float(np.clip(near[best], 0, 1)))
                 rejected.append(bool(near[best] < known.least * _typical(np.count_nonzero(v), known.spread[best])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                                              pa.array(rejected, pa.bool_())], ["doc_id", "lang_pred", "score", "rejected"])
+                                              pa.array(rejected, pa.bool_())], [batch.schema.names[0], "lang_pred", "score", "rejected"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letter"))
-    return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
+    texts = docs.select(kept, F.col(text_col).alias("text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letter"))
+    found = StructType([texts.schema[0], StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())])
+    return texts.mapInArrow(run, found)
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

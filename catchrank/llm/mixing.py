@@ -9,20 +9,15 @@ the shard's first blocks, beginning again after its last document.
 
 from __future__ import annotations
 
-import re
-from itertools import islice
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from catchrank.sources.files import cut_lineage
 
 WORDS = r"[^\x20\x09-\x0D]+"
-_WORD = re.compile(WORDS)
 BLOCK_WORDS, SHARD_WORDS, MOST_REPEATS = 32, 1_000_000, 3
 
 
@@ -117,17 +112,6 @@ def mix_sources(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col
     return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-@F.pandas_udf(StringType())
-def first_words(text: pd.Series, words: pd.Series) -> pd.Series:
-    """A text up to the end of its first ``words`` words; null texts stay null."""
-    def cut(text: str | None, n: int) -> str | None:
-        if text is None:
-            return None
-        ends = [m.end() for m in islice(_WORD.finditer(text), int(n))]
-        return text[:ends[-1]] if ends else ""
-    return pd.Series([cut(t, n) for t, n in zip(text, words)], dtype=object)
-
-
 def source_mix(spark, tables_dir: str) -> DataFrame:
     """Words taken of every document so that its source meets its target share."""
     return mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))
