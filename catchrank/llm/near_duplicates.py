@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from catchrank.llm.components import connected_components
 from catchrank.llm.words import mix, shingle_hashes, word_hashes
+from catchrank.operators.relational import broadcast_ids
 from catchrank.sources.files import cut_lineage
 
 BANDS, ROWS, BITS = 32, 6, 4
@@ -193,7 +194,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     keyed = cut_lineage(keyed.join(shared, "band"))
     signed = cut_lineage(keyed.groupBy("node").agg(F.sum("size").alias("company")).join(classes, "node").drop("bands"))
     members = cut_lineage(keyed.drop("size").join(signed.drop("first_id"), "node"))
-    bodies = cut_lineage(texts.join(signed.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    asked = broadcast_ids(cut_lineage(signed.select(F.col("first_id").alias("doc_id"))))
+    bodies = cut_lineage(texts.join(asked, "doc_id", "left_semi")
                          .select("text")
                          .mapInArrow(_shingle_sets(shingle_words), "node long, shingles binary, sketch binary")
                          .dropDuplicates(["node"]))
@@ -204,8 +206,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             .join(bodies.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
         return cut_lineage(sides.select(*pairs.columns, "set_a", "set_b").mapInArrow(_confirm(percent), pairs.schema))
 
-    leads = (members.groupBy("band").agg(F.max(F.struct("company", "node", "bits")).alias("lead"))
-             .select("band", "lead.*"))
+    # Written first: Spark splits a large group only where a join reads its two sides directly.
+    leads = cut_lineage(members.groupBy("band").agg(F.max(F.struct("company", "node", "bits")).alias("lead"))
+                        .select("band", "lead.*"))
     similar = estimated_similarity(F.col("l.bits"), F.col("r.bits")) >= percent / 100 - MARGIN
     links = confirmed(members.alias("l").join(leads.alias("r"), (F.col("l.band") == F.col("r.band")) & similar)
                       .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), "r.company")
@@ -228,7 +231,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = links.union(confirmed(blocks.groupBy("band", "i", "j")
                                   .applyInArrow(_compare_block(percent), "a long, b long").distinct()))
 
-    # Both tables are written first: Spark splits a large group only where a join reads its two sides directly.
+    # Both tables are written first, as the leads are.
     joined = connected_components(links)
     smallest = cut_lineage(joined.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("component_id")))
     groups = cut_lineage(classes.select("node", "first_id").join(joined.join(smallest, "component"), "node", "left")
