@@ -9,43 +9,49 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from catchrank.llm.bpe import encode_texts
-from catchrank.llm.language import fit_languages, predict_languages
-from catchrank.llm.mixing import first_words, mix_sources
+from catchrank.llm.language import classify, fit_languages
+from catchrank.llm.mixing import mix_sources
 from catchrank.llm.near_duplicates import near_duplicates
-from catchrank.sources.files import output_root
+from catchrank.operators.relational import broadcast_ids
+from catchrank.sources.files import cut_lineage, output_root
+
+
+def _row() -> Column:
+    """A whole document as one column, so that its own column names never meet those of a stage."""
+    return F.struct("*").alias("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters, or too far from every language that the documents' labels teach."""
-    found = predict_languages(docs, fit_languages(docs)).where("not rejected").select("doc_id").distinct()
-    return _of(docs, found)
+    return classify(docs, fit_languages(docs), _row()).where("not rejected").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _of(docs, near_duplicates(docs).where("kept").select("doc_id").distinct())
+    """Keep the document with the smallest id of each group of near copies, once if its row is repeated."""
+    found = cut_lineage(near_duplicates(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
+    rows, same = docs.select(_row()), F.col("row.doc_id").eqNullSafe(F.col("id"))
+    # Most documents stay, so the few others are looked up, and of repeated rows one is taken.
+    single = rows.join(broadcast_ids(cut_lineage(found.where("not kept or n > 1").select("id"))), same, "left_anti")
+    order = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
+    repeated = rows.join(broadcast_ids(cut_lineage(found.where("kept and n > 1").select("id"))), same).withColumn("place", F.row_number().over(order)).where("place = 1")
+    return single.union(repeated.select("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take of each source what its target asks for.
+    """Take of each source what its target asks for, in whole documents.
 
-    A document taken more than once is repeated as often, with the same id; a
-    document taken in part has a row with its first words, and ``n_chars`` follows the text.
+    A document taken more than once is repeated as often, with the same id.
+    Where the mix ends inside a document, that one is taken if at least half of it was asked for.
     """
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("of"), "size", "taken").dropDuplicates(["of"])
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn(
-        "turn", F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size"))))
-    words = F.least(F.col("size"), F.col("taken") - F.col("turn") * F.col("size"))
-    part = words < F.col("size")
-    text = F.when(part, first_words(F.when(part, F.col("text")), words)).otherwise(F.col("text"))
-    rows = rows.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(part, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    taken = (mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id"))
+             .agg(F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("times")).where("times > 0"))
+    rows = docs.select(_row()).join(taken, F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,11 +60,6 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
-def _of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    ids = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-
-
 STAGES = [
     ("language identification", keep_known_languages),
     ("near duplicates", drop_near_duplicates),
