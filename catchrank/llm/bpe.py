@@ -144,17 +144,12 @@ class WordEncoder:
             out += [self._remember(p) if (ids := known(p)) is None else ids for p in pieces]
         return b"".join(out)
 
-    def forget(self) -> None:
-        """Free what was remembered; Spark keeps its Python workers for later stages."""
-        self.memory.clear()
-        self.borders.clear()
-
     def decode(self, ids: bytes) -> str:
         """Tokens joined by blanks, as the library does for files without a decoder."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(name))
 
@@ -183,7 +178,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
                     ["doc_id", "ids", "decoded"])
-        encoder.forget()
+        # Spark keeps its Python workers for later stages, so nothing stays behind in them.
+        del encoder
+        _encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "doc_id long, ids binary, decoded string"))
