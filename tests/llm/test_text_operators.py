@@ -11,6 +11,7 @@ import math
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -204,6 +205,16 @@ def test_katz_keeps_pairs_of_rare_words_apart(spark):
         assert r["score"] == pytest.approx(sum(map(score, ["start", *tokens], tokens)))
 
 
+def test_katz_stores_each_pair_once_at_most(spark, scratch):
+    rng = np.random.default_rng(3)  # made-up texts in which most pairs of words are seen once
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 3000, 1000)) for _ in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = lambda: sum(f.stat().st_size for f in Path(scratch, "out").rglob("*.parquet"))
+    before = stored()
+    assert katz.score_texts(frame, katz.fit_katz(frame)).count() == len(texts)
+    assert stored() - before < 1.5 * sum(map(len, texts))
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 8))
