@@ -42,7 +42,7 @@ DISCOUNTED = 5
 #: Stands for the end of a text, which is a token like any word.
 END = np.uint64(1)
 #: Bytes of text that are packed together.
-SLICE = 1 << 24
+SLICE = 1 << 23
 _SIGN, _REST = np.uint64(1 << 63), np.uint64((1 << 63) - 1)
 _SHIFT = np.uint64(CLASSES.bit_length() - 1)
 #: What a packed row holds: bigrams of frequent words or other words with their neighbours, of training
@@ -246,7 +246,7 @@ def fit_katz(training: DataFrame, text_col: str = "text") -> KatzModel:
     spark = training.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             tokens, _ = _sequence(batch.column(0))
             keys, n = _sums(tokens, np.ones(len(tokens), np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
