@@ -304,7 +304,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.without_tables())
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    parts = 1 + (size >> 25) + (model.tokens >> 23)
+    parts = 1 + (size >> 24) + (model.tokens >> 22)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
