suspect_weights: sort only the values around each median

Symptom: each of the two medians per group sorted and wrote every weight, then read it back twice, so the job read its records about eleven times.
Evidence: on a 0.10 GB ledger, 46.1 million rows read for 4 million, 882 MB shuffled, 709 CPU seconds a GB, 0.66 GB of disk.
Fix: group_medians counts values in steps first and sorts only those in the steps that hold the middle; the small table of medians is written instead of all records with their median.
Effect: at 1 GB of input CPU 1380 -> 933 s, shuffle 7.78 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 3.83 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6669 -> 3149 s, shuffle 45.93 -> 12.73 GB, spill 0.00 -> 0.00 GB, read 38.17 -> 23.02 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1233 -> 901 s, shuffle 7.89 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 3.83 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -177,8 +177,7 @@ def suspect_weights(ledger: DataFrame, factor: float = 5.0) -> DataFrame:
     columns = list(dict.fromkeys([*group, *year, "weight_posted"]))
     current = cut_lineage(latest_rows(ledger, columns))
     logs = current.where("weight_posted > 0").withColumn("_x", F.ln("weight_posted"))
-    logs = cut_lineage(null_safe_join(logs, group_medians(logs, group, "_x", "_m"), group, "inner")
-                       .withColumn("_far", F.abs(F.col("_x") - F.col("_m"))))
+    logs = null_safe_join(logs, group_medians(logs, group, "_x", "_m"), group, "inner").withColumn("_far", F.abs(F.col("_x") - F.col("_m")))
     spread = group_medians(logs, group, "_far", "_s").where("_s > 0")
     suspect = null_safe_join(logs, spread, group, "inner").where(F.col("_far") > factor * F.col("_s"))
     totals = current.groupBy(*year).agg(F.sum("weight_posted").alias("_total"))

@@ -30,8 +30,19 @@ def number_rows(rows: DataFrame, group: list[str], order: list[str]) -> DataFram
             .withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_task", "_shift"))
 
 
-def group_medians(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """The exact median of each group's non-missing values; the mean of the middle two when their number is even."""
-    placed = number_rows(rows.where(F.col(value).isNotNull()).select(*group, value), group, [value])
-    middle = F.col("place").isin(F.expr("(total - 1) div 2"), F.expr("total div 2"))
-    return placed.where(middle).groupBy(*group).agg(F.avg(value).alias(name))
+def group_medians(rows: DataFrame, group: list[str], value: str, name: str, step: float = 0.1) -> DataFrame:
+    """The exact median of each group's non-missing values; the mean of the middle two when their number is even.
+
+    Values are first counted in steps of about ``step``, and only those in the
+    steps that hold the middle are sorted.  The width changes the cost, never
+    the result.  The medians are written, so that joins to them know their size.
+    """
+    values = rows.where(F.col(value).isNotNull()).select(*group, F.rint(F.col(value) / step).alias("_step"), value)
+    whole = Window.partitionBy(*group)
+    steps = values.groupBy(*group, "_step").agg(F.count(F.lit(1)).alias("_size")).select(
+        *group, "_step", "_size", F.sum("_size").over(whole).alias("_all"),
+        (F.sum("_size").over(whole.orderBy("_step")) - F.col("_size")).alias("_before"))
+    middle = cut_lineage(steps.where("_before <= _all div 2 and _before + _size > (_all - 1) div 2").drop("_size"))
+    near = cut_lineage(null_safe_join(values, middle, [*group, "_step"], "inner"))
+    placed = number_rows(near, [*group, "_step"], [value]).where("_before + place in ((_all - 1) div 2, _all div 2)")
+    return cut_lineage(placed.groupBy(*group).agg(F.avg(value).alias(name)))

@@ -11,7 +11,7 @@ from statistics import median
 import numpy as np
 import pytest
 
-from catchrank.operators import levels, robustness, trips
+from catchrank.operators import levels, ordering, robustness, trips
 from catchrank.operators.ordering import group_medians, number_rows
 from catchrank.plans import control, ledger_checks, rank, sensitivity, stability
 from catchrank.plans.extract import catch_exclusion, extract_catch
@@ -287,6 +287,18 @@ def test_numbering_and_medians_of_large_groups(spark):
     assert {r["g"]: r["m"] for r in group_medians(frame, ["g"], "x", "m").collect()} == {g: median(x) for g, x in groups.items() if g != "c"}
 
 
+def test_medians_sort_only_values_near_the_middle(spark, monkeypatch):
+    sorted_rows = []
+    monkeypatch.setattr(ordering, "number_rows", lambda rows, *by: sorted_rows.append(rows.count()) or number_rows(rows, *by))
+    groups = {"wide": [i * 7919 % 5000 / 500 for i in range(5000)], None: [-0.04, 0.04, -0.0, 0.0, -7.0, 9.0], "far apart": [-1e300, 2.0, 8.0, math.inf],
+              "equal": [1.5] * 40, "one": [3.0], "not numbers": [1.0, math.nan, math.nan]}
+    frame = spark.createDataFrame([(g, x) for g, own in groups.items() for x in [*own, None]], "g string, x double").repartition(5)
+    found = {r["g"]: r["m"] for r in group_medians(frame, ["g"], "x", "m").collect()}
+    assert math.isnan(found.pop("not numbers"))
+    assert found == {g: median(x) for g, x in groups.items() if g != "not numbers"}
+    assert len(sorted_rows) == 1 and sorted_rows[0] < 200
+
+
 # Weights -------------------------------------------------------------------
 
 
