@@ -3,7 +3,9 @@
 New files of the ledger's folder are read as a Structured Streaming source with
 the declared schema, and each micro-batch is merged into the catch table from
 ``foreachBatch``: a later version of a record replaces its earlier
-contribution, copies count once, and groups left empty disappear.
+contribution, copies count once, and groups left empty disappear.  The first
+batch makes the whole table, so it needn't look for the years and areas that
+its records touch.
 
 Progress (offsets and finished batches) is kept in the query's checkpoint
 folder.  After a stop, Spark replays the unfinished batch.  A merge computes
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catchrank import config, schemas
-from catchrank.plans.incremental import merge_postings
+from catchrank.plans.incremental import build_catch, merge_postings
 from catchrank.sources.files import read_table
 
 
@@ -40,7 +42,11 @@ def start_catch_stream(spark: SparkSession, ledger_dir: str, register: DataFrame
     stops; otherwise it keeps running and picks up new files.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_postings(catch_path, batch, read_table(spark, ledger_dir, schemas.LEDGER), register, years, areas)
+        ledger = read_table(spark, ledger_dir, schemas.LEDGER)
+        if batch_id == 0:
+            build_catch(catch_path, ledger, register, years, areas)
+        else:
+            merge_postings(catch_path, batch, ledger, register, years, areas)
 
     writer = (ledger_stream(spark, ledger_dir, batch_bytes).writeStream
               .foreachBatch(merge_batch)

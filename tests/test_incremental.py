@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from catchrank.operators import extract
 from catchrank.plans.incremental import merge_postings, read_catch
 from catchrank.sources.tables import Tables
+from catchrank.streaming import catch_stream
 from tests.compare import diff
 
 
@@ -57,3 +58,17 @@ def test_small_merge_replaces_touched_years_and_areas_only(spark, scratch, small
     assert {cell for cell in before if before[cell] != after[cell]} == {"year=2020/fmp_area=GOA", "year=2022/fmp_area=GOA"}
     assert read_catch(spark, path).where("year = 2022").count() == 0
     assert not diff(read_catch(spark, path).collect(), extract.extract_catch(ledger.unionByName(moved), t.register()).collect())
+
+
+def test_stream_builds_the_table_then_merges(spark, scratch, small, monkeypatch):
+    """Only batches after the first look for the years and areas to replace; the first may even be empty."""
+    t = Tables(spark, small)
+    run, merged = f"{scratch}/stream-{uuid.uuid4().hex}", []
+    monkeypatch.setattr(catch_stream, "merge_postings", lambda *given: merged.append(given) or merge_postings(*given))
+    cuts = ["1900-01-01 00:00:00", "1900-01-02 00:00:00", "2019-01-01 00:00:00", "2999-01-01 00:00:00"]
+    for merges, (first, last) in enumerate(zip(cuts, cuts[1:])):
+        posted(t.ledger(), first, last).coalesce(1).write.mode("append").parquet(f"{run}/ledger")
+        catch_stream.start_catch_stream(spark, f"{run}/ledger", t.register(), f"{run}/catch", f"{run}/progress").awaitTermination()
+        assert len(merged) == merges
+        so_far = posted(t.ledger(), cuts[0], last)
+        assert not diff(read_catch(spark, f"{run}/catch").collect(), extract.extract_catch(so_far, t.register()).collect())
