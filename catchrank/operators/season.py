limit_crossing_dates: move ledger rows without stock names

Symptom: every ledger version was shuffled twice with its area, species name and group, and the changes of each stock were then summed and shuffled once for each side of a join.
Evidence: on a 0.10 GB ledger, 587 MB shuffled and 761 MB read back, 431 CPU seconds a GB, 0.59 GB of disk.
Fix: a number from the limits table stands for stock and year before the first shuffle, versions without a limit leave their weight behind, and both sides of the join share one sum. Spark still decides by size whether to broadcast the limits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 461 s, shuffle 5.49 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 673 -> 472 MB; at 6 GB of input CPU 3483 -> 1859 s, shuffle 33.70 -> 15.29 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 5.07 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 806 -> 807 MB; with hot keys, at 1 GB of input CPU 744 -> 486 s, shuffle 5.23 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 573 -> 439 MB.

@@ -14,25 +14,26 @@ from pyspark.sql import functions as F
 
 from catchrank import config
 from catchrank.operators.ledger import one_row_per_version
+from catchrank.sources.files import cut_lineage
 
 STOCK_YEAR = [*config.STOCK, "year"]
 #: A total passes a limit when it is larger by more than this.
 OVER = 1e-9
 
 
-def version_spans(ledger: DataFrame) -> DataFrame:
-    """Stock, year and weight of each version, with ``until``: when its record
+def version_spans(ledger: DataFrame, columns: list[str] = STOCK_YEAR) -> DataFrame:
+    """Given columns and weight of each version, with ``until``: when its record
     was posted again, NULL for the current version.
 
     Copies collapse before rows are gathered by record.  Versions without a
     weight and the excluded code in its group are left out at the end, so
     that they still end the version before.
     """
-    needed = ["record_id", "posted_at", "agency_species_code", *STOCK_YEAR, "weight_posted"]
-    by_record = Window.partitionBy("record_id").orderBy("posted_at")
-    spans = one_row_per_version(ledger.select(*needed)).withColumn("until", F.lead("posted_at").over(by_record))
     excluded = (F.col("agency_species_code") == config.EXCLUDED_CODE) & F.col("species_group_code").eqNullSafe(config.EXCLUDED_GROUP)
-    return spans.where(F.col("weight_posted").isNotNull() & ~excluded)
+    weight = F.when(~excluded, F.col("weight_posted")).alias("weight_posted")
+    by_record = Window.partitionBy("record_id").orderBy("posted_at")
+    spans = one_row_per_version(ledger.select("record_id", "posted_at", *columns, weight)).withColumn("until", F.lead("posted_at").over(by_record))
+    return spans.where(F.col("weight_posted").isNotNull())
 
 
 def species_limits(limits: DataFrame) -> DataFrame:
@@ -44,21 +45,28 @@ def limit_crossings(ledger: DataFrame, limits: DataFrame) -> DataFrame:
     limit, the catch at that moment, and the catch known in the end.
 
     The running total is summed in two steps, by day and within each day, so
-    a very common stock is dealt to many tasks.
+    a very common stock is dealt to many tasks.  A number stands for each stock
+    and year with a limit, so that ledger rows move without their names.
     """
     limits = species_limits(limits)
+    numbers = cut_lineage(limits.select(*STOCK_YEAR).distinct().withColumn("stock_year", F.monotonically_increasing_id()))
+    # Versions without a limit only end the version before, so their weight stays behind.
+    weight = F.when(F.col("stock_year").isNotNull(), F.col("weight_posted"))
+    numbered = ledger.join(numbers, STOCK_YEAR, "left").withColumn("weight_posted", weight)
+    spans = version_spans(numbered, ["stock_year"]).where(F.col("stock_year").isNotNull())
     change = F.explode(F.array(F.struct(F.col("posted_at").alias("at"), F.col("weight_posted").alias("mt")),
                                F.struct(F.col("until").alias("at"), (-F.col("weight_posted")).alias("mt"))))
-    changes = (version_spans(ledger).join(limits.select(*STOCK_YEAR).distinct(), STOCK_YEAR, "left_semi")
-               .select(*STOCK_YEAR, change.alias("_change")).select(*STOCK_YEAR, "_change.*").where(F.col("at").isNotNull()))
-    moments = changes.groupBy(*STOCK_YEAR, "at").agg(F.sum("mt").alias("mt")).withColumn("day", F.to_date("at"))
-    earlier = Window.partitionBy(*STOCK_YEAR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy(*STOCK_YEAR, "day").agg(F.sum("mt").alias("mt")).select(
-        *STOCK_YEAR, "day", F.coalesce(F.sum("mt").over(earlier), F.lit(0.0)).alias("before"))
-    today = Window.partitionBy(*STOCK_YEAR, "day").orderBy("at")
-    totals = moments.join(days, [*STOCK_YEAR, "day"]).select(*STOCK_YEAR, "at", (F.col("before") + F.sum("mt").over(today)).alias("total"))
+    day = F.to_date("at")
+    # Joining by day asks for a day on one side only; asked for here, both sides are alike and Spark sums the moments once.
+    changes = spans.select("stock_year", change.alias("_change")).select("stock_year", "_change.*").where(day.isNotNull())
+    moments = changes.groupBy("stock_year", "at").agg(F.sum("mt").alias("mt")).withColumn("day", day)
+    earlier = Window.partitionBy("stock_year").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("stock_year", "day").agg(F.sum("mt").alias("mt")).select(
+        "stock_year", "day", F.coalesce(F.sum("mt").over(earlier), F.lit(0.0)).alias("before"))
+    today = Window.partitionBy("stock_year", "day").orderBy("at")
+    totals = moments.join(days, ["stock_year", "day"]).select("stock_year", "at", (F.col("before") + F.sum("mt").over(today)).alias("total"))
     state = F.struct("at", "total")
-    return (totals.join(limits, STOCK_YEAR).groupBy(*STOCK_YEAR, "sub_ofl")
+    return (totals.join(numbers, "stock_year").join(limits, STOCK_YEAR).groupBy(*STOCK_YEAR, "sub_ofl")
             .agg(F.min(F.when(F.col("total") > F.col("sub_ofl") + OVER, state)).alias("crossed"), F.max(state).alias("final"))
             .where(F.col("crossed").isNotNull())
             .select(*STOCK_YEAR, "sub_ofl", F.col("crossed.at").alias("crossed_at"), F.col("crossed.total").alias("crossed_mt"),

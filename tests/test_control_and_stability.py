@@ -11,10 +11,11 @@ from statistics import median
 import numpy as np
 import pytest
 
-from catchrank.operators import levels, ordering, robustness, trips
+from catchrank.operators import levels, ordering, robustness, season, trips
 from catchrank.operators.ordering import group_medians, number_rows
 from catchrank.plans import control, ledger_checks, rank, sensitivity, stability
 from catchrank.plans.extract import catch_exclusion, extract_catch
+from tests import builders
 
 STOCK = ("fmp_area", "species_name", "species_group_code")
 CODE = ("fmp_area", "agency_species_code", "species_name", "species_group_code")
@@ -81,6 +82,24 @@ def test_limit_crossing_dates(spark, folder, ledger, limits):
         assert r["final_mt"] == pytest.approx(total[k[:-1]], abs=1e-6)
 
 
+def test_limit_crossings_of_odd_rows(spark):
+    """A record moves to a stock without a limit; copies, missing keys and weights, and repeated limits change nothing."""
+    on = lambda month: datetime(2020, month, 1)
+    ledger = builders.ledger(spark, [
+        {"record_id": 1, "posted_at": on(1), "weight_posted": 6.0},
+        *[{"record_id": 2, "posted_at": on(2), "weight_posted": 6.0}] * 2,
+        {"record_id": 1, "posted_at": on(3), "weight_posted": 6.0, "species_name": "squid"},
+        {"record_id": 3, "posted_at": on(1), "weight_posted": 50.0, "species_group_code": None},
+        {"record_id": 4, "posted_at": on(1), "weight_posted": None},
+        {"record_id": 5, "posted_at": on(1), "weight_posted": 50.0, "agency_species_code": 145, "species_group_code": "DEM1"}])
+    stock = ("GOA", "octopus, giant", "OCTP", 2020)
+    limits = builders.limits(spark, [(*stock, 10.0, 1.0), (*stock, 10.0, 2.0), (*stock, 5.0, None), (*stock, 12.0, None), (*stock, None, None),
+                                     ("GOA", "octopus, giant", None, 2020, 1.0, None), ("GOA", "octopus, giant", "DEM1", 2020, 1.0, None)])
+    found = season.limit_crossings(ledger, limits)
+    assert sorted(map(tuple, found.collect())) == [(*stock, 5.0, on(1), 6.0, 6.0), (*stock, 10.0, on(2), 12.0, 6.0)]
+    assert season.limit_crossings(ledger.limit(0), limits).count() == season.limit_crossings(ledger, limits.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("as_of", ["2024-07-01 00:00:00", "2020-02-29 12:00:00"])
 def test_season_catch_projection(spark, folder, ledger, limits, as_of):
     now = datetime.fromisoformat(as_of)

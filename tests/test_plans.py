@@ -9,7 +9,7 @@ import re
 import pytest
 
 from catchrank.operators import extract, ledger, scoring, sensitivity
-from catchrank.plans import ledger_checks
+from catchrank.plans import control, ledger_checks
 from catchrank.plans.common import tables
 
 
@@ -105,3 +105,12 @@ def test_whole_ledger_jobs_read_the_ledger_once(spark, small, job):
 def test_revisions_are_found_with_one_shuffle_by_record(spark, small):
     plan = _plan(ledger_checks.revision_impact(spark, small))
     assert plan.count("Exchange hashpartitioning(record_id") == 1
+
+
+def test_limit_crossings_move_no_names_and_sum_moments_once(spark, small):
+    frame = control.limit_crossing_dates(spark, small)
+    frame.collect()
+    plan = _plan(frame).split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
+    by_record = [line for line in plan.splitlines() if "Aggregate(keys=[record_id" in line]
+    assert by_record and not [line for line in by_record if "species_name" in line]
